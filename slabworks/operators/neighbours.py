@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slabworks.operators.sequences import with_position
 from slabworks.runtime import materialize, measured
+from slabworks.schemas import DOUBLE, struct_of
 
 CURVES = 8
 STRETCH = 256
@@ -55,13 +56,13 @@ def nearest_neighbours(
     cores = points.sparkSession.sparkContext.defaultParallelism
     ranged = placed.repartitionByRange("curve", "key", "id")
     ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
-    id_type = points.schema["id"].dataType.simpleString()
+    id_type = points.schema["id"].dataType
     found = (
         with_position(ranged, ["curve"], ["key", "id"], F.col("range"))
         .withColumn("stretch", F.floor((F.col("position") - 1) * (n_stretches / n_points)))
         .repartition(max(cores, curves * n_stretches // 1_000), "curve", "stretch")
         .groupBy("curve", "stretch")
-        .applyInArrow(search, f"id {id_type}, other {id_type}, distance double")
+        .applyInArrow(search, struct_of(id=id_type, other=id_type, distance=DOUBLE))
     )
     candidates = F.collect_set(F.struct("distance", F.col("other").alias("id")))
     return found.groupBy("id").agg(F.slice(F.sort_array(candidates), 1, k).alias("neighbours"))

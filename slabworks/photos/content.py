@@ -11,8 +11,9 @@ from slabworks.sources.web import if_ok
 
 
 def fetched_photos(fetches: DataFrame) -> DataFrame:
-    """Every fetch with its ``image_bytes``, which are null unless it ``has_photo``."""
-    bodies = fetches.select("image_url", "fetch_id", if_ok("image_bytes"))
+    """Every fetch of a URL with its ``image_bytes``, which are null unless it ``has_photo``."""
+    named = fetches.filter(is_filled("image_url"))
+    bodies = named.select("image_url", "fetch_id", if_ok("image_bytes"))
     return bodies.withColumn("has_photo", F.col("image_bytes").isNotNull())
 
 
@@ -41,8 +42,7 @@ def photo_digests(fetches: DataFrame) -> DataFrame:
 
 def attach_photos(cards: DataFrame, photos: DataFrame) -> DataFrame:
     """Add the columns of ``photos``, unique on ``image_url``, to the cards that show each one."""
-    named = photos.filter(is_filled("image_url"))
-    return balanced_join(cards, named, "image_url", "left", spread_by=CARD_KEY)
+    return balanced_join(cards, photos, "image_url", "left", spread_by=CARD_KEY)
 
 
 def shared_contents(digests: DataFrame) -> DataFrame:

@@ -37,10 +37,6 @@ class Table:
         """Whether any write has been committed."""
         return bool(self._commits())
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has been committed."""
-        return any(commit.label == label for commit in self._commits())
-
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         return self._commit(rows, "whole", "")
@@ -51,8 +47,11 @@ class Table:
         A label that was committed before is not written again, which makes a replay harmless. In
         a keyed table, a row whose ``_deleted`` column is true removes its key.
         """
+        if self.key and DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
         done = [commit for commit in self._commits() if label and commit.label == label]
-        return self._load_commits(done) if done else self._commit(rows, "added", label)
+        written = self._load_commits(done) if done else self._commit(rows, "added", label)
+        return written.drop(DELETED)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with ``matching`` on its (key) columns."""
@@ -71,10 +70,7 @@ class Table:
             return load(live)
         # Folder names start with the number of their write, so paths sort by age.
         changes = load(added, F.col("_metadata.file_path").alias("_file"))
-        changes = last_per_key(changes, key, ["_file"]).drop("_file")
-        rows = changes
-        if DELETED in changes.columns:
-            rows = changes.filter(~F.col(DELETED)).drop(DELETED)
+        rows = last_per_key(changes, key, ["_file"]).filter(~F.col(DELETED)).drop("_file", DELETED)
         if len(added) == len(live):
             return rows
         base, changed = load(live[:1]), self._load_commits(added).select(*key)

@@ -21,7 +21,7 @@ def keep_first_cards(
     table = Table(cards.sparkSession, f"{folder}/clean_cards", ["crawl_id", "href"])
     firsts = first_cards(cards.select(*CARD_KEY, *RAW_FIELDS).drop("image_url"))
     cleaned = clean(firsts, rules).select(*CARD_KEY, "href", "name", "stone_type", "color", *NUMBERS)
-    return start(cleaned, table.append, [table], pace)
+    return start(cleaned, table.append, [table], folder, pace)
 
 
 def keep_colors(
@@ -67,4 +67,4 @@ def keep_colors(
         colored = fill_colors(new_cards.unionByName(revised).distinct(), photos)
         colors.append(colored.select(*CARD_KEY, "color", "color_source"), label)
 
-    return start(arrivals, apply, [colors, dependents, analyses], pace)
+    return start(arrivals, apply, [colors, dependents, analyses], folder, pace)

@@ -21,12 +21,14 @@ def _append_to_catalog(catalog: Catalog, rows: DataFrame, label: str) -> None:
         catalog.tables[name].append(feed, label)
 
 
-def upsert_arriving_lines(lines: DataFrame, catalog: Catalog, pace: Pace = CATCH_UP) -> Running:
+def upsert_arriving_lines(
+    lines: DataFrame, catalog: Catalog, folder: str, pace: Pace = CATCH_UP
+) -> Running:
     """Merge keyed lines into the catalog. A line that comes after a higher one changes nothing."""
     catalog.create()
     winners = winning_lines(lines.select(*LINE_COLUMNS))
     tables = list(catalog.tables.values())
-    running = start(winners, partial(_append_to_catalog, catalog), tables, pace)
+    running = start(winners, partial(_append_to_catalog, catalog), tables, folder, pace)
     return Running(running.query, lambda: side_by_side(catalog.read()))
 
 
@@ -70,5 +72,5 @@ def load_arriving_exports(
         return Intake.of(csv_pieces.empty_files(spark, exports)).files()
 
     tables = [ledger, bad_records, *catalog.tables.values()]
-    running = start(csv_pieces.without_large_content(files), apply, tables, pace)
+    running = start(csv_pieces.without_large_content(files), apply, tables, folder, pace)
     return Running(running.query, read_ledger)

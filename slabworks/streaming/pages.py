@@ -20,13 +20,13 @@ def append_cards(
     table = Table(fetches.sparkSession, f"{folder}/page_cards")
     cards = cards_of(parse_fetches(fetches, layout).dropDuplicates(["fetch_id"]))
     wanted = cards.select("fetch_id", "card_pos", *PAGE_KEY, *layout.fields)
-    return start(wanted, table.append, [table], pace)
+    return start(wanted, table.append, [table], folder, pace)
 
 
 def watch_fetch_health(fetches: DataFrame, folder: str, pace: Pace = CATCH_UP) -> Running:
     """Keep ``fetch_health``, the requests per host and hour, current. Late rows revise their hour."""
     table = Table(fetches.sparkSession, f"{folder}/fetch_health", ["host", "hour_start"])
-    return start(fetch_health(fetches), table.append, [table], pace)
+    return start(fetch_health(fetches), table.append, [table], folder, pace)
 
 
 def follow_crawls(
@@ -53,4 +53,4 @@ def follow_crawls(
         )
         progress.append(seen.join(stops, "crawl_id"), label)
 
-    return start(changes, apply, [progress, counts], pace)
+    return start(changes, apply, [progress, counts], folder, pace)

@@ -69,8 +69,9 @@ def stream_publish_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after a stream of keyed lines that may come late or twice."""
     lines, pace = replay(read_table(spark, data_dir, "load_rows"))
-    catalog = catalog_copy(spark, data_dir, scratch_path(spark, "stream"))
-    merged = loading.upsert_arriving_lines(lines, catalog, pace).finish()
+    folder = scratch_path(spark, "stream")
+    catalog = catalog_copy(spark, data_dir, folder)
+    merged = loading.upsert_arriving_lines(lines, catalog, folder, pace).finish()
     return merged.select("id", "n_tables", *WIDE.names)
 
 

@@ -29,7 +29,7 @@ def publish_photos(
         uploaded = publisher.upload(attach_photos(batch, photos))
         manifest.append(uploaded.select(*CARD_KEY, "outcome", "image_link", "attempts"), label)
 
-    return start(new_rows, apply, [manifest], pace)
+    return start(new_rows, apply, [manifest], folder, pace)
 
 
 def alert_on_price_drops(rows: DataFrame, folder: str, pace: Pace = CATCH_UP) -> Running:
@@ -68,4 +68,4 @@ def alert_on_price_drops(rows: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
         )
         alerts.append(verdicts, label)
 
-    return start(priced, apply, [alerts, history], pace)
+    return start(priced, apply, [alerts, history], folder, pace)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from slabworks.runtime import estimated_bytes, materialize, scratch_path
+from slabworks.sources import files
 from slabworks.sources.tables import Table
 
 COMPACT_AFTER = 64
@@ -49,18 +50,21 @@ def start(
     changes: DataFrame,
     apply: Callable[[DataFrame, str], object],
     tables: Sequence[Table],
+    folder: str,
     pace: Pace,
 ) -> Running:
     """Call ``apply`` with each batch of new or changed rows and the label for its writes.
 
-    ``tables`` are those that it writes, the result first. They are compacted now and then, and
-    the stream keeps its checkpoint inside the first, so that the two stay together.
+    ``tables`` are those that it writes, the result first; they are compacted now and then. The
+    stream keeps its checkpoint in ``folder``, under the result's name.
     """
     spark = changes.sparkSession
+    checkpoint = f"{folder}/_checkpoints/{tables[0].path.rpartition('/')[2]}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        stream_id = files.read_json(spark, f"{checkpoint}/metadata")["id"]
         # Computing the batch exactly once also commits its state if a replay has nothing to write.
-        apply(materialize(batch), f"batch{batch_id}")
+        apply(materialize(batch), f"batch{batch_id}-{stream_id}")
         for table in tables:
             table.compact(after=COMPACT_AFTER)
 
@@ -73,7 +77,7 @@ def start(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
     with _settings(spark, settings):
-        query = writer.start(checkpointLocation=f"{tables[0].path}/_checkpoint")
+        query = writer.start(checkpointLocation=checkpoint)
     return Running(query, tables[0].read)
 
 
