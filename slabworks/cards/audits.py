@@ -32,9 +32,8 @@ def misread_numbers(cards: DataFrame) -> DataFrame:
 
 def unparsed_shapes(cards: DataFrame) -> DataFrame:
     """The shapes of the texts that give no number, with how many cards and crawls show each."""
-    is_unread = F.when(F.col("field") == "thickness", parse_measure("raw_text").isNull()).otherwise(
-        parse_number("raw_text").isNull()
-    )
+    thickness = F.when(F.col("field") == "thickness", F.coalesce(*parse_measure("raw_text")))
+    is_unread = thickness.otherwise(parse_number("raw_text")).isNull()
     return (
         _texts(cards, "price", "stock", "thickness")
         .filter(is_unread)
@@ -76,7 +75,10 @@ def keyword_candidates(cards: DataFrame, rules: Rules = DEFAULT_RULES, top: int
         .withColumn("is_typed", is_typed)
         .select("is_typed", F.explode(word_set("name", LETTERS)).alias("word"))
         .groupBy("word")
-        .agg(F.count_if(~F.col("is_typed")).alias("n_untyped"), F.count_if("is_typed").alias("n_typed"))
+        .agg(
+            F.count_if(~F.col("is_typed")).alias("n_untyped"),
+            F.count_if("is_typed").alias("n_typed"),
+        )
         .filter(F.col("n_untyped") > F.col("n_typed"))
         .orderBy(F.desc("n_untyped"), "word")
         .limit(top)

@@ -57,12 +57,8 @@ def with_price_and_stock(cards: DataFrame) -> DataFrame:
 
 def with_thickness(cards: DataFrame) -> DataFrame:
     """Add ``thickness`` and ``thickness_deviation``, read from their raw text."""
-    measure = F.col("_measure")
-    return (
-        cards.withColumn("_measure", parse_measure("thickness_raw"))
-        .withColumns({"thickness": measure["value"], "thickness_deviation": measure["deviation"]})
-        .drop("_measure")
-    )
+    thickness, deviation = parse_measure("thickness_raw")
+    return cards.withColumns({"thickness": thickness, "thickness_deviation": deviation})
 
 
 def clean(cards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -83,17 +83,17 @@ def spells(cards: DataFrame, crawls: DataFrame) -> DataFrame:
             _crawl_sequence(crawls, cards), ["base_url"], _CRAWL_ORDER, hour_block("started_at")
         ).selectExpr("crawl_id", "base_url", "position", "started_at", "next.started_at AS next_at")
     )
-    seen = cards.select("crawl_id", "href").dropna().distinct()
+    seen = cards.select(*CARD_KEY, "href").filter(F.col("href").isNotNull())
     product = ["base_url", "href"]
-    ends = (
-        balanced_join(seen, sequence, "crawl_id", spread_by=["href"])
+    ends = materialize_as_table(
+        balanced_join(seen, sequence, "crawl_id", spread_by=["ordinal"])
         .withColumn("closes", F.explode(F.lit([0, 1])))
         .groupBy(*product, (F.col("position") + F.col("closes")).alias("at"))
         .agg(
-            F.count("*").alias("n"),
+            (F.min("closes") == F.max("closes")).alias("is_end"),
             *[F.max(name).alias(name) for name in ("closes", "started_at", "next_at")],
         )
-        .filter(F.col("n") == 1)
+        .filter("is_end")
     )
     numbered = with_running(
         ends, product, ["at"], count_block("at"), spell_no=(F.sum, 1 - F.col("closes"))

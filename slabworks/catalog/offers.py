@@ -37,16 +37,11 @@ def with_columns_of(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The tables matched on ``id``, with ``in_{table}`` flags and their count, ``n_tables``.
-
-    Stacking them and grouping by id takes one shuffle; a chain of full joins takes one per join.
-    """
+    """The tables matched on ``id``, with ``in_{table}`` flags and their count, ``n_tables``."""
     flags = [f"in_{name}" for name in tables]
     marked = [table.withColumn(flag, F.lit(True)) for flag, table in zip(flags, tables.values())]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
-    values = [name for name in stacked.columns if name not in ("id", *flags)]
-    return stacked.groupBy("id").agg(
-        F.count("*").cast("int").alias("n_tables"),
-        *[F.expr(f"count({flag}) > 0 AS {flag}") for flag in flags],
-        *[F.expr(f"first({name}, true) AS {name}") for name in values],
+    return (
+        reduce(lambda left, right: left.join(right, "id", "full"), marked)
+        .fillna(False, flags)
+        .withColumn("n_tables", F.expr(" + ".join(f"int({flag})" for flag in flags)))
     )

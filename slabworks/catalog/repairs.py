@@ -1,6 +1,7 @@
 """Finding and mending what failed loads, repeated loads and old rules left in the catalog."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +12,16 @@ from slabworks.functions.values import empty_to_null, is_filled
 from slabworks.functions.words import classify
 from slabworks.operators.joins import balanced_join
 from slabworks.rules import DEFAULT_RULES, Rules
-from slabworks.runtime import materialize
+from slabworks.runtime import in_parallel, materialize
 from slabworks.sources.tables import Table
 
 
-def _presence(tables: Mapping[str, DataFrame]) -> DataFrame:
-    ids = {name: table.select("id") for name, table in tables.items()}
-    return side_by_side({**ids, "main": tables["main"].select("id", "card_url", "date_received")})
-
-
 def partial_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that some but not all of the tables hold."""
-    flags = [f"in_{name}" for name in tables]
-    partial = _presence(tables).filter(F.col("n_tables") < len(tables))
-    return partial.select("id", *flags, "card_url", "date_received")
+    narrow = {name: table.select("id") for name, table in tables.items()}
+    narrow["main"] = tables["main"].select("id", "card_url", "date_received")
+    incomplete = side_by_side(narrow).filter(F.col("n_tables") < len(tables))
+    return incomplete.select("id", *[f"in_{name}" for name in tables], "card_url", "date_received")
 
 
 def reloaded_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -33,14 +30,13 @@ def reloaded_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     The id that most tables hold is kept, and of those the greatest.
     """
     sighting = ["card_url", "date_received"]
-    rows = materialize(
-        _presence(tables).filter(is_filled("card_url")).select("id", "n_tables", *sighting)
-    )
-    keepers = (
-        rows.groupBy(*sighting)
-        .agg(F.max(F.struct("n_tables", "id"))["id"].alias("kept_id"), F.count("*").alias("n"))
-        .filter(F.col("n") > 1)
-    )
+    linked = tables["main"].filter(is_filled("card_url")).select("id", *sighting)
+    repeated = linked.groupBy(*sighting).count().filter(F.col("count") > 1)
+    rows = balanced_join(linked, repeated, sighting, "left_semi", spread_by=["id"])
+    for name in ("images", "details"):
+        rows = rows.join(tables[name].select("id", F.lit(1).alias(name)), "id", "left")
+    rows = materialize(rows.withColumn("n_others", F.expr("nvl(images, 0) + nvl(details, 0)")))
+    keepers = rows.groupBy(*sighting).agg(F.max(F.struct("n_others", "id"))["id"].alias("kept_id"))
     return (
         balanced_join(rows, keepers, sighting, spread_by=["id"])
         .filter("id != kept_id")
@@ -61,8 +57,8 @@ def remove_reloads(catalog: Catalog, removals: Table) -> DataFrame:
 
     removals.append(reloaded_ids(without(removals.read()) if removals.exists() else catalog.read()))
     removed = removals.read()
-    for name, rows in without(removed).items():
-        catalog.tables[name].replace(rows)
+    writes = [partial(catalog.tables[n].replace, rows) for n, rows in without(removed).items()]
+    in_parallel(catalog.spark, *writes)
     return removed
 
 
@@ -81,6 +77,7 @@ def reclassify(main: DataFrame, output: Table, rules: Rules = DEFAULT_RULES) ->
     relabelled = _with_new_labels(main, rules)
     labels = {"stone_type": F.col("new_stone_type"), "color": F.col("new_color")}
     output.replace(relabelled.withColumns(labels).select(*main.columns))
-    return relabelled.filter("NOT (stone_type <=> new_stone_type AND color <=> new_color)").selectExpr(
+    is_same = F.expr("stone_type <=> new_stone_type AND color <=> new_color")
+    return relabelled.filter(~is_same).selectExpr(
         "id", "stone_type AS old_stone_type", "new_stone_type", "color AS old_color", "new_color"
     )

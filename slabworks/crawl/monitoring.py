@@ -19,9 +19,10 @@ def field_coverage(cards: DataFrame, crawls: DataFrame, fields: Sequence[str]) -
     before: the mark of a redesign that the selectors have not followed.
     """
     counts = ["n_cards", *fields]
+    missing = [F.count_if(or_empty(field) == "").alias(field) for field in fields]
     weekly = (
         cards.groupBy("crawl_id", week_of("fetched_at").alias("week_start"))
-        .agg(F.count("*").alias("n_cards"), *[F.count_if(or_empty(f) == "").alias(f) for f in fields])
+        .agg(F.count("*").alias("n_cards"), *missing)
         .join(crawls.select("crawl_id", "origin"), "crawl_id")
         .groupBy("origin", "week_start")
         .agg(*[F.sum(name).alias(name) for name in counts])

@@ -14,13 +14,15 @@ from slabworks.crawl.pagination import crawl_stops, page_requests, with_stops
 from slabworks.functions.markup import Layout
 from slabworks.functions.values import byte_count, is_filled, sha256
 from slabworks.operators.joins import balanced_join
-from slabworks.operators.shaping import require_columns
-from slabworks.runtime import materialize, measured
+from slabworks.operators.shaping import require_columns, stamp_batch
+from slabworks.runtime import materialize, materialize_as_table, measured
 from slabworks.sources.tables import Table
 from slabworks.sources.web import PAGE_KEY, Web
 
 log = logging.getLogger(__name__)
 
+_SEED = ["crawl_id", "base_url", "max_pages"]
+
 
 def take_snapshot(
     crawls: DataFrame,
@@ -29,22 +31,24 @@ def take_snapshot(
     layout: Layout = PRODUCT_CARDS,
     growth: int = 2,
 ) -> DataFrame:
-    """Land ``listing_pages`` and ``image_blobs`` in ``folder``; return the log of ``requests``.
+    """Crawl into ``folder``, which can then be refreshed from; return the log of ``requests``.
+
+    The folder gets the tables ``listing_pages``, ``image_blobs`` and ``crawls``, the last with
+    ``finished_at`` set to when each crawl first completed here.
 
-    A wave takes a crawl from page n to page n × ``growth``, so a long listing needs few waves at
-    the price of some requests past its end; the log marks those as not ``is_needed``. A growth of
-    1 goes page by page and wastes nothing. Photos are requested last, once per URL, and only for
-    the pages that are kept.
+    Every wave asks for ``growth`` times as many pages as the one before, starting from one. So a
+    long listing needs few waves, at the price of some requests past its end, which the log marks
+    as not ``is_needed``. A growth of 1 goes page by page and wastes nothing. Photos are requested
+    last, once per URL, and only for the pages that are kept.
     """
     if growth < 1:
         raise ValueError("growth must be at least 1")
     spark = crawls.sparkSession
-    require_columns(crawls, ["crawl_id", "base_url", "max_pages"], "crawls")
-    crawls = crawls.select("crawl_id", "base_url", "max_pages")
+    seeds = require_columns(crawls, _SEED, "crawls").select(*_SEED)
     page_table = Table(spark, f"{folder}/listing_pages")
-    _land_pages(crawls, web, page_table, only_fields(layout, "image_url"), growth)
+    stops = _land_pages(seeds, web, page_table, only_fields(layout, "image_url"), growth)
 
-    pages = with_stops(page_table.read())
+    pages = with_stops(page_table.read(), stops)
     shown = materialize(
         pages.filter("is_kept")
         .select("crawl_id", F.explode("image_urls").alias("image_url"))
@@ -52,6 +56,8 @@ def take_snapshot(
         .distinct()
     )
     photos = land_photos(shown.select("image_url").distinct(), web, f"{folder}/image_blobs")
+    finished = Table(spark, f"{folder}/crawls")
+    finished.append(stamp_batch(_not_yet_in(finished, crawls, "crawl_id"), column="finished_at"))
 
     outcome = ["status", "n_bytes", "sha256"]
     is_needed = (F.col("page_no") <= F.col("stop_page")).alias("is_needed")
@@ -65,16 +71,20 @@ def take_snapshot(
 def land_photos(urls: DataFrame, web: Web, path: str) -> DataFrame:
     """Fetch those of the distinct ``urls`` that the table at ``path`` lacks; return the table."""
     table = Table(urls.sparkSession, path)
-    wanted = urls.select("image_url")
-    if table.exists():
-        wanted = wanted.join(table.read(), "image_url", "left_anti")
+    wanted = _not_yet_in(table, urls.select("image_url"), "image_url")
     table.append(web.get_photos(wanted).withColumns(_receipt(["image_url"], "image_bytes")))
     return table.read()
 
 
-def _land_pages(crawls: DataFrame, web: Web, table: Table, layout: Layout, growth: int) -> None:
+def _not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    return rows.join(table.read(), key, "left_anti") if table.exists() else rows
+
+
+def _land_pages(seeds: DataFrame, web: Web, table: Table, layout: Layout, growth: int) -> DataFrame:
+    """Append waves of pages to the table until no crawl goes on; return where each stopped."""
+
     def land(running: DataFrame) -> None:
-        last = F.least(F.col("stop_page").cast("bigint") * growth, "max_pages")
+        last = F.least((F.col("stop_page").cast("bigint") - 1) * growth + 1, "max_pages")
         requests = page_requests(running, "stop_page", last).select(*PAGE_KEY, "url", "base_url")
         table.append(
             parse_pages(web.get_pages(requests), layout, keep_html=True)
@@ -84,19 +94,16 @@ def _land_pages(crawls: DataFrame, web: Web, table: Table, layout: Layout, growt
         )
 
     if not table.exists():
-        land(crawls.withColumn("stop_page", F.lit(1)))
+        land(seeds.withColumn("stop_page", F.lit(1)))
+    goes_on = F.expr("stop_reason = 'missing' AND stop_page <= max_pages")
     while True:
-        stops = crawl_stops(table.read()).select("crawl_id", "stop_page", "stop_reason")
-        waiting = (
-            crawls.join(stops, "crawl_id", "left")
-            .fillna({"stop_page": 1, "stop_reason": "missing"})
-            .filter("stop_reason = 'missing' AND stop_page <= max_pages")
-        )
-        running, counts = measured(materialize, waiting, crawls=F.count("*"))
-        if not counts["crawls"]:
-            return
-        log.info("%d crawls go on", counts["crawls"])
-        land(running)
+        known = seeds.join(crawl_stops(table.read()), "crawl_id", "left")
+        stops = known.fillna({"stop_page": 1, "stop_reason": "missing"})
+        stops, counts = measured(materialize_as_table, stops, running=F.count_if(goes_on))
+        if not counts["running"]:
+            return stops
+        log.info("%d crawls go on", counts["running"])
+        land(stops.filter(goes_on))
 
 
 def _receipt(key: list[str], body: str) -> dict[str, Column]:

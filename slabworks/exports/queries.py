@@ -5,24 +5,17 @@ from pyspark.sql import functions as F
 
 from slabworks.cards.cleaning import each_card_once
 from slabworks.exports import records
-from slabworks.exports.intake import land_exports
 from slabworks.exports.records import RECORD_KEY
 from slabworks.runtime import scratch_path, spread
+from slabworks.sandbox import landed_exports
 from slabworks.schemas import CSV_LABELS, WIDE
-from slabworks.sources.csv_pieces import read_pieces, whole_files
+from slabworks.sources.csv_pieces import CsvFolder, in_runs, whole_files
 from slabworks.sources.csv_tables import CsvTable
 from slabworks.sources.inputs import read_table
 
 
-def landed_exports(spark: SparkSession, data_dir: str) -> str:
-    """Land the waiting exports as files in a new folder, and return that."""
-    folder = scratch_path(spark, "exports")
-    land_exports(read_table(spark, data_dir, "export_files"), folder)
-    return folder
-
-
 def _waiting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whole_files(spread(read_table(spark, data_dir, "export_files")), "csv_text")
+    return whole_files(read_table(spark, data_dir, "export_files"), "csv_text")
 
 
 def validate_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,22 +26,21 @@ def validate_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the complete export files as typed rows, with unreadable ones marked."""
-    rows = records.read_strictly(read_pieces(spark, landed_exports(spark, data_dir)))
-    return rows.filter((F.col("file_status") == "ok") & (F.col("record_no") > 0)).select(
-        F.col("file_id").cast("bigint"), "record_no", "status", *WIDE.names
-    )
+    pieces = CsvFolder(spark, landed_exports(spark, data_dir)).pieces()
+    rows = records.read_strictly(pieces).filter(records.is_record())
+    return rows.select(F.col("file_id").cast("bigint"), "record_no", "status", *WIDE.names)
 
 
 def conform_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whatever can be salvaged from exports of any layout, as the twelve typed columns."""
-    rows = records.read_leniently(_waiting(spark, data_dir))
+    rows = records.read_leniently(spread(in_runs(_waiting(spark, data_dir))))
     sound = rows.filter((F.col("record_no") > 0) & F.col("is_well_formed"))
     return sound.select(*RECORD_KEY, *WIDE.names, "n_bad_values")
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types that a read without a schema would give each file's columns."""
-    return records.infer_types(_waiting(spark, data_dir))
+    return records.infer_types(spread(in_runs(_waiting(spark, data_dir))))
 
 
 def write_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ accepts forms such as ``18d`` and ``NaN``, and a failed cast costs an exception
 """
 
 import sys
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slabworks.functions.values import ColumnOrName
+from slabworks.functions.values import ColumnOrName, as_column
 
 UNSIGNED = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 DECIMAL = rf"[+-]?{UNSIGNED}(?:[eE][+-]?[0-9]++)?"
@@ -18,6 +18,8 @@ THICKNESS_LABEL = "Thickness："
 
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 _NOT_DECIMAL = "²"
+# Unassigned characters count, as the JVM may know an older Unicode than Python does.
+_MAYBE_FOREIGN_DIGIT = r"[\p{N}\p{Cn}&&[^0-9]]"
 
 
 @cache
@@ -28,12 +30,15 @@ def _digit_table() -> tuple[str, str]:
 
 def ascii_digits(text: ColumnOrName) -> Column:
     """Decimal digits of any script as ASCII; raised, lowered and circled digits all as ``²``."""
-    return F.translate(text, *_digit_table())
+    text = as_column(text)
+    translated = F.translate(text, *_digit_table())
+    return F.when(text.rlike(_MAYBE_FOREIGN_DIGIT), translated).otherwise(text)
 
 
-def _matched_number(text: Column, pattern: str) -> Column:
-    """The value of the pattern's first group, or null without a match."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0).cast("double")
+def _matched_number(text: Column, pattern: str, group: int = 1) -> Column:
+    """The value of one group of the pattern; null if the pattern or that group does not match."""
+    found = F.regexp_extract_all(text, F.lit(pattern), group)
+    return F.get(F.array_remove(found, ""), 0).cast("double")
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -49,40 +54,29 @@ def parse_number(text: ColumnOrName) -> Column:
 def first_number(text: ColumnOrName) -> Column:
     """The first number that a person would see in the text, with thousands commas dropped."""
     written = F.regexp_extract(ascii_digits(text), r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?", 0)
-    return _matched_number(F.replace(written, F.lit(",")), "(.+)")
+    return _matched_number(_without(written, ","), "(.+)")
 
 
-def parse_measure(text: ColumnOrName, label: str = THICKNESS_LABEL, unit: str = "mm") -> Column:
-    """Read text like ``Thickness：18mm(±1mm)`` into a struct of ``value`` and ``deviation``.
+def parse_measure(
+    text: ColumnOrName, label: str = THICKNESS_LABEL, unit: str = "mm"
+) -> tuple[Column, Column]:
+    """The value and the deviation in text like ``Thickness：18mm(±1mm)``.
 
-    One of the two may be absent. If a part is there but is no number in ``unit``, the whole text
-    is distrusted and the result is null.
+    Either may be absent. If a part is there but is no number in ``unit``, the whole text is
+    distrusted and both are null.
     """
-
-    def number(piece: Column, *unwanted: str) -> Column:
-        for part in unwanted:
-            piece = F.replace(piece, F.lit(part))
-        return _matched_number(piece, rf"\A{_SPACE}({DECIMAL}){_SPACE}\z")
-
-    def read(pieces: Column) -> Column:
-        head, tail = F.get(pieces, 0), F.get(pieces, 1)
-        return F.struct(
-            number(head, unit).alias("value"),
-            number(tail, f"{unit})", "±").alias("deviation"),
-            ((head != "") | tail.isNull()).alias("needs_value"),
-            tail.isNotNull().alias("needs_deviation"),
-        )
-
-    def checked(parts: Column) -> Column:
-        value, deviation = parts["value"], parts["deviation"]
-        is_sound = (value.isNotNull() == parts["needs_value"]) & (
-            deviation.isNotNull() == parts["needs_deviation"]
-        )
-        return F.when(is_sound, F.struct(value.alias("value"), deviation.alias("deviation")))
-
-    # Passing a one-element array through ``transform`` has each step computed once, not per use.
-    pieces = F.split(ascii_digits(F.replace(text, F.lit(label))), r"\(", 3)
-    return F.transform(F.transform(F.array(pieces), read), checked)[0]
+    text = _without(text, label)
+    head, tail = F.substring_index(text, "(", 1), F.get(F.split(text, r"\(", 3), 1)
+    # The added space keeps a bare unit from passing for an absent value.
+    value = F.when(head != "", F.concat(_without(head, unit), F.lit(" "))).otherwise("")
+    bare = ascii_digits(F.concat_ws("(", value, _without(tail, f"{unit})", "±")))
+    number = f"{_SPACE}({DECIMAL}){_SPACE}"
+    both = rf"\A(?:{number})?(?:\({number})?\z"
+    return _matched_number(bare, both, 1), _matched_number(bare, both, 2)
+
+
+def _without(text: ColumnOrName, *unwanted: str) -> Column:
+    return reduce(lambda rest, part: F.replace(rest, F.lit(part)), unwanted, text)
 
 
 def number_shape(text: ColumnOrName) -> Column:

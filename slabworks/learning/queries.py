@@ -15,7 +15,8 @@ from slabworks.sources.tables import Table
 def learn_photo_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """A colour for every photo, learned from those whose products' names state one."""
     cards, fetches = read_tables(spark, data_dir, "raw_cards", "image_blobs")
-    examples = photo_color.examples(each_card_once(with_labels(cards), "image_url", "color"), fetches)
+    labelled = each_card_once(with_labels(cards), "image_url", "color")
+    examples = photo_color.examples(labelled, fetches)
     folder = scratch_path(spark, "photo_color")
     return train_and_score(examples, photo_color.fit, photo_color.predict, accuracy(), folder)
 

@@ -38,7 +38,9 @@ def fit(train: DataFrame) -> DataFrame:
     """
     sizes = train.groupBy("label").agg(F.count("*").alias("n_names"))
     share = F.col("n_names") / train.agg(F.count("*")).scalar()
-    counts = train.select(F.explode("words").alias("word"), "label").groupBy("word", "label").count()
+    counts = (
+        train.select(F.explode("words").alias("word"), "label").groupBy("word", "label").count()
+    )
     evidence = F.log1p(F.col("count") / (_SMOOTHING * F.col("share")))
     weight = F.when(F.col("word") == _EVERY_NAME, F.log("share")).otherwise(evidence)
     return balanced_join(

@@ -83,7 +83,9 @@ def outliers(offers: DataFrame, factor: float = 4.0) -> DataFrame:
     ratio = F.col("ratio")
     return (
         balanced_join(priced, usual, "stone_type", spread_by=["card_url"])
-        .selectExpr(*priced.columns, "lower_median AS median_price", "price / lower_median AS ratio")
+        .selectExpr(
+            *priced.columns, "lower_median AS median_price", "price / lower_median AS ratio"
+        )
         .withColumn("direction", F.when(ratio > factor, "high").when(ratio < 1 / factor, "low"))
         .filter(F.col("direction").isNotNull())
     )

@@ -66,12 +66,10 @@ def _bands(kinds: DataFrame, tolerance: float) -> DataFrame:
     levels = ranks.selectExpr("*", "explode(sequence(0, 40)) AS level").selectExpr(
         "*", "-shiftright(-low, level) AS first", "shiftright(high, level) - 1 AS last"
     )
-    sought = levels.filter("first <= last").selectExpr(
-        *_KIND,
-        "level",
-        "explode(array_compact(array(if(first % 2 = 1, first, NULL), if(last % 2 = 0, last, NULL))))"
-        " AS node",
-    )
+    # A node at either end of the reach is needed if its sibling lies outside.
+    ends = F.expr("array(if(first % 2 = 1, first, NULL), if(last % 2 = 0, last, NULL))")
+    node = F.explode(F.array_compact(ends)).alias("node")
+    sought = levels.filter("first <= last").select(*_KIND, "level", node)
     offered = levels.selectExpr(*_KIND, "level", "shiftright(rank, level) AS node").join(
         sought.drop("thickness").distinct(), [*_GROUP, "level", "node"], "left_semi"
     )
@@ -92,22 +90,16 @@ def _sweep(events: DataFrame) -> DataFrame:
     count = F.sum, F.when(is_rival, F.col("n"))
     offer = F.struct((-F.col("price")).alias("rank"), "url", "site_name")
     foreign_best = F.when(F.col("best.site_name") != F.col("site_name"), F.col("best"))
+    best = F.min, F.when(is_rival, offer)
+    overtaken = F.min, F.when(is_rival, foreign_best)
 
-    passed = with_running(
-        events, _BAND, order, block, False, n_cheaper=count, best=(F.min, F.when(is_rival, offer))
-    )
-    all_sites = with_running(
-        materialize_as_table(passed),
-        _BAND,
-        order,
-        block,
-        overtaken=(F.min, F.when(is_rival, foreign_best)),
-    ).select(*_POINT, "is_rival", "n_cheaper", F.coalesce(foreign_best, "overtaken").alias("rival"))
-    own_site = with_running(events, [*_BAND, "site_name"], order, block, n_cheaper=count).selectExpr(
-        *_POINT, "is_rival", "-n_cheaper", "NULL"
-    )
+    passed = with_running(events, _BAND, order, block, inclusive=False, n_cheaper=count, best=best)
+    passed = with_running(materialize_as_table(passed), _BAND, order, block, overtaken=overtaken)
+    own_site = with_running(events, [*_BAND, "site_name"], order, block, n_cheaper=count)
+    deductions = own_site.withColumn("n_cheaper", -F.col("n_cheaper"))
     return (
-        all_sites.union(own_site)
+        passed.withColumn("rival", F.coalesce(foreign_best, "overtaken"))
+        .unionByName(deductions, allowMissingColumns=True)
         .filter(~is_rival)
         .groupBy(*_POINT)
         .agg(

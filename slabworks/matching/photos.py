@@ -47,7 +47,9 @@ def _first_urls(photos: DataFrame, key: str, n: int) -> DataFrame:
 
 def near_copies(photos: DataFrame, max_differences: int = 3) -> DataFrame:
     """For each photo of :func:`fingerprints` with near copies: how many, and the closest one."""
-    groups = materialize(photos.groupBy("code").count().join(_first_urls(photos, "code", 2), "code"))
+    groups = materialize(
+        photos.groupBy("code").count().join(_first_urls(photos, "code", 2), "code")
+    )
     others = groups.selectExpr("code AS other", "count", "urls[0] AS url")
     nearby = (
         balanced_join(close_codes(groups, max_differences), others, "other", spread_by=["code"])
@@ -84,5 +86,7 @@ def look_alikes(photos: DataFrame, top: int = 5) -> DataFrame:
     return (
         balanced_join(photos, shortlists, "point", spread_by=["image_url"])
         .select("image_url", F.posexplode(F.slice(others, 1, top)))
-        .selectExpr("image_url", "pos + 1 AS similar_rank", "col.url AS similar_url", "col.distance")
+        .selectExpr(
+            "image_url", "pos + 1 AS similar_rank", "col.url AS similar_url", "col.distance"
+        )
     )

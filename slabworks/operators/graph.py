@@ -62,7 +62,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``node`` that a node of ``sources`` reaches: the nearest ``source`` and its ``hops``.
+    """For each ``node`` in reach of the ``sources``: the nearest ``source`` and its ``hops``.
 
     Ties go to the smallest source. The search is breadth-first from all sources at once, and only
     looks back two layers, as no neighbour of a layer can lie in an earlier one.

@@ -28,10 +28,11 @@ def close_codes(codes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_
             fixed,
             (mask, bit) -> mask | shiftleft(1L, bit)))"""
     )
+    free_bits = F.expr("filter(sequence(0, 63), bit -> getbit(fixed, bit) = 0)")
     pending, settled = codes.selectExpr("code", "0L AS fixed"), []
     while True:
         members = materialize(
-            pending.selectExpr("*", "filter(sequence(0, 63), bit -> getbit(fixed, bit) = 0) AS free")
+            pending.withColumn("free", free_bits)
             .select("code", F.explode(wider_masks).alias("fixed"))
             .selectExpr("*", "code & fixed AS bits")
         )
@@ -42,16 +43,14 @@ def close_codes(codes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_
             break
         pending = balanced_join(members, crowded, bucket, "left_semi", spread_by=["code"])
 
+    close = F.expr(f"filter(codes, other -> bit_count(other ^ code) BETWEEN 1 AND {max_distance})")
     return (
         reduce(DataFrame.union, settled)
         .groupBy(*bucket)
         .agg(F.collect_set("code").alias("codes"))
         .filter(F.size("codes") > 1)
         .selectExpr("explode(codes) AS code", "codes")
-        .selectExpr(
-            "code",
-            f"explode(filter(codes, c -> bit_count(c ^ code) BETWEEN 1 AND {max_distance})) AS other",
-        )
+        .select("code", F.explode(close).alias("other"))
         .distinct()
         .selectExpr("*", "bit_count(code ^ other) AS distance")
     )

@@ -18,7 +18,9 @@ def _winners(
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     winner = choose(F.struct(*others), F.struct(*order_by)).alias("_winner")
-    grouped = rows.groupBy(*keys).agg(winner, *[a.alias(name) for name, a in aggregates.items()])
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    # Spark sorts by the first bytes of the first key, and links all begin alike. A hash does not.
+    grouped = rows.groupBy(F.xxhash64(*keys), *keys).agg(winner, *named)
     return grouped.select(*keys, "_winner.*", *aggregates).select(*rows.columns, *aggregates)
 
 

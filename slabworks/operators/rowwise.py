@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+# Spark limits the size of what it sends, but a short URL can bring back a whole photo.
+_SLICE = 500
+
 
 def derive(
     rows: DataFrame,
@@ -28,9 +31,10 @@ def derive(
     kept_names, result_type = [field.name for field in kept], to_arrow_type(outputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (b.slice(at, _SLICE) for b in batches for at in range(0, len(b), _SLICE))
         with ThreadPoolExecutor(threads) as pool:
             apply = pool.map if threads > 1 else map
-            for batch in batches:
+            for batch in slices:
                 values = [batch.column(name).to_pylist() for name in inputs]
                 results = pa.array(list(apply(function, *values)), result_type).flatten()
                 columns = [*map(batch.column, kept_names), *results]

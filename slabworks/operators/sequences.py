@@ -69,7 +69,7 @@ def with_running(
     """Add running aggregates over each key's rows, given as ``name=(F.sum, value)``.
 
     Any aggregate that can be applied to its own results will do: ``sum``, ``min`` or ``max``.
-    Each block is led by one extra row that carries the total of all earlier blocks.
+    Each later block is led by one extra row that carries the total of all earlier blocks.
     """
     values = {name: value for name, (_, value) in totals.items()}
     marked = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values})
@@ -82,6 +82,7 @@ def with_running(
         marked.groupBy(*keys, "_block")
         .agg(*[aggregate(name).alias(name) for name, (aggregate, _) in totals.items()])
         .withColumns(over(earlier_blocks.rowsBetween(Window.unboundedPreceding, -1)))
+        .dropna(how="all", subset=list(totals))
         .withColumn("_is_row", F.lit(False))
     )
     in_block = Window.partitionBy(*keys, "_block").orderBy("_is_row", *order_by)

@@ -54,3 +54,30 @@ def shared_contents(digests: DataFrame) -> DataFrame:
         .filter(F.col("n_urls") > 1)
         .withColumn("bytes_saved", F.col("n_bytes") * (F.col("n_urls") - 1))
     )
+
+
+def changed_photos(fetches: DataFrame) -> DataFrame:
+    """URLs whose first photo has since been ``replaced`` or ``withdrawn``.
+
+    Colours and published copies that were taken from the first one are out of date.
+    """
+    answer = F.struct("fetched_at", "status", "sha256")
+    brought_photo = F.when(F.col("sha256").isNotNull(), F.col("fetch_id"))
+    return (
+        fetches.filter(is_filled("image_url"))
+        .withColumn("sha256", sha256(if_ok("image_bytes")))
+        .groupBy("image_url")
+        .agg(
+            F.min_by(answer, brought_photo).alias("old"), F.max_by(answer, "fetch_id").alias("new")
+        )
+        .filter("old IS NOT NULL AND old.sha256 IS DISTINCT FROM new.sha256")
+        .selectExpr(
+            "image_url",
+            "if(new.sha256 IS NULL, 'withdrawn', 'replaced') AS change",
+            "old.fetched_at AS first_fetched_at",
+            "old.sha256 AS first_sha256",
+            "new.fetched_at AS last_fetched_at",
+            "new.status AS last_status",
+            "new.sha256 AS last_sha256",
+        )
+    )

@@ -32,6 +32,11 @@ def duplicate_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.shared_contents(content.photo_digests(_fetches(spark, data_dir)))
 
 
+def photo_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Photo URLs that no longer return the photo they first did."""
+    return content.changed_photos(_fetches(spark, data_dir))
+
+
 def dominant_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent colour among 50 × 50 samples of each photo."""
     return colors.dominant_colors(_fetches(spark, data_dir))

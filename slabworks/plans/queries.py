@@ -1,38 +1,29 @@
 """The batch jobs as queries: each runs in a new folder and returns what it left there."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabworks.cards.cleaning import summarize_offers
 from slabworks.catalog.offers import side_by_side
-from slabworks.catalog.store import Catalog
+from slabworks.catalog.store import AnyCatalog, Catalog, DatabaseCatalog
 from slabworks.crawl.extraction import current_pages
 from slabworks.crawl.pagination import numbered_cards
-from slabworks.exports.queries import landed_exports
 from slabworks.functions.values import sha256
 from slabworks.plans.build import TYPED_COLUMNS, build_from_cards, build_from_pages, typed_rows
 from slabworks.plans.load import load_exports, split_csv_tables, split_exports
 from slabworks.plans.refresh import refresh
-from slabworks.plans.upsert import upsert_into_database, upsert_lines
-from slabworks.publishing.queries import folder_publisher
+from slabworks.plans.upsert import upsert_lines
 from slabworks.runtime import materialize, scratch_path
-from slabworks.schemas import CATALOG, WIDE
+from slabworks.sandbox import catalog_copy, folder_publisher, landed_exports
+from slabworks.schemas import WIDE
 from slabworks.sources.database import embedded_database
 from slabworks.sources.inputs import read_catalog, read_table, read_tables
 from slabworks.sources.reports import Reports
 from slabworks.sources.tables import Table
 
 
-def catalog_copy(spark: SparkSession, data_dir: str, folder: str) -> Catalog:
-    """A catalog in ``folder`` that starts out as the one in the data folder."""
-    return Catalog(spark, folder, read_catalog(spark, data_dir, check=True))
-
-
-def with_table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The three tables matched on id, with how many of them hold each."""
-    return side_by_side(tables).select("id", "n_tables", *WIDE.names)
+def _with_table_counts(catalog: AnyCatalog) -> DataFrame:
+    return side_by_side(catalog.read()).select("id", "n_tables", *WIDE.names)
 
 
 def _with_new_marked(spark: SparkSession, catalog: Catalog, folder: str) -> DataFrame:
@@ -85,19 +76,20 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = catalog_copy(spark, data_dir, folder)
     counts = upsert_lines(read_table(spark, data_dir, "load_rows", check=True), catalog)
     Reports(spark, folder).add("upsert", counts)
-    return with_table_counts(catalog.read())
+    return _with_table_counts(catalog)
 
 
 def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after upserting the keyed lines in SQL, in a database inside this process.
 
-    Only a local session can reach such a database. On a cluster, give
-    :func:`~slabworks.plans.upsert.upsert_into_database` one that the executors can connect to.
+    Only a local session can reach such a database. On a cluster, build the
+    :class:`~slabworks.catalog.store.DatabaseCatalog` on one that the executors can connect to.
     """
     lines = read_table(spark, data_dir, "load_rows", check=True)
     with embedded_database(spark) as database:
-        upsert_into_database(lines, database, read_catalog(spark, data_dir, check=True))
-        return materialize(with_table_counts({name: database.read(name) for name in CATALOG}))
+        catalog = DatabaseCatalog(database, read_catalog(spark, data_dir, check=True))
+        upsert_lines(lines, catalog)
+        return materialize(_with_table_counts(catalog))
 
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,35 +9,24 @@ from slabworks.functions.values import byte_count
 from slabworks.photos.content import attach_photos, current_photos
 from slabworks.plans.publish import publish_catalog
 from slabworks.publishing import reports
-from slabworks.publishing.uploads import Publisher, route
+from slabworks.publishing.uploads import route, with_object_keys
 from slabworks.runtime import scratch_path, spread
+from slabworks.sandbox import LINK_BASE, folder_publisher
 from slabworks.schemas import CARD_KEY, WIDE
 from slabworks.sources.inputs import read_table, read_tables
-from slabworks.sources.object_store import ObjectStore
 from slabworks.sources.tables import Table
 
-# The prefix of the photo links in the catalog tables.
-LINK_BASE = "https://objects.example.com/slabs/"
 
-
-def folder_publisher(
-    spark: SparkSession, data_dir: str, folder: str, stored: DataFrame | None = None
-) -> Publisher:
-    """A publisher into ``folder`` that meets the refusals logged in the data folder."""
-    store = ObjectStore.at(f"{folder}/store", LINK_BASE)
-    return Publisher(store, stored, read_table(spark, data_dir, "upload_errors"))
-
-
-def _rows_with_photos(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _waiting(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     rows, fetches = read_tables(spark, data_dir, "listing_rows", "image_blobs", check=True)
-    return attach_photos(spread(each_card_once(rows, *columns)), current_photos(fetches))
+    return spread(each_card_once(rows, *columns)), current_photos(fetches)
 
 
 def _routed(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
     rows, fetches = read_tables(spark, data_dir, "listing_rows", "image_blobs")
-    sizes = current_photos(fetches, n_bytes=byte_count("image_bytes"))
-    sized = attach_photos(each_card_once(rows, "image_url", "image_link"), sizes)
-    return route(sized, F.col("n_bytes").isNotNull(), stored)
+    keyed = with_object_keys(each_card_once(rows, "image_url", "image_link"), stored)
+    sized = attach_photos(keyed, current_photos(fetches, n_bytes=byte_count("image_bytes")))
+    return route(sized, F.col("n_bytes").isNotNull())
 
 
 def route_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +46,8 @@ def route_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each waiting row's photo, add its link and export the rows as wide CSV."""
     folder = scratch_path(spark, "publish")
-    rows = _rows_with_photos(spark, data_dir, *WIDE.names)
-    published = publish_catalog(rows, folder_publisher(spark, data_dir, folder), folder)
+    rows, photos = _waiting(spark, data_dir, *WIDE.names)
+    published = publish_catalog(rows, folder_publisher(spark, data_dir, folder), folder, photos)
     return published.rows.select(*CARD_KEY, *WIDE.names, "outcome", "attempts")
 
 
@@ -66,8 +55,8 @@ def write_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the waiting photos with retries; the manifest shows what really arrived."""
     folder = scratch_path(spark, "blobs")
     publisher = folder_publisher(spark, data_dir, folder)
-    rows = _rows_with_photos(spark, data_dir, "image_url", "image_link")
-    uploaded = publisher.upload(rows.filter(F.col("image_link").isNull()))
+    rows, photos = _waiting(spark, data_dir, "image_url", "image_link")
+    uploaded = publisher.upload(rows.filter(F.col("image_link").isNull()), photos)
     return Table(spark, f"{folder}/manifest").replace(publisher.verified_manifest(uploaded))
 
 
@@ -75,8 +64,8 @@ def skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume a stopped publish: reuse the objects that are stored and upload only the rest."""
     folder = scratch_path(spark, "resume")
     stored = read_table(spark, data_dir, "stored_objects")
-    rows = _rows_with_photos(spark, data_dir, "image_url", "image_link")
-    uploaded = folder_publisher(spark, data_dir, folder, stored).upload(rows)
+    rows, photos = _waiting(spark, data_dir, "image_url", "image_link")
+    uploaded = folder_publisher(spark, data_dir, folder, stored).upload(rows, photos)
     manifest = uploaded.select(*CARD_KEY, "outcome", "image_link", "attempts")
     return Table(spark, f"{folder}/manifest").replace(manifest)
 
@@ -91,3 +80,8 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead photo links, empty objects and objects that nobody uses."""
     images, stored = read_tables(spark, data_dir, "catalog_images", "stored_objects")
     return reports.store_problems(images, stored, LINK_BASE)
+
+
+def upload_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the photo store refused writes to many objects at a stretch, and how many."""
+    return reports.outages(read_table(spark, data_dir, "upload_errors"))

@@ -1,14 +1,17 @@
 """Reports on publishing that touch no object."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabworks.functions.links import linked_key
+from slabworks.operators.joins import balanced_join
 from slabworks.publishing.uploads import outcome_counts, with_refusals
 from slabworks.sources.object_store import TRIES
 
 
-def outcomes_per_crawl(routed: DataFrame, upload_errors: DataFrame, tries: int = TRIES) -> DataFrame:
+def outcomes_per_crawl(
+    routed: DataFrame, upload_errors: DataFrame, tries: int = TRIES
+) -> DataFrame:
     """What becomes of each crawl's routed rows, given the store's log of refused writes."""
     free_tries = F.array_except(F.lit(list(range(1, tries + 1))), F.map_keys("refusals"))
     success = F.when(F.col("refusals").isNull(), 1).otherwise(F.array_min(free_tries))
@@ -53,3 +56,34 @@ def store_problems(images: DataFrame, stored: DataFrame, link_base: str) -> Data
         .filter(F.col("problem").isNotNull())
         .fillna({"n_links": 0})
     )
+
+
+def outages(upload_errors: DataFrame, quiet_minutes: int = 10, min_objects: int = 10) -> DataFrame:
+    """Stretches of refused writes that hit ``min_objects`` or more, as opposed to single mishaps.
+
+    A stretch ends after ``quiet_minutes`` whole clock minutes without a refusal, or at midnight.
+    Stretches are found among a day's minutes, which are few however many writes were refused.
+    """
+    minute = F.hour("failed_at") * 60 + F.minute("failed_at")
+    refusals = upload_errors.select("object_key", "attempt", "failed_at").withColumns(
+        {"day": F.to_date("failed_at"), "minute": minute}
+    )
+    day = Window.partitionBy("day").orderBy("minute")
+    stretches = (
+        refusals.select("day", "minute")
+        .distinct()
+        .withColumn("gap", F.col("minute") - F.lag("minute").over(day))
+        .withColumn("stretch", F.count_if(F.col("gap") > quiet_minutes).over(day))
+    )
+    return (
+        balanced_join(refusals.distinct(), stretches, ["day", "minute"], spread_by=["object_key"])
+        .groupBy("day", "stretch")
+        .agg(
+            F.min("failed_at").alias("started_at"),
+            F.max("failed_at").alias("ended_at"),
+            F.count("*").alias("n_refusals"),
+            F.count_distinct("object_key").alias("n_objects"),
+        )
+        .filter(F.col("n_objects") >= min_objects)
+        .drop("day", "stretch")
+    )

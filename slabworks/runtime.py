@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,9 @@ def build_session(
     """A session for the command line. The master and all sizing are left to the deployment."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A batch of the default 4,096 rows is gigabytes when the rows are pages or photos.
+        "spark.sql.parquet.columnarReaderBatchSize": "512",
         # Recording a Python call site for every column expression makes planning several
         # times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="slabworks-")
-    if context.getCheckpointDir() is None:
+    if (urlsplit(folder).path or "/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -104,6 +108,6 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs together, so that one's last tasks leave no cores idle."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in started]

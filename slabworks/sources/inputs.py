@@ -10,12 +10,6 @@ from slabworks.sources import files
 from slabworks.sources.tables import Table
 
 
-def has_table(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether the folder holds the table in either form that :func:`read_table` accepts."""
-    path = f"{folder}/{name}"
-    return files.exists(spark, f"{path}.parquet") or Table(spark, path).exists()
-
-
 def read_table(spark: SparkSession, folder: str, name: str, check: bool = False) -> DataFrame:
     """Read ``{name}.parquet``, a file or a folder, or else the table ``name`` that a job wrote.
 

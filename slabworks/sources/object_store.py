@@ -47,14 +47,22 @@ class ObjectStore:
 
     @classmethod
     def s3(
-        cls, endpoint: str, bucket: str, access_key: str | None = None, secret_key: str | None = None
+        cls,
+        endpoint: str,
+        bucket: str,
+        access_key: str | None = None,
+        secret_key: str | None = None,
+        link_base: str | None = None,
     ) -> "ObjectStore":
-        """A bucket of any S3-compatible service. Links are ``{endpoint}/{bucket}/{key}``."""
+        """A bucket of any S3-compatible service. Links default to ``{endpoint}/{bucket}/{key}``.
+
+        Without keys, each executor uses the standard AWS credentials of its machine.
+        """
         endpoint = endpoint.rstrip("/")
         system = fs.S3FileSystem(
             endpoint_override=endpoint, access_key=access_key, secret_key=secret_key
         )
-        return cls(system, bucket, f"{endpoint}/{bucket}/")
+        return cls(system, bucket, link_base or f"{endpoint}/{bucket}/")
 
     @property
     def is_bucket(self) -> bool:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from slabworks.operators.joins import balanced_join
 from slabworks.operators.keyed import last_per_key
+from slabworks.runtime import estimated_bytes
 from slabworks.sources import files
 
 DELETED = "_deleted"
@@ -37,6 +38,10 @@ class Table:
         """Whether any write has been committed."""
         return bool(self._commits())
 
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has been committed."""
+        return any(commit.label == label for commit in self._commits())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         return self._commit(rows, "whole", "")
@@ -78,9 +83,15 @@ class Table:
         return base.join(changed, same_key, "left_anti").unionByName(rows)
 
     def compact(self, after: int = 1) -> None:
-        """Rewrite the table as one folder if it now consists of more than ``after``."""
-        if len(self._live()) > after:
-            self.replace(self.read())
+        """Rewrite the table as one folder if it consists of more than ``after``.
+
+        This waits until the table has grown by a quarter, which keeps the total cost linear.
+        """
+        first, *later = self._live()
+        if len(later) >= after:
+            grown, base = (estimated_bytes(self._load_commits(part)) for part in (later, [first]))
+            if 4 * grown >= base:
+                self.replace(self.read())
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, for readers other than this class."""

@@ -9,9 +9,10 @@ from slabworks.photos.colors import DOMINANT, dominant, fill_colors, with_photo_
 from slabworks.photos.content import fetched_photos, in_force
 from slabworks.photos.decoding import measure_photos
 from slabworks.rules import DEFAULT_RULES, Rules
+from slabworks.runtime import materialize_as_table
 from slabworks.schemas import CARD_KEY
 from slabworks.sources.tables import Table
-from slabworks.streaming.running import CATCH_UP, Pace, Running, start
+from slabworks.streaming.running import CATCH_UP, Pace, Running, start, write_changes
 
 
 def keep_first_cards(
@@ -20,8 +21,10 @@ def keep_first_cards(
     """Keep ``clean_cards`` current: per crawl and link, the card that is first in the crawl."""
     table = Table(cards.sparkSession, f"{folder}/clean_cards", ["crawl_id", "href"])
     firsts = first_cards(cards.select(*CARD_KEY, *RAW_FIELDS).drop("image_url"))
-    cleaned = clean(firsts, rules).select(*CARD_KEY, "href", "name", "stone_type", "color", *NUMBERS)
-    return start(cleaned, table.append, [table], folder, pace)
+    cleaned = clean(firsts, rules).select(
+        *CARD_KEY, "href", "name", "stone_type", "color", *NUMBERS
+    )
+    return write_changes(cleaned, table, folder, pace)
 
 
 def keep_colors(
@@ -51,8 +54,9 @@ def keep_colors(
     )
 
     def apply(batch: DataFrame, label: str) -> None:
+        batch = materialize_as_table(batch)
         new_cards = batch.filter(F.col("fetch_id").isNull()).select(*card)
-        needs_photo = (F.col("color") == "") & is_filled("image_url").eqNullSafe(True)
+        needs_photo = (F.col("color") == "") & is_filled("image_url")
         new_dependents = dependents.append(new_cards.filter(needs_photo), label)
 
         fetched = batch.filter(F.col("fetch_id").isNotNull()).drop(*CARD_KEY, "color")

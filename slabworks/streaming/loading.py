@@ -1,17 +1,16 @@
 """Keeping the catalog tables current, from keyed lines or from export files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from slabworks.catalog.offers import side_by_side
 from slabworks.catalog.store import Catalog, winning_lines
-from slabworks.exports.intake import Intake
+from slabworks.exports.intake import FILE_REPORT, Intake
 from slabworks.operators.shaping import split_tables
 from slabworks.plans.upsert import LINE_COLUMNS
-from slabworks.runtime import in_parallel
+from slabworks.runtime import in_parallel, materialize
 from slabworks.schemas import CATALOG
-from slabworks.sources import csv_pieces
+from slabworks.sources.csv_pieces import FILE_OPTIONS, FILE_SCHEMA, CsvFolder, scan
+from slabworks.sources.inputs import no_rows
 from slabworks.sources.tables import Table
 from slabworks.streaming.running import CATCH_UP, Pace, Running, arrival_options, start
 
@@ -27,8 +26,11 @@ def upsert_arriving_lines(
     """Merge keyed lines into the catalog. A line that comes after a higher one changes nothing."""
     catalog.create()
     winners = winning_lines(lines.select(*LINE_COLUMNS))
-    tables = list(catalog.tables.values())
-    running = start(winners, partial(_append_to_catalog, catalog), tables, folder, pace)
+
+    def apply(batch: DataFrame, label: str) -> None:
+        _append_to_catalog(catalog, materialize(batch), label)
+
+    running = start(winners, apply, list(catalog.tables.values()), folder, pace)
     return Running(running.query, lambda: side_by_side(catalog.read()))
 
 
@@ -44,21 +46,17 @@ def load_arriving_exports(
 
     The ``ledger`` in ``folder`` has the verdict on every file, rejected ones included, and
     ``bad_records`` what could not be read. A file is entered in the ledger last, when its records
-    are in all three tables.
+    are in all three tables. Files must appear whole, by a rename or an upload, and under new names.
     """
+    tasks = CsvFolder(spark, exports).tasks
     catalog.create()
     ledger = Table(spark, f"{folder}/ledger", ["file_id"])
     bad_records = Table(spark, f"{folder}/bad_records")
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(csv_pieces.FILE_SCHEMA)
-        .options(pathGlobFilter=f"*{csv_pieces.SUFFIX}", **arrival_options(files_per_batch))
-        .load(exports)
-    )
+    options = FILE_OPTIONS | arrival_options(files_per_batch)
+    files = spark.readStream.load(exports, "binaryFile", FILE_SCHEMA, **options)
 
     def apply(batch: DataFrame, label: str) -> None:
-        empty = csv_pieces.empty_files(spark, exports)
-        intake = Intake.of(csv_pieces.to_pieces(batch).unionByName(empty))
+        intake = Intake.of(CsvFolder(spark, exports).pieces(batch))
         in_parallel(
             spark,
             lambda: _append_to_catalog(catalog, intake.records(), label),
@@ -67,10 +65,7 @@ def load_arriving_exports(
         ledger.append(intake.files(), label)
 
     def read_ledger() -> DataFrame:
-        if ledger.exists():
-            return ledger.read()
-        return Intake.of(csv_pieces.empty_files(spark, exports)).files()
+        return ledger.read() if ledger.exists() else no_rows(spark, FILE_REPORT)
 
     tables = [ledger, bad_records, *catalog.tables.values()]
-    running = start(csv_pieces.without_large_content(files), apply, tables, folder, pace)
-    return Running(running.query, read_ledger)
+    return Running(start(scan(files, tasks), apply, tables, folder, pace).query, read_ledger)

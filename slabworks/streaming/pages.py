@@ -10,7 +10,7 @@ from slabworks.functions.markup import Layout
 from slabworks.operators.keyed import last_per_key
 from slabworks.sources.tables import Table
 from slabworks.sources.web import PAGE_KEY
-from slabworks.streaming.running import CATCH_UP, Pace, Running, start
+from slabworks.streaming.running import CATCH_UP, Pace, Running, append_batch, start, write_changes
 
 
 def append_cards(
@@ -20,13 +20,13 @@ def append_cards(
     table = Table(fetches.sparkSession, f"{folder}/page_cards")
     cards = cards_of(parse_fetches(fetches, layout).dropDuplicates(["fetch_id"]))
     wanted = cards.select("fetch_id", "card_pos", *PAGE_KEY, *layout.fields)
-    return start(wanted, table.append, [table], folder, pace)
+    return write_changes(wanted, table, folder, pace)
 
 
 def watch_fetch_health(fetches: DataFrame, folder: str, pace: Pace = CATCH_UP) -> Running:
-    """Keep ``fetch_health``, the requests per host and hour, current. Late rows revise their hour."""
+    """Keep ``fetch_health`` current: requests per host and hour. Late rows revise their hour."""
     table = Table(fetches.sparkSession, f"{folder}/fetch_health", ["host", "hour_start"])
-    return start(fetch_health(fetches), table.append, [table], folder, pace)
+    return write_changes(fetch_health(fetches), table, folder, pace)
 
 
 def follow_crawls(
@@ -44,7 +44,8 @@ def follow_crawls(
     changes = last_per_key(parsed, PAGE_KEY, ["fetch_id"], last_fetched_at=F.max("fetched_at"))
 
     def apply(batch: DataFrame, label: str) -> None:
-        pages = counts.read(matching=counts.append(batch, label).select("crawl_id").distinct())
+        touched = append_batch(counts, batch, label).select("crawl_id").distinct()
+        pages = counts.read(matching=touched)
         seen = pages.groupBy("crawl_id").agg(
             F.count("*").alias("pages_seen"), F.max("last_fetched_at").alias("last_fetched_at")
         )

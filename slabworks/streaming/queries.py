@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabworks.catalog.store import Catalog
-from slabworks.exports.queries import landed_exports
-from slabworks.plans.queries import catalog_copy
-from slabworks.publishing.queries import folder_publisher
 from slabworks.runtime import scratch_path
+from slabworks.sandbox import catalog_copy, folder_publisher, landed_exports
 from slabworks.schemas import WIDE
 from slabworks.sources.inputs import read_table
 from slabworks.streaming import cards, loading, pages, rows

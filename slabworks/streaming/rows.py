@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from slabworks.functions.values import is_filled, positive
 from slabworks.operators.sequences import hour_block, with_neighbours
-from slabworks.photos.content import attach_photos, current_photos
+from slabworks.photos.content import current_photos
 from slabworks.publishing.uploads import Publisher
-from slabworks.runtime import materialize_as_table
+from slabworks.runtime import materialize, materialize_as_table
 from slabworks.schemas import CARD_KEY
 from slabworks.sources.tables import DELETED, Table
-from slabworks.streaming.running import CATCH_UP, Pace, Running, start
+from slabworks.streaming.running import CATCH_UP, Pace, Running, append_batch, start
 
 
 def publish_photos(
@@ -26,7 +26,7 @@ def publish_photos(
     new_rows = rows.select(*CARD_KEY, "image_url", "image_link").dropDuplicates(CARD_KEY)
 
     def apply(batch: DataFrame, label: str) -> None:
-        uploaded = publisher.upload(attach_photos(batch, photos))
+        uploaded = publisher.upload(materialize(batch), photos)
         manifest.append(uploaded.select(*CARD_KEY, "outcome", "image_link", "attempts"), label)
 
     return start(new_rows, apply, [manifest], folder, pace)
@@ -48,7 +48,7 @@ def alert_on_price_drops(rows: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
     )
 
     def apply(batch: DataFrame, label: str) -> None:
-        added = history.append(batch.withColumn("batch", F.lit(label)), label)
+        added = append_batch(history, batch.withColumn("batch", F.lit(label)), label)
         ordered = with_neighbours(
             history.read(matching=added.select("card_url").distinct()),
             ["card_url"],

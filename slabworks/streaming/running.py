@@ -3,19 +3,33 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from slabworks.runtime import estimated_bytes, materialize, scratch_path
+from slabworks.runtime import estimated_bytes, is_local, scratch_path
 from slabworks.sources import files
 from slabworks.sources.tables import Table
 
 COMPACT_AFTER = 64
 
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_REPLAY_FILE_BYTES = 32 * 1024 * 1024
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a local disk, the default manager starts several processes for every file that it renames.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+_SMALLEST_REPLAY_FILE, _LARGEST_REPLAY_FILE = 64 * 1024, 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -55,6 +69,7 @@ def start(
 ) -> Running:
     """Call ``apply`` with each batch of new or changed rows and the label for its writes.
 
+    It must compute a batch with state exactly once, as :func:`append_batch` and ``materialize`` do.
     ``tables`` are those that it writes, the result first; they are compacted now and then. The
     stream keeps its checkpoint in ``folder``, under the result's name.
     """
@@ -63,15 +78,11 @@ def start(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         stream_id = files.read_json(spark, f"{checkpoint}/metadata")["id"]
-        # Computing the batch exactly once also commits its state if a replay has nothing to write.
-        apply(materialize(batch), f"batch{batch_id}-{stream_id}")
+        apply(batch, f"batch{batch_id}-{stream_id}")
         for table in tables:
             table.compact(after=COMPACT_AFTER)
 
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    settings = _STATE_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {})
     if pace.partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -81,6 +92,21 @@ def start(
     return Running(query, tables[0].read)
 
 
+def append_batch(table: Table, batch: DataFrame, label: str) -> DataFrame:
+    """Append a batch to a table, and return it as saved.
+
+    A replayed batch may be there already. It is computed all the same, which commits its state.
+    """
+    if table.has(label):
+        batch.write.format("noop").mode("append").save()
+    return table.append(batch, label)
+
+
+def write_changes(changes: DataFrame, table: Table, folder: str, pace: Pace) -> Running:
+    """:func:`start` a stream whose batches go straight into one table."""
+    return start(changes, partial(append_batch, table), [table], folder, pace)
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""
@@ -91,7 +117,10 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def watch(
@@ -114,7 +143,9 @@ def replay(rows: DataFrame, batches: int = 3) -> tuple[DataFrame, Pace]:
     Rows are dealt to the batches in turn, so those of one key arrive apart and in no set order.
     """
     spark = rows.sparkSession
-    files_per_batch = max(4, estimated_bytes(rows) // (batches * _REPLAY_FILE_BYTES))
+    batch_bytes = estimated_bytes(rows) // batches
+    useful_cores = min(spark.sparkContext.defaultParallelism, batch_bytes // _SMALLEST_REPLAY_FILE)
+    files_per_batch = max(2, useful_cores, batch_bytes // _LARGEST_REPLAY_FILE)
     folder = scratch_path(spark, "arrivals")
     rows.repartition(batches * files_per_batch).write.parquet(folder)
     return watch(spark, folder, rows.schema, files_per_batch), Pace(partitions=files_per_batch)

@@ -31,6 +31,7 @@ def spark(request, tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the zone, so the tests run in one that has summer time.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # The status listeners would otherwise keep a thousand plans in a small heap.
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.retainedStages": "100",

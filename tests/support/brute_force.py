@@ -98,7 +98,9 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         children = self.open.children
         if self.open.tag not in ("script", "style"):
-            children.append((children.pop() if children and isinstance(children[-1], str) else "") + data)
+            children.append(
+                (children.pop() if children and isinstance(children[-1], str) else "") + data
+            )
 
 
 def parse_html(html: str) -> Element:
@@ -376,5 +378,7 @@ def current_offers(data: Data) -> list[dict]:
     for card_url, rows in grouped(stored_rows(data), "card_url").items():
         if card_url:
             last = max(rows, key=lambda row: (row["date_received"], row["id"]))
-            offers.append(last | {n: None for n in NUMBER_COLUMNS if not math.isfinite(last[n] or 0)})
+            offers.append(
+                last | {n: None for n in NUMBER_COLUMNS if not math.isfinite(last[n] or 0)}
+            )
     return offers

@@ -69,7 +69,9 @@ def tuples_of(result: DataFrame) -> list[tuple]:
 
 
 def _order(row: tuple) -> tuple:
-    return tuple((value is not None, value != value, 0 if value is None else value) for value in row)
+    return tuple(
+        (value is not None, value != value, 0 if value is None else value) for value in row
+    )
 
 
 def _is_close(a, b) -> bool:
@@ -82,7 +84,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
     """The same rows in any order, in the columns of ``actual``; doubles up to their last digits."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     columns = list(actual[0]) if actual else []
-    got, wanted = (Counter(tuple(r[c] for c in columns) for r in rows) for rows in (actual, expected))
+    got, wanted = (
+        Counter(tuple(r[c] for c in columns) for r in rows) for rows in (actual, expected)
+    )
     extra, missing = list((got - wanted).elements()), list((wanted - got).elements())
 
     def exact_part(row):

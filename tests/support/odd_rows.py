@@ -21,13 +21,25 @@ TEXTS = [
 AMOUNTS = [
     *[None, "", ".", "$45.50/㎡", "US$1,234.5", "$45-60", "-5", "120 m2", "120 m²", "Approx. 30"],
     *["12 sq.m", "１２", "٣٦.٥ $", "\U0001d7d9\U0001d7da", "Yard ① 9", "H₂O 5", "½ 7", "⑩ 3", "0"],
-    *["1,2345.6", "12,5", "1.2.3", "1e5", "7.", "5\n", "Negotiable", "१,२३४", "00012", "$20", "$31"],
+    *[
+        "1,2345.6",
+        "12,5",
+        "1.2.3",
+        "1e5",
+        "7.",
+        "5\n",
+        "Negotiable",
+        "१,२३४",
+        "00012",
+        "$20",
+        "$31",
+    ],
 ]
 THICKNESSES = [
     *[None, "", "Thickness：", "Thickness：18mm(±1mm)", "18 mm (± 0.5 mm)", "18mm(-1mm)", "20mm"],
     *["(±1mm)", " (±1mm)", "18mm(±1)", "2cm", "18d", "18f", "0x1p3", "Thickness:18mm", "18mm("],
     *["\xa018mm ", "１８mm(±１mm)(x)", "1e1mm(.5mm)", "1mm8", "mm", "nan", "Infinity", "1_0"],
-    *["+18.mm(+1mm)", "18mm\n", "18MM", "18(1m±m)", "1Thickness：8", "18²", "18mm((1mm)"],
+    *["+18.mm(+1mm)", "18mm\n", "18MM", "18(1m±m)", "1Thickness：8", "18²", "18mm((1mm)", "mm(1mm)"],
 ]
 NUMBERS = [None, NAN, INF, -INF, 0.0, -0.0, -3.0, 1e-7, 1.5e12, 5.0, 20.0, 20.0, 35.5, 80.0, 80.0]
 MARKUP = [
@@ -37,7 +49,15 @@ MARKUP = [
     *["<div class=imgbox>", '<img data-echo="u1?a&amp;b">', "<img src=x>", "<img data-echo>"],
     *['<a title href="/p/1">', "<a href=/x>", '<a title="a>b">', "<a title=t href=/p/2/>", "</a>"],
     *['<a TITLE="" href="">', "<!-- <li> -->", "<script>'<li></ul>'</script>", "</br>", "<p/>"],
-    *["<STYLE>li<b{}</Style >", " Blue ", "Onyx", "&nbsp;Gold &amp; Red", "1 < 2", "&#x24;12", "\n"],
+    *[
+        "<STYLE>li<b{}</Style >",
+        " Blue ",
+        "Onyx",
+        "&nbsp;Gold &amp; Red",
+        "1 < 2",
+        "&#x24;12",
+        "\n",
+    ],
 ]
 CSV_VALUES = ["", '""', " 1", "1 ", "+5", "-.5e3", "1.", "1,5", "NaN", "１", "1d", "12", "7.25"]
 CSV_TIMES = [
@@ -59,6 +79,12 @@ TIMES = [
     datetime(2025, 3, 9, 23, 40),
     datetime(2025, 11, 2, 1, 30),
 ]
+HEADER = ",".join(CSV_LABELS)
+
+
+def record(name: str) -> str:
+    """A line of a wide CSV file under ``HEADER``, with only a time and a name."""
+    return f"2025-10-03 14:05:09,,{name},,,,,,,,,"
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -159,11 +185,15 @@ class _Maker(random.Random):
                         "fetch_id": 10**12 + len(rows),
                         "crawl_id": crawl_id,
                         "page_no": page_no,
-                        "url": self.choice(["", "no scheme", "HTTP://A.Example:80?x", "a://#b://c"]),
+                        "url": self.choice(
+                            ["", "no scheme", "HTTP://A.Example:80?x", "a://#b://c"]
+                        ),
                         "status": self.choice([None, 403, 429, 500, *[200] * 40]),
                         "html": self.page(self.choice([0, 2, 4, *[3] * 20])),
                         "fetched_at": fetched_at,
-                        "landed_at": fetched_at + timedelta(seconds=self.choice([5, 3600, 3600.001])),
+                        "landed_at": fetched_at + timedelta(
+                            seconds=self.choice([5, 3600, 3600.001])
+                        ),
                     }
                 )
         return rows
@@ -271,7 +301,9 @@ class _Maker(random.Random):
         end = self.choice(["\n", "\r\n"])
         body = end.join(",".join(map(written, line)) for line in lines)
         opened = end + "," * (len(columns) - 1) + '"never closed' + end
-        return self.choice(["", "\N{BOM}", end, "\N{BOM}\n"]) + body + self.choice(["", end, opened])
+        return (
+            self.choice(["", "\N{BOM}", end, "\N{BOM}\n"]) + body + self.choice(["", end, opened])
+        )
 
     def export_files(self):
         texts = [None, "", "\N{BOM}", "\n\r\n", " ", *[self.csv_file() for _ in range(40)]]
@@ -300,6 +332,10 @@ class _Maker(random.Random):
             changed = dict(self.sample(sorted(self.wide().items()), self.choice([0, 1, 12])))
             line = self.wide() | line | changed
             if n % 3 == 0:
-                line["id"] = self.choice([*["odd-1"] * 10, "ODD-1", *[f"odd-{n * 23}" for n in range(30)]])
-            rows.append(line | {"line_id": 10**12 + n * 3000, "batch_id": 0, "sent_at": self.time()})
+                line["id"] = self.choice(
+                    [*["odd-1"] * 10, "ODD-1", *[f"odd-{n * 23}" for n in range(30)]]
+                )
+            rows.append(
+                line | {"line_id": 10**12 + n * 3000, "batch_id": 0, "sent_at": self.time()}
+            )
         return rows

@@ -28,7 +28,9 @@ def encode_png(pixels, filters=(0,), palette=None, alpha=None, depth=8) -> bytes
         line, kind = bytes(step) + pixels[y].tobytes(), filters[y % len(filters)]
         raw.append(kind)
         for x in range(step, len(line)):
-            raw.append((line[x] - _prediction(kind, line[x - step], above[x], above[x - step])) % 256)
+            raw.append(
+                (line[x] - _prediction(kind, line[x - step], above[x], above[x - step])) % 256
+            )
         above = line
     color_type = 3 if palette is not None else _COLOR_TYPES[channels]
     packed = zlib.compress(bytes(raw))

@@ -11,6 +11,7 @@ from slabworks.crawl.extraction import PRODUCT_CARDS
 from slabworks.crawl.pagination import crawl_stops
 from slabworks.crawl.snapshot import take_snapshot
 from slabworks.sources.inputs import read_table
+from slabworks.sources.tables import Table
 from slabworks.sources.web import LiveWeb, Response, http_get
 from tests.support import brute_force
 from tests.support.data import assert_same_rows, frame, rows_of, tuples_of
@@ -31,7 +32,9 @@ def test_other_selectors(spark, data):
             "site_name": brute_force.site_name(page["url"]),
         }
         for page in data.rows("pages")
-        for position, item in enumerate(brute_force.parse_html(page["html"] or "").first("ul").all("li"))
+        for position, item in enumerate(
+            brute_force.parse_html(page["html"] or "").first("ul").all("li")
+        )
     ]
     assert_same_rows(queries.extract_custom_selectors(spark, data.folder), expected)
 
@@ -67,7 +70,9 @@ def test_where_crawls_stop(spark):
         for number, page in enumerate(crawl.split(), 1)
         if page != "lost"
     ]
-    stops = crawl_stops(frame(spark, "crawl_id string, page_no int, status int, n_cards int", pages))
+    stops = crawl_stops(
+        frame(spark, "crawl_id string, page_no int, status int, n_cards int", pages)
+    )
     found = tuples_of(stops.select("crawl_id", "stop_page", "stop_reason", "cards_kept"))
     assert {row[0]: row[1:] for row in found} == cases
 
@@ -100,7 +105,11 @@ def test_snapshot_of_recorded_responses(spark, data):
     recorded = brute_force.grouped(brute_force.pages(data), "crawl_id")
     photos, expected = brute_force.latest(data.rows("image_blobs"), "image_url"), []
     for crawl in data.rows("crawls"):
-        pages = {p["page_no"]: p for p in recorded[crawl["crawl_id"]] if p["page_no"] <= crawl["max_pages"]}
+        pages = {
+            p["page_no"]: p
+            for p in recorded[crawl["crawl_id"]]
+            if p["page_no"] <= crawl["max_pages"]
+        }
         walk = brute_force.walk(list(pages.values()))
         for number in range(1, min(walk["stop_page"], crawl["max_pages"]) + 1):
             page, url = pages.get(number, {}), crawl["base_url"] + f"/{number}" * (number > 1)
@@ -108,7 +117,9 @@ def test_snapshot_of_recorded_responses(spark, data):
             expected.append(request(crawl, "page", url, page.get("status"), body))
         for url in {card["image_url"] for card in brute_force.cards_on(walk["kept"])} - {""}:
             photo = photos.get(url, {})
-            expected.append(request(crawl, "photo", url, photo.get("status"), photo.get("image_bytes")))
+            expected.append(
+                request(crawl, "photo", url, photo.get("status"), photo.get("image_bytes"))
+            )
     assert_same_rows(queries.crawl_snapshot(spark, data.folder), expected)
 
 
@@ -150,13 +161,15 @@ def test_a_crawl_requests_only_what_it_needs_and_a_restart_only_what_is_new(spar
     assert sorted(journal.read_text().split()) == sorted([*first, "111/3", "3", "photo/2"])
     landed = rows_of(read_table(spark, folder, "listing_pages").filter("status = 200"))
     assert len(landed) == 7 and all("Плита" in page["html"] for page in landed)
+    finished = dict(tuples_of(Table(spark, f"{folder}/crawls").read()["crawl_id", "finished_at"]))
+    assert finished["_2219"] == finished["_111"] == finished["down"] < finished["_3"]
 
 
 def test_pages_past_the_end_are_marked_and_bring_no_photos(spark, tmp_path):
     web = made_up_site(tmp_path / "journal")
     log = take_snapshot(seeds(spark, _1299=9), web, f"{tmp_path}/snapshot", growth=4)
     needed = {row["url"]: row["is_needed"] for row in rows_of(log)}
-    assert {url for url in needed if not needed[url]} == {"1299/3", "1299/4"}
+    assert {url for url in needed if not needed[url]} == {"1299/3", "1299/4", "1299/5"}
     assert {url for url in needed if needed[url]} == {"1299", "1299/2", "photo/0", "photo/1"}
 
 

@@ -37,7 +37,9 @@ def archive(data, tmp_path_factory):
 
 def cards_with_origin(archive):
     origins = {crawl["crawl_id"]: crawl["origin"] for crawl in archive.rows("crawls")}
-    return [(origins[c["crawl_id"]], c) for c in archive.rows("raw_cards") if c["crawl_id"] in origins]
+    return [
+        (origins[c["crawl_id"]], c) for c in archive.rows("raw_cards") if c["crawl_id"] in origins
+    ]
 
 
 def test_distinct_products(spark, archive):
@@ -77,5 +79,7 @@ def test_placeholder_photos(spark, archive):
         exact, total = counts[row["origin"]][row["image_url"]], counts[row["origin"]].total()
         assert row["n_rows"] == total and exact >= 0.02 * total
         assert abs(row["n_estimated"] - exact) <= 0.01 * total
-    frequent = {(o, url) for o, c in counts.items() for url, n in c.most_common(34) if n >= 0.03 * c.total()}
+    frequent = {
+        (o, url) for o, c in counts.items() for url, n in c.most_common(34) if n >= 0.03 * c.total()
+    }
     assert frequent <= {(row["origin"], row["image_url"]) for row in rows}

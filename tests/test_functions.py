@@ -42,14 +42,13 @@ def test_thickness_is_read_wholly_or_not_at_all(check):
         "\xa0２０mm": [20, None],
         "(±1mm)": [None, 1],
     }
-    unreadable = [None, "", " (±1mm)", "18mm(±1)", "2cm(±1mm)", "18d", "0x1p3", "Thickness:18mm"]
-    measure = numbers.parse_measure("x")
-    pair = F.array(measure["value"], measure["deviation"])
+    unreadable = [None, "", " (±1mm)", "mm(1mm)", "18mm(±1)", "2cm(±1mm)", "18d", "Thickness:18mm"]
+    pair = F.array(*numbers.parse_measure("x"))
     check(pair, readable | dict.fromkeys(unreadable, [None, None]))
 
 
 def test_measures_take_another_label_and_unit(check):
-    value = numbers.parse_measure("x", label="Width: ", unit="in.")["value"]
+    value, _ = numbers.parse_measure("x", label="Width: ", unit="in.")
     check(value, {"Width: 24in.(±1in.)": 24, "Width: 24inx": None, "24mm": None})
 
 

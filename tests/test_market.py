@@ -1,4 +1,4 @@
-"""Market reports that plain SQL cannot state, or that need more awkward rows than the tables have."""
+"""Market reports that plain SQL cannot state, or that need especially awkward rows."""
 
 import random
 from collections import Counter
@@ -12,14 +12,18 @@ from tests.support.data import assert_same_rows, frame, tuples_of
 
 
 def test_site_levels_solve_the_normal_equations(spark, data):
-    offers = [o for o in brute_force.current_offers(data) if (o["price"] or 0) > 0 and o["site_name"]]
+    offers = [
+        o for o in brute_force.current_offers(data) if (o["price"] or 0) > 0 and o["site_name"]
+    ]
     pairs = [(o["site_name"], (o["stone_type"], o["color"], o["thickness"])) for o in offers]
     columns = {level: at for at, level in enumerate({level for pair in pairs for level in pair})}
     design = np.zeros((len(offers), len(columns)))
     for row, pair in zip(design, pairs):
         row[[columns[level] for level in pair]] = 1
     y = np.log([offer["price"] for offer in offers])
-    effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(columns)), design.T @ (y - y.mean()))
+    effects = np.linalg.solve(
+        design.T @ design + 10 * np.eye(len(columns)), design.T @ (y - y.mean())
+    )
     expected = [
         {"site_name": site, "n_offers": n, "price_factor": np.exp(effects[columns[site]])}
         for site, n in Counter(site for site, _ in pairs).items()
@@ -40,7 +44,9 @@ def test_rivals_with_many_thicknesses_tied_prices_and_a_dominant_site(spark):
     ]
     expected = []
     for url, site, thickness, price in offers:
-        rivals = [(-p, u) for u, s, t, p in offers if s != site and abs(t - thickness) <= 2 and p < price]
+        rivals = [
+            (-p, u) for u, s, t, p in offers if s != site and abs(t - thickness) <= 2 and p < price
+        ]
         best = (min(rivals)[1], -min(rivals)[0]) if rivals else (None, None)
         expected.append((url, price, len(rivals), *best))
     rows = frame(spark, "card_url string, site_name string, thickness double, price double", offers)

@@ -20,18 +20,24 @@ def fingerprint(samples) -> str:
 
 
 def test_near_copies(spark, data):
-    prints = {url: fingerprint(p["samples"]) for url, p in brute_force.readable_photos(data).items()}
+    prints = {
+        url: fingerprint(p["samples"]) for url, p in brute_force.readable_photos(data).items()
+    }
     codes, expected = {url: int(bits, 2) for url, bits in prints.items() if "1" in bits}, []
     for url, code in codes.items():
         others = [((code ^ codes[other]).bit_count(), other) for other in codes if other != url]
         if matches := sorted(match for match in others if match[0] <= 3):
             closest = {"n_differences": matches[0][0], "closest_url": matches[0][1]}
-            expected.append({"image_url": url, "fingerprint": prints[url], "n_matches": len(matches)} | closest)
+            expected.append(
+                {"image_url": url, "fingerprint": prints[url], "n_matches": len(matches)} | closest
+            )
     assert_same_rows(queries.near_duplicate_photos(spark, data.folder), expected)
 
 
 def test_look_alikes(spark, data):
-    samples = {u: np.array(p["samples"])[:, :3] for u, p in brute_force.readable_photos(data).items()}
+    samples = {
+        u: np.array(p["samples"])[:, :3] for u, p in brute_force.readable_photos(data).items()
+    }
     looks = np.array([[*values.mean(axis=0), *values.std(axis=0)] for values in samples.values()])
     found = brute_force.grouped(rows_of(queries.similar_photos(spark, data.folder)), "image_url")
     assert found.keys() == samples.keys()
@@ -42,7 +48,9 @@ def test_look_alikes(spark, data):
         rows = sorted(found[url], key=lambda row: (row["distance"], row["similar_url"]))
         assert [row["similar_rank"] for row in rows] == [1, 2, 3, 4, 5]
         chosen = {row["similar_url"]: row["distance"] for row in rows}
-        assert len(chosen) == 5 and chosen == pytest.approx({u: distances[u] for u in chosen}, abs=1e-6)
+        assert len(chosen) == 5 and chosen == pytest.approx(
+            {u: distances[u] for u in chosen}, abs=1e-6
+        )
         fifth = sorted(distances.values())[4]
         n_right += sum(distance <= fifth + 1e-6 for distance in chosen.values())
     assert n_right >= 0.97 * 5 * len(samples)

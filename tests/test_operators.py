@@ -56,7 +56,9 @@ def test_conform_is_strict_or_lenient(spark):
 
 def test_a_batch_gets_one_stamp(spark):
     at = datetime(2025, 3, 9, 5, 30, 0, 1, timezone(timedelta(hours=3)))
-    assert tuples_of(shaping.stamp_batch(spark.range(1), at)) == [(datetime(2025, 3, 9, 2, 30, 0, 1), 0)]
+    assert tuples_of(shaping.stamp_batch(spark.range(1), at)) == [
+        (datetime(2025, 3, 9, 2, 30, 0, 1), 0)
+    ]
     now = shaping.stamp_batch(spark.range(9)).select("date_received")
     assert len({*tuples_of(now), *tuples_of(now)}) == 1
 
@@ -81,8 +83,12 @@ def test_balanced_join_equals_a_plain_join(spark, shuffled_joins, how):
 
 def test_balanced_join_spreads_a_hot_key_over_all_tasks(spark, shuffled_joins):
     rows = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
-    joined = balanced_join(rows, rows.groupBy("key").count(), "key", spread_by=["id"], rows_per_slice=50)
-    loads = Counter(row["task"] for row in rows_of(joined.withColumn("task", F.spark_partition_id())))
+    joined = balanced_join(
+        rows, rows.groupBy("key").count(), "key", spread_by=["id"], rows_per_slice=50
+    )
+    loads = Counter(
+        row["task"] for row in rows_of(joined.withColumn("task", F.spark_partition_id()))
+    )
     assert loads.total() == 20_000 and max(loads.values()) < 1.5 * min(loads.values())
 
 
@@ -106,7 +112,9 @@ def test_neighbours_cross_blocks(spark, series):
 def test_running_totals_cross_blocks(spark, series, inclusive):
     rows = frame(spark, "key string, t int", [(k, t) for k, ts in series.items() for t in ts])
     t = F.col("t")
-    result = sequences.with_running(rows, ["key"], ["t"], F.floor(t / 7), inclusive, total=(F.sum, t))
+    result = sequences.with_running(
+        rows, ["key"], ["t"], F.floor(t / 7), inclusive, total=(F.sum, t)
+    )
     assert set(tuples_of(result)) == {
         (key, *pair)
         for key, ts in series.items()
@@ -116,7 +124,10 @@ def test_running_totals_cross_blocks(spark, series, inclusive):
 
 def test_medians_are_exact(spark):
     rng = random.Random(0)
-    groups = {n: [rng.choice([1.0, 50 + rng.random(), rng.expovariate(0.01)]) for _ in range(n)] for n in (1, 2, 3, 8, 500, 501)}
+    groups = {
+        n: [rng.choice([1.0, 50 + rng.random(), rng.expovariate(0.01)]) for _ in range(n)]
+        for n in (1, 2, 3, 8, 500, 501)
+    }
     rows = frame(spark, "key int, price double", [(k, p) for k, ps in groups.items() for p in ps])
     result = sequences.medians(rows.groupBy("key", "price").count(), ["key"], "price")
     assert tuples_of(result) == [(k, median_low(ps), median_high(ps)) for k, ps in groups.items()]
@@ -164,20 +175,29 @@ def test_nearest_sources(spark, groups):
 def test_close_codes_splits_crowded_buckets_and_misses_nothing(spark):
     rng = random.Random(0)
     centres = [0, -1, rng.getrandbits(63)]
-    codes = {c ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 4))) for c in centres * 60}
+    codes = {
+        c ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 4))) for c in centres * 60
+    }
     codes |= set(range(64))
 
     def distance(a, b):
         return ((a ^ b) % 2**64).bit_count()
 
-    expected = sorted((a, b, distance(a, b)) for a, b in permutations(codes, 2) if distance(a, b) <= 3)
-    assert tuples_of(close_codes(frame(spark, "code long", zip(codes)), 3, bucket_limit=24)) == expected
+    expected = sorted(
+        (a, b, distance(a, b)) for a, b in permutations(codes, 2) if distance(a, b) <= 3
+    )
+    assert tuples_of(
+        close_codes(frame(spark, "code long", zip(codes)), 3, bucket_limit=24)
+    ) == expected
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
 def test_similar_sets_of_all_lengths(spark, threshold):
     rng = random.Random(0)
-    sets = {frozenset(map(str, rng.sample(range(n), n - rng.randint(0, min(n, 4))))) for n in [*range(1, 30)] * 8}
+    sets = {
+        frozenset(map(str, rng.sample(range(n), n - rng.randint(0, min(n, 4)))))
+        for n in [*range(1, 30)] * 8
+    }
     sets = sorted(sets, key=sorted)
     expected = [
         (i, j, len(a & b) / len(a | b))
@@ -209,9 +229,15 @@ def test_both_ridge_solvers_find_the_minimum(spark, local_cells):
     rows = [(rng.choice("xxy"), rng.choice("xpq"), rng.random()) for _ in range(200)]
     rows += [("z", "r", 5.0)] * 30
     levels = sorted({("a", a) for a, _, _ in rows} | {("b", b) for _, b, _ in rows})
-    design = np.array([[level in (("a", a), ("b", b)) for level in levels] for a, b, _ in rows], float)
+    design = np.array(
+        [[level in (("a", a), ("b", b)) for level in levels] for a, b, _ in rows], float
+    )
     y = np.array([row[2] for row in rows])
-    expected = np.linalg.solve(design.T @ design + 10 * np.eye(len(levels)), design.T @ (y - y.mean()))
-    found = tuples_of(two_way_effects(frame(spark, "a string, b string, y double", rows), 10, local_cells))
+    expected = np.linalg.solve(
+        design.T @ design + 10 * np.eye(len(levels)), design.T @ (y - y.mean())
+    )
+    found = tuples_of(
+        two_way_effects(frame(spark, "a string, b string, y double", rows), 10, local_cells)
+    )
     assert [row[:3] for row in found] == [(*level, n) for level, n in zip(levels, design.sum(0))]
     assert [row[3] for row in found] == pytest.approx(expected, abs=1e-10)

@@ -1,20 +1,14 @@
 """Every query that has plain SQL beside it returns what that SQL returns."""
 
-from importlib import import_module
-
 import duckdb
 import pytest
 
+from slabworks.cli import named_queries
 from slabworks.plain_sql import plain_sql, statements
 from slabworks.schemas import INPUT_TABLES
 from tests.support.data import assert_same_rows
 
-QUERIES = {
-    name: query
-    for name, path in statements().items()
-    if (query := getattr(import_module(f"slabworks.{path.parts[-3]}.queries"), name, None))
-    if query.__module__.endswith(".queries")
-}
+QUERIES = {name: query for name, query in named_queries().items() if name in statements()}
 
 
 @pytest.fixture(scope="module")

@@ -90,7 +90,10 @@ def test_a_write_that_breaks_off_leaves_nothing_and_fails_no_job(spark, tmp_path
 
     objects = frame(spark, "object_key string, content binary", [("fits", b"ab"), ("big", b"abc")])
     store = FullDisk.at(str(tmp_path))
-    assert tuples_of(put_objects(objects, store)) == [("big", 3, "no space left"), ("fits", 1, None)]
+    assert tuples_of(put_objects(objects, store)) == [
+        ("big", 3, "no space left"),
+        ("fits", 1, None),
+    ]
     assert objects_in(tmp_path) == {"fits": b"ab"}
     with pytest.raises(OSError, match="no space left"):
         put_all(objects, store)
@@ -113,5 +116,8 @@ def test_a_bucket_travels_to_tasks_and_keeps_its_secret_out_of_logs():
     # The keys are made up for the test, and no request is sent.
     bucket = ObjectStore.s3("https://objects.example.com/", "slabs", "made-up-id", "made-up-secret")
     copy = pickle.loads(pickle.dumps(bucket))
-    assert (copy.link_base, copy.path("a/1.jpg")) == ("https://objects.example.com/slabs/", "slabs/a/1.jpg")
+    assert (copy.link_base, copy.path("a/1.jpg")) == (
+        "https://objects.example.com/slabs/",
+        "slabs/a/1.jpg",
+    )
     assert copy.is_bucket and "made-up-secret" not in repr(copy)

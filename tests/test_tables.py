@@ -21,7 +21,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert not table.exists()
     first = table.replace(spark.range(3))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("id")).cast("long")))
+        table.replace(
+            spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("id")).cast("long"))
+        )
     assert tuples_of(table.read()) == [(0,), (1,), (2,)]
 
     table.replace(table.read().filter("id > 0"))
@@ -63,7 +65,9 @@ def test_csv_keeps_any_text_and_has_a_header_in_each_file(spark, tmp_path):
     table.replace(written.repartition(3))
     assert tuples_of(table.read()) == tuples_of(written)
     files = list(Path(table.folders()[0]).glob("*.csv"))
-    assert [file.read_text("utf-8").partition("\n")[0] for file in files] == ['"Толщина, (мм)",b'] * 3
+    assert [file.read_text("utf-8").partition("\n")[0] for file in files] == [
+        '"Толщина, (мм)",b'
+    ] * 3
 
 
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
