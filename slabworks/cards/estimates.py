@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabworks.cards.cleaning import each_card_once, with_crawl
+from slabworks.cards.cleaning import each_card_once
 from slabworks.functions.numbers import parse_number
 from slabworks.functions.values import is_filled, month_of
 from slabworks.functions.words import classify
@@ -15,20 +15,22 @@ _QUANTILE_ACCURACY = 1_000
 _TRACKED_URLS = 1_024
 
 
+def _with_origin(per_crawl: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Cards are summarised per crawl first, so that only summaries are shuffled and joined."""
+    return per_crawl.join(crawls.select("crawl_id", "origin"), "crawl_id")
+
+
 def product_sketches(cards: DataFrame, crawls: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the product links for each origin and month (``period``)."""
     # Links are hashed first because the sketch would ignore an empty one.
-    linked = cards.filter(F.col("href").isNotNull()).select(
-        "crawl_id",
-        "ordinal",
-        F.xxhash64("href").alias("link"),
-        month_of("scraped_at").alias("month"),
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("href"), _LOG_REGISTERS)
     return (
-        with_crawl(linked, crawls, "origin")
-        .groupBy("origin", "month")
-        .agg(F.hll_sketch_agg("link", _LOG_REGISTERS).alias("sketch"))
-        .select("origin", F.date_format("month", "yyyy-MM").alias("period"), "sketch")
+        cards.filter(F.col("href").isNotNull())
+        .groupBy("crawl_id", month_of("scraped_at").alias("month"))
+        .agg(sketch.alias("sketch"))
+        .transform(_with_origin, crawls)
+        .groupBy("origin", F.date_format("month", "yyyy-MM").alias("period"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -68,12 +70,16 @@ def frequent_photos(cards: DataFrame, crawls: DataFrame, share: float = 0.025) -
     """
     if not 0.005 <= share <= 1:
         raise ValueError("the share must lie between 0.005 and 1")
-    shown = cards.filter(is_filled("image_url")).select("crawl_id", "ordinal", "image_url")
-    leaders = F.expr(f"approx_top_k(image_url, {int(2 / share)}, {_TRACKED_URLS})")
+    sketch = F.expr(f"approx_top_k_accumulate(image_url, {_TRACKED_URLS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_URLS})")
     return (
-        with_crawl(shown, crawls, "origin")
+        cards.filter(is_filled("image_url"))
+        .groupBy("crawl_id")
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+        .transform(_with_origin, crawls)
         .groupBy("origin")
-        .agg(F.count("*").alias("n_rows"), leaders.alias("leaders"))
+        .agg(F.sum("n_rows").alias("n_rows"), merged.alias("sketch"))
+        .withColumn("leaders", F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})"))
         .select("origin", "n_rows", F.inline("leaders").alias("image_url", "n_estimated"))
         .filter(F.col("n_estimated") >= share * F.col("n_rows"))
         .select("origin", "image_url", "n_rows", "n_estimated")

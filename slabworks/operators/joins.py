@@ -29,6 +29,8 @@ def balanced_join(
     hot keys is at most ``MAX_HOT_KEYS`` hashes long, so it can always be broadcast, and a key that
     misses the list holds too small a share to matter.
 
+    Exact copies would share a slice, so drop or count them first.
+
     Adaptive execution cannot do this when ``other`` has just been aggregated on the join key,
     which is how most lookup tables here are made.
     """

@@ -10,7 +10,7 @@ from slabworks.crawl.extraction import current_pages
 from slabworks.crawl.pagination import numbered_cards
 from slabworks.functions.values import sha256
 from slabworks.plans.build import TYPED_COLUMNS, build_from_cards, build_from_pages, typed_rows
-from slabworks.plans.load import load_exports, split_csv_tables, split_exports
+from slabworks.plans.load import id_table, load_exports, split_csv_tables, split_exports
 from slabworks.plans.refresh import refresh
 from slabworks.plans.upsert import upsert_lines
 from slabworks.runtime import materialize, scratch_path
@@ -19,7 +19,6 @@ from slabworks.schemas import WIDE
 from slabworks.sources.database import embedded_database
 from slabworks.sources.inputs import read_catalog, read_table, read_tables
 from slabworks.sources.reports import Reports
-from slabworks.sources.tables import Table
 
 
 def _with_table_counts(catalog: AnyCatalog) -> DataFrame:
@@ -27,7 +26,7 @@ def _with_table_counts(catalog: AnyCatalog) -> DataFrame:
 
 
 def _with_new_marked(spark: SparkSession, catalog: Catalog, folder: str) -> DataFrame:
-    new = Table(spark, f"{folder}/ids").read().select("id")
+    new = id_table(spark, folder).read().select("id")
     matched = side_by_side({**catalog.read(), "new": new})
     return matched.select("id", F.col("in_new").alias("is_new"), *WIDE.names)
 
@@ -57,7 +56,7 @@ def split_export(spark: SparkSession, data_dir: str) -> DataFrame:
     expected = read_table(spark, data_dir, "export_files")
     split_exports(spark, landed_exports(spark, data_dir), folder, expected)
     tables = {name: table.read() for name, table in split_csv_tables(spark, folder).items()}
-    matched = side_by_side({**tables, "ids": Table(spark, f"{folder}/ids").read()})
+    matched = side_by_side({**tables, "ids": id_table(spark, folder).read()})
     return matched.select(F.col("file_id").cast("bigint"), "record_no", "id", *WIDE.names)
 
 

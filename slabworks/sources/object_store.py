@@ -4,6 +4,7 @@ import os
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -31,6 +32,11 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
+def _safe_name(segment: str) -> str:
+    is_unsafe = segment in ("", ".", "..") or segment.startswith("%") or "\0" in segment
+    return f"%{quote(segment)}" if is_unsafe else segment
+
+
 @dataclass(frozen=True)
 class ObjectStore:
     """A place for objects, and the prefix ``link_base`` under which the public reaches them."""
@@ -76,8 +82,7 @@ class ObjectStore:
 
     def path(self, key: str) -> str:
         """Where the object lies. Keys come from data, so none may lead out of the root."""
-        segments = key.replace("%", "%25").replace("\0", "%00").split("/")
-        return "/".join([self.root, *[f"%{s}" if s in ("", ".", "..") else s for s in segments]])
+        return "/".join([self.root, *map(_safe_name, key.split("/"))])
 
     def put(self, key: str, data: bytes) -> None:
         """Store an object, in place of any that has the key. It is complete or absent."""

@@ -1,5 +1,8 @@
 """Keeping the catalog tables current, from keyed lines or from export files."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slabworks.catalog.offers import side_by_side
@@ -15,9 +18,9 @@ from slabworks.sources.tables import Table
 from slabworks.streaming.running import CATCH_UP, Pace, Running, arrival_options, start
 
 
-def _append_to_catalog(catalog: Catalog, rows: DataFrame, label: str) -> None:
-    for name, feed in split_tables(rows, CATALOG).items():
-        catalog.tables[name].append(feed, label)
+def _catalog_writes(catalog: Catalog, rows: DataFrame, label: str) -> list[Callable]:
+    feeds = split_tables(rows, CATALOG)
+    return [partial(catalog.tables[name].append, feed, label) for name, feed in feeds.items()]
 
 
 def upsert_arriving_lines(
@@ -28,7 +31,7 @@ def upsert_arriving_lines(
     winners = winning_lines(lines.select(*LINE_COLUMNS))
 
     def apply(batch: DataFrame, label: str) -> None:
-        _append_to_catalog(catalog, materialize(batch), label)
+        in_parallel(catalog.spark, *_catalog_writes(catalog, materialize(batch), label))
 
     running = start(winners, apply, list(catalog.tables.values()), folder, pace)
     return Running(running.query, lambda: side_by_side(catalog.read()))
@@ -57,11 +60,8 @@ def load_arriving_exports(
 
     def apply(batch: DataFrame, label: str) -> None:
         intake = Intake.of(CsvFolder(spark, exports).pieces(batch))
-        in_parallel(
-            spark,
-            lambda: _append_to_catalog(catalog, intake.records(), label),
-            lambda: bad_records.append(intake.bad_records(), label),
-        )
+        set_aside = partial(bad_records.append, intake.bad_records(), label)
+        in_parallel(spark, set_aside, *_catalog_writes(catalog, intake.records(), label))
         ledger.append(intake.files(), label)
 
     def read_ledger() -> DataFrame:

@@ -21,6 +21,11 @@ def pytest_addoption(parser):
     )
 
 
+def pytest_collection_modifyitems(config, items):
+    if config.getoption("--tables"):
+        items[:] = [item for item in items if "data" in item.fixturenames]
+
+
 @pytest.fixture(scope="session")
 def spark(request, tmp_path_factory):
     settings = {

@@ -2,7 +2,12 @@
 
 from collections import Counter
 from datetime import timedelta
+from email import message_from_string
+from functools import partial
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 
@@ -176,3 +181,18 @@ def test_pages_past_the_end_are_marked_and_bring_no_photos(spark, tmp_path):
 def test_crawled_urls_cannot_read_local_files():
     with pytest.raises(ValueError):
         http_get(Path(__file__).as_uri(), {}, 1)
+
+
+def test_http_answers_and_refusals_become_responses(monkeypatch):
+    def made_up_server(request, timeout):
+        assert (timeout, request.get_header("Referer")) == (10, "listing")
+        headers = message_from_string("Content-Type: text/html; charset=KOI8-R")
+        if "gone" in request.full_url:
+            raise HTTPError(request.full_url, 404, "", headers, BytesIO(b"sorry"))
+        return addinfourl(BytesIO(request.full_url.encode()), headers, request.full_url, 200)
+
+    monkeypatch.setattr("slabworks.sources.web.urlopen", made_up_server)
+    get = partial(http_get, headers={"Referer": "listing"}, timeout=10)
+    escaped = b"https://example.com/%C3%A9%20a%2F?w=4&v=2"
+    assert get("https://example.com/é a%2F?w=4&v=2") == Response(200, escaped, "koi8-r")
+    assert get("https://example.com/gone") == Response(404)
