@@ -4,7 +4,6 @@ Everything is a built-in expression. Text is matched before it is cast, because
 accepts forms such as ``18d`` and ``NaN``, and a failed cast costs an exception per row.
 """
 
-import sys
 from functools import cache, reduce
 
 from pyspark.sql import Column
@@ -24,7 +23,8 @@ _MAYBE_FOREIGN_DIGIT = r"[\p{N}\p{Cn}&&[^0-9]]"
 
 @cache
 def _digit_table() -> tuple[str, str]:
-    digits = "".join(filter(str.isdigit, map(chr, range(0x80, sys.maxunicode + 1))))
+    """The digits beyond ASCII, which all lie in Unicode's first two planes, and their stand-ins."""
+    digits = "".join(filter(str.isdigit, map(chr, range(0x80, 0x20000))))
     return digits, "".join(str(int(d)) if d.isdecimal() else _NOT_DECIMAL for d in digits)
 
 

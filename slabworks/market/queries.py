@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slabworks.catalog.offers import latest_offers, sightings, with_columns_of
+from slabworks.catalog.offers import latest_offers, monthly_offers, sightings, with_columns_of
 from slabworks.market import prices, rivals, trends
 from slabworks.runtime import scratch_path
 from slabworks.sources.inputs import read_table
@@ -18,9 +18,9 @@ def _detailed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_columns_of(offers, read_table(spark, data_dir, "catalog_details"))
 
 
-def _stock_sightings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _with_stock(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     stock = read_table(spark, data_dir, "catalog_details").select("id", "availability")
-    return with_columns_of(sightings(_main(spark, data_dir), *columns), stock).drop("id")
+    return with_columns_of(rows, stock).drop("id")
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +31,19 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained monthly index of matched products for each stone type."""
-    return trends.chained_index(sightings(_main(spark, data_dir), "stone_type", "price").drop("id"))
+    return trends.chained_index(sightings(_main(spark, data_dir), "stone_type", "price"))
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area sold and restocked per site and month."""
-    return trends.stock_flows(_stock_sightings(spark, data_dir, "site_name"))
+    seen = sightings(_main(spark, data_dir), "site_name")
+    return trends.stock_flows(_with_stock(spark, data_dir, seen))
 
 
 def month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area and value of the stock on offer at each month's end."""
-    return trends.stock_at_month_ends(_stock_sightings(spark, data_dir, "stone_type", "price"))
+    monthly = monthly_offers(_main(spark, data_dir), "stone_type", "price")
+    return trends.stock_at_month_ends(_with_stock(spark, data_dir, monthly))
 
 
 def price_cube(spark: SparkSession, data_dir: str) -> DataFrame:

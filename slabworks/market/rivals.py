@@ -31,7 +31,7 @@ def closest_rivals(offers: DataFrame, tolerance: float = 2.0) -> DataFrame:
         .select("card_url", *_POINT)
     )
     points = offers.groupBy(*_POINT).agg(F.count("*").alias("n"), F.min("card_url").alias("url"))
-    bands = materialize_as_table(_bands(offers.select(*_KIND).distinct(), tolerance))
+    bands = _bands(offers.select(*_KIND).distinct(), tolerance)
     events = balanced_join(points, bands, _KIND, spread_by=["site_name", "price"])
     answers = _sweep(materialize_as_table(events))
     return balanced_join(offers, answers, _POINT, spread_by=["card_url"]).selectExpr(
@@ -58,10 +58,12 @@ def _bands(kinds: DataFrame, tolerance: float) -> DataFrame:
         n_passed=(F.sum, is_own),
         n_reaching=(F.sum, 1 - is_own),
     )
-    ranks = walked.groupBy(*_KIND).agg(
-        F.min("n_passed").alias("low"),
-        (F.max("n_passed") - 1).alias("rank"),
-        F.max("n_reaching").alias("high"),
+    ranks = materialize_as_table(
+        walked.groupBy(*_KIND).agg(
+            F.min("n_passed").alias("low"),
+            (F.max("n_passed") - 1).alias("rank"),
+            F.max("n_reaching").alias("high"),
+        )
     )
     levels = ranks.selectExpr("*", "explode(sequence(0, 40)) AS level").selectExpr(
         "*", "-shiftright(-low, level) AS first", "shiftright(high, level) - 1 AS last"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slabworks.catalog.offers import monthly_offers
 from slabworks.functions.values import month_of, or_empty, positive
 from slabworks.operators.keyed import last_per_key
 from slabworks.operators.sequences import hour_block, with_neighbours, with_running
@@ -15,11 +16,6 @@ def _with_adjacent_sightings(sightings: DataFrame, *columns: str) -> DataFrame:
     return with_neighbours(sightings, _PRODUCT, _TIME, hour_block("date_received"), columns)
 
 
-def _last_of_each_month(sightings: DataFrame) -> DataFrame:
-    monthly = sightings.withColumn("month", month_of("date_received"))
-    return last_per_key(monthly, [*_PRODUCT, "month"], _TIME)
-
-
 def price_periods(sightings: DataFrame) -> DataFrame:
     """One row per run of a product's sightings at one price, null being a price too.
 
@@ -56,7 +52,7 @@ def chained_index(sightings: DataFrame) -> DataFrame:
     Each month's link is the geometric mean of the price changes of the products seen both in it
     and in the month before, so products that come or go do not move the index.
     """
-    monthly = _last_of_each_month(sightings.filter(F.col("price") > 0))
+    monthly = monthly_offers(sightings.filter(F.col("price") > 0))
     # These windows hold one row per calendar month, however often a product was seen.
     product_months = Window.partitionBy(*_PRODUCT).orderBy("month")
     type_months = Window.partitionBy("stone_type").orderBy("month_start")
@@ -92,17 +88,14 @@ def stock_flows(sightings: DataFrame) -> DataFrame:
     )
 
 
-def stock_at_month_ends(sightings: DataFrame, months_valid: int = 3) -> DataFrame:
+def stock_at_month_ends(monthly: DataFrame, months_valid: int = 3) -> DataFrame:
     """The stock on offer at each month's end, by each product's last sighting until then.
 
-    A sighting counts for ``months_valid`` months, its own included. The report ends with the
-    month of the latest sighting.
+    ``monthly`` has the last sighting of each ``month``, which counts for ``months_valid`` months,
+    its own included. The report ends with the month of the latest sighting.
     """
-    carried = (
-        _last_of_each_month(sightings)
-        .withColumn("age", F.explode(F.lit(list(range(months_valid)))))
-        .withColumn("month_end", F.last_day(F.add_months("month", "age")))
-    )
+    aged = monthly.withColumn("age", F.explode(F.lit(list(range(months_valid)))))
+    carried = aged.withColumn("month_end", F.last_day(F.add_months("month", "age")))
     area, price = positive("availability"), positive("price")
     totals = materialize(
         last_per_key(carried, [*_PRODUCT, "month_end"], _TIME)

@@ -164,11 +164,12 @@ def test_connected_components(spark, groups):
 
 
 def test_nearest_sources(spark, groups):
-    sources, best = [*[min(g) for g in groups[:149:12]], 203, 201, *range(300, 400, 9), 999], {}
+    # The longest stretch of the chain is too large for a task at the first cut, but not the second.
+    sources, best = [*[min(groups[at]) for at in (9, 40, 149)], 203, 201, 309, 350, 999], {}
     for source in sources:
         for node, hops in distances_from(source, groups).items():
             best[node] = min(best.get(node, (hops, source)), (hops, source))
-    found = nearest_sources(members(spark, groups), frame(spark, "node int", zip(sources)))
+    found = nearest_sources(members(spark, groups), frame(spark, "node int", zip(sources)), 200)
     assert tuples_of(found) == sorted((node, source, hops) for node, (hops, source) in best.items())
 
 
