@@ -1,6 +1,6 @@
 """The steps that turn raw cards into typed catalog rows. Each only adds or keeps columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabworks.functions.links import card_url, site_name
@@ -8,7 +8,7 @@ from slabworks.functions.numbers import parse_measure, parse_number
 from slabworks.functions.values import is_filled, or_empty
 from slabworks.functions.words import classify
 from slabworks.operators.joins import balanced_join
-from slabworks.operators.keyed import first_per_key
+from slabworks.operators.keyed import by_hash, first_per_key
 from slabworks.rules import DEFAULT_RULES, Rules
 from slabworks.schemas import CARD_KEY
 
@@ -21,12 +21,12 @@ def each_card_once(cards: DataFrame, *columns: str) -> DataFrame:
     return cards.select(*CARD_KEY, *columns).distinct()
 
 
-def first_cards(cards: DataFrame, link: str = "href") -> DataFrame:
+def first_cards(cards: DataFrame, **aggregates: Column) -> DataFrame:
     """For each link in each crawl, the card that the crawl met first.
 
     A missing link is a link like any other, so a crawl keeps one card without.
     """
-    return first_per_key(cards, ["crawl_id", link], ["ordinal"])
+    return first_per_key(cards, by_hash("crawl_id", "href"), ["ordinal"], **aggregates)
 
 
 def with_crawl(cards: DataFrame, crawls: DataFrame, *columns: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from slabworks.cards import audits, cleaning, estimates, history
 from slabworks.cards.cleaning import each_card_once
-from slabworks.operators.keyed import first_per_key
 from slabworks.runtime import scratch_path, spread
 from slabworks.schemas import CARD_KEY
 from slabworks.sources.inputs import read_table, read_tables
@@ -26,7 +25,7 @@ def card_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first card for each link in each crawl, and how many cards had that link."""
     cards = each_card_once(_cards(spark, data_dir), *cleaning.RAW_FIELDS)
-    return first_per_key(cards, ["crawl_id", "href"], ["ordinal"], n_cards=F.count("*"))
+    return cleaning.first_cards(cards, n_cards=F.count("*"))
 
 
 def classify_names(spark: SparkSession, data_dir: str) -> DataFrame:

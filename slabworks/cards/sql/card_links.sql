@@ -2,7 +2,7 @@ SELECT
     crawl_id,
     ordinal,
     card_url,
-    CASE WHEN card_url <> '' THEN substr(card_url, start, greatest(stop - start, 0)) END AS site_name
+    if(card_url = '', NULL, substr(card_url, start, greatest(stop - start, 0))) AS site_name
 FROM (
     SELECT
         crawl_id,

@@ -1,7 +1,10 @@
 WITH words AS (
     SELECT DISTINCT name, is_typed, lower(word) AS word
     FROM (
-        SELECT name, stone_type IS NOT NULL AS is_typed, unnest(regexp_extract_all(name, '\pL+')) AS word
+        SELECT
+            name,
+            stone_type IS NOT NULL AS is_typed,
+            unnest(regexp_extract_all(name, '\pL+')) AS word
         FROM (SELECT DISTINCT name FROM raw_cards)
         LEFT JOIN name_labels USING (name)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabworks.functions.values import is_filled, month_of
-from slabworks.operators.keyed import last_per_key
+from slabworks.operators.keyed import by_hash, last_per_key
 from slabworks.operators.shaping import finite_numbers
 
 _IDENTITY = ["id", "card_url", "date_received"]
@@ -23,18 +23,18 @@ def sightings(main: DataFrame, *columns: str) -> DataFrame:
 
     Rows without a link are no product. Of rows that a crawl loaded twice, the greatest id counts.
     """
-    return last_per_key(_linked(main, columns), ["card_url", "date_received"], ["id"])
+    return last_per_key(_linked(main, columns), by_hash("card_url", "date_received"), ["id"])
 
 
 def monthly_offers(main: DataFrame, *columns: str) -> DataFrame:
     """Each product's last sighting in each calendar ``month``."""
     rows = _linked(main, columns).withColumn("month", month_of("date_received"))
-    return last_per_key(rows, ["card_url", "month"], ["date_received", "id"])
+    return last_per_key(rows, by_hash("card_url", "month"), ["date_received", "id"])
 
 
 def latest_offers(main: DataFrame, *columns: str) -> DataFrame:
     """Each product's last sighting. What that lacks is never filled from an older one."""
-    return last_per_key(_linked(main, columns), ["card_url"], ["date_received", "id"])
+    return last_per_key(_linked(main, columns), by_hash("card_url"), ["date_received", "id"])
 
 
 def with_columns_of(rows: DataFrame, table: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 SELECT
     id AS removed_id,
-    first(id) OVER (PARTITION BY card_url, date_received ORDER BY n_tables DESC, id DESC) AS kept_id,
+    first(id) OVER copies AS kept_id,
     card_url,
     date_received
 FROM (
@@ -11,4 +11,5 @@ FROM (
     FROM catalog_main
 )
 WHERE card_url <> ''
+WINDOW copies AS (PARTITION BY card_url, date_received ORDER BY n_tables DESC, id DESC)
 QUALIFY removed_id <> kept_id

@@ -3,7 +3,8 @@ WITH states AS (
         line_id,
         id,
         struct_pack(
-            name, stone_type, color, price := nullif(price, 'NaN'), card_url, site_name, date_received
+            name, stone_type, color, price := nullif(price, 'NaN'),
+            card_url, site_name, date_received
         ) AS own
     FROM (SELECT DISTINCT * FROM load_rows UNION ALL BY NAME SELECT * FROM catalog_main)
 ),
@@ -21,7 +22,8 @@ compared AS (
             if(own.date_received <> earlier.date_received, 'date_received', NULL)
         ) AS differing
     FROM (
-        SELECT *, lag(own) OVER (PARTITION BY id ORDER BY line_id NULLS FIRST) AS earlier FROM states
+        SELECT *, lag(own) OVER (PARTITION BY id ORDER BY line_id NULLS FIRST) AS earlier
+        FROM states
     )
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS month_start
+    SELECT
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS month_start
     FROM (SELECT date_trunc('month', date_received)::TIMESTAMP AS month_start FROM sightings)
 ),
 on_offer AS (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slabworks.catalog.offers import monthly_offers
 from slabworks.functions.values import month_of, or_empty, positive
-from slabworks.operators.keyed import last_per_key
+from slabworks.operators.keyed import by_hash, last_per_key
 from slabworks.operators.sequences import hour_block, with_neighbours, with_running
 from slabworks.runtime import materialize
 
@@ -98,7 +98,7 @@ def stock_at_month_ends(monthly: DataFrame, months_valid: int = 3) -> DataFrame:
     carried = aged.withColumn("month_end", F.last_day(F.add_months("month", "age")))
     area, price = positive("availability"), positive("price")
     totals = materialize(
-        last_per_key(carried, [*_PRODUCT, "month_end"], _TIME)
+        last_per_key(carried, by_hash(*_PRODUCT, "month_end"), _TIME)
         .groupBy("month_end", or_empty("stone_type").alias("stone_type"))
         .agg(
             F.count("*").alias("n_products"),

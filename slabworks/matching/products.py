@@ -23,7 +23,7 @@ def photo_ties(
     contents = digests.filter(F.col("n_bytes") > 0).select("image_url", "sha256")
     members = materialize_as_table(
         balanced_join(shown.distinct(), contents, "image_url", spread_by=["card_url"])
-        .selectExpr("card_url AS node", "unhex(sha256) AS group")
+        .selectExpr("card_url AS node", "sha256 AS group")
         .distinct()
     )
     tying = members.groupBy("group").count().filter(F.col("count").between(2, max_links))

@@ -10,7 +10,10 @@ uses AS (
         GROUP BY word_set
     )
 )
-SELECT a.name AS name_a, b.name AS name_b, count(*) / (a.n_words + b.n_words - count(*)) AS similarity
+SELECT
+    a.name AS name_a,
+    b.name AS name_b,
+    count(*) / (a.n_words + b.n_words - count(*)) AS similarity
 FROM uses AS a
 JOIN uses AS b ON a.word = b.word AND a.name < b.name
 GROUP BY a.name, b.name, a.n_words, b.n_words

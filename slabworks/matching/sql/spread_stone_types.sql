@@ -1,18 +1,12 @@
-WITH RECURSIVE untyped AS (
-    SELECT card_url, cluster_size
-    FROM current_offers
-    JOIN product_clusters USING (card_url)
-    WHERE coalesce(stone_type, '') = ''
-),
-walks(card_url, stone_type, source_url, hops) AS (
+WITH RECURSIVE reached(card_url, stone_type, source_url, hops) USING KEY (card_url) AS (
     SELECT card_url, stone_type, card_url, 0 FROM current_offers WHERE stone_type <> ''
-    UNION
-    SELECT neighbour, stone_type, source_url, hops + 1
-    FROM walks
+    UNION ALL
+    SELECT neighbour, arg_min(stone_type, source_url), min(source_url), min(hops) + 1
+    FROM reached
     JOIN photo_neighbours USING (card_url)
-    JOIN untyped ON untyped.card_url = neighbour AND hops < cluster_size
+    WHERE neighbour NOT IN (SELECT card_url FROM recurring.reached)
+    GROUP BY neighbour
 )
-SELECT card_url, stone_type, source_url, hops
-FROM untyped
-LEFT JOIN walks USING (card_url)
-QUALIFY row_number() OVER (PARTITION BY card_url ORDER BY hops, source_url) = 1
+SELECT *
+FROM (SELECT card_url FROM current_offers WHERE coalesce(stone_type, '') = '')
+LEFT JOIN reached USING (card_url)

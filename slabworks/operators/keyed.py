@@ -9,23 +9,37 @@ from slabworks.functions.values import ColumnOrName
 from slabworks.operators.shaping import SchemaError, require_columns
 
 
+def by_hash(*keys: str) -> list[ColumnOrName]:
+    """The keys led by their hash, which speeds up picking winners by links.
+
+    Spark sorts by the first bytes of the first key, and links all begin alike. The price is that a
+    join on the same keys right afterwards must shuffle again.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def _winners(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[ColumnOrName],
     order_by: Sequence[ColumnOrName],
     choose: Callable[[Column, Column], Column],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
+    names = [key for key in keys if isinstance(key, str)]
+    others = [name for name in rows.columns if name not in names]
     winner = choose(F.struct(*others), F.struct(*order_by)).alias("_winner")
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    # Spark sorts by the first bytes of the first key, and links all begin alike. A hash does not.
-    grouped = rows.groupBy(F.xxhash64(*keys), *keys).agg(winner, *named)
-    return grouped.select(*keys, "_winner.*", *aggregates).select(*rows.columns, *aggregates)
+    grouped = rows.groupBy(*keys).agg(winner, *[a.alias(name) for name, a in aggregates.items()])
+    return grouped.selectExpr(
+        *[f"`{name}`" if name in names else f"_winner.`{name}`" for name in rows.columns],
+        *aggregates,
+    )
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order_by: Sequence[ColumnOrName],
+    **aggregates: Column,
 ) -> DataFrame:
     """The row that sorts first for each key, with any further ``aggregates`` over the key's rows.
 
@@ -36,7 +50,10 @@ def first_per_key(
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order_by: Sequence[ColumnOrName],
+    **aggregates: Column,
 ) -> DataFrame:
     """Like :func:`first_per_key`, for the row that sorts last."""
     return _winners(rows, keys, order_by, F.max_by, aggregates)

@@ -9,6 +9,7 @@ from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -88,8 +89,15 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's limit for the small side of a broadcast join."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` is within the session's limit for the small side of a broadcast join.
+
+    Parquet stores a repeated photo once, so a table of bytes that looks small is measured too.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if estimated_bytes(rows) > limit:
+        return False
+    sizes = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "binary"]
+    return not sizes or sum(filter(None, rows.agg(*sizes).first())) <= limit
 
 
 def spread(rows: DataFrame) -> DataFrame:

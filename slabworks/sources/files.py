@@ -23,7 +23,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, resolved = _resolve(spark, folder)
     if not system.exists(resolved):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(resolved))
+    # Printed in the JVM, the listing comes over in one call instead of several for each name.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(resolved))
+    listing = spark._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 

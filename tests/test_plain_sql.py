@@ -1,5 +1,7 @@
 """Every query that has plain SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -19,10 +21,24 @@ def database(data):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data):
+    """The selected queries' results. Small jobs mostly wait, so a few run side by side."""
+
+    def run(name):
+        return QUERIES[name](spark.newSession(), data.folder).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(3) as pool:
+        names = [item.callspec.params["name"] for item in selected]
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_sql(spark, data, database, name):
+def test_query_equals_its_sql(results, database, name):
     expected = database.sql(plain_sql(name)).to_arrow_table()
-    actual = QUERIES[name](spark, data.folder).toArrow()
+    actual = results[name].result()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

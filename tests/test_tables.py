@@ -91,6 +91,12 @@ def test_the_latest_report_of_a_name_counts(spark, tmp_path):
     assert (reports.latest("load"), reports.latest("build")) == ({"n": 2}, None)
 
 
+def test_photos_that_only_look_small_are_not_broadcast(spark, tmp_path):
+    copies = spark.range(300).selectExpr("id", "binary(repeat('x', 100000)) AS image_bytes")
+    stored = Table(spark, str(tmp_path)).replace(copies)
+    assert runtime.estimated_bytes(stored) < 1_000_000 and not runtime.fits_broadcast(stored)
+
+
 def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in runtime.materialize_as_table(spark.range(1)).inputFiles())
