@@ -26,6 +26,7 @@ from slabworks.rules import DEFAULT_RULES, Rules
 from slabworks.runtime import build_session, spread
 from slabworks.schemas import INPUT_TABLES, WIDE
 from slabworks.sources.database import Database
+from slabworks.sources.files import qualified
 from slabworks.sources.inputs import read_catalog, read_tables
 from slabworks.sources.object_store import ObjectStore
 from slabworks.sources.tables import Table
@@ -61,7 +62,8 @@ def _publisher(spark: SparkSession, args: Namespace) -> Publisher:
     if args.s3_endpoint:
         store = ObjectStore.s3(args.s3_endpoint, args.store, link_base=args.link_base)
     else:
-        store = ObjectStore.at(args.store or f"{args.output}/store", args.link_base)
+        folder = qualified(spark, args.store or f"{args.output}/store")
+        store = ObjectStore.at(folder, args.link_base)
     stored = _inputs(spark, args, "stored_objects")[0] if args.keep_stored else None
     return Publisher(store, stored)
 
@@ -173,7 +175,7 @@ def _rule_options(command: argparse.ArgumentParser) -> None:
         "--rules",
         type=lambda path: Rules(**_json_file(path)),
         default=DEFAULT_RULES,
-        help="JSON file with any of stone_types, colors and palette",
+        help="JSON file with any of stone_types, colors, palette and smooth_photos",
     )
 
 

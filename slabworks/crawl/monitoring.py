@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slabworks.functions.links import host
 from slabworks.functions.values import hour_of, or_empty, week_of
+from slabworks.operators.keyed import once_per_key
 from slabworks.sources.web import OK
 
 BLOCKING_STATUSES = (403, 429)
@@ -48,7 +49,7 @@ def fetch_health(fetches: DataFrame) -> DataFrame:
             hour_of("fetched_at").alias("hour_start"),
             is_late.alias("is_late"),
         )
-        .dropDuplicates(["fetch_id"])
+        .transform(once_per_key, ["fetch_id"])
         .groupBy("host", "hour_start")
         .agg(
             F.count("*").alias("n_fetches"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from slabworks.runtime import fits_broadcast
 
-ROWS_PER_SLICE = 10_000
-MAX_SLICES = 4_096
+# Slices are small because a joined row may carry a whole photo.
+ROWS_PER_SLICE = 1_000
+MAX_SLICES = 16_384
 MAX_HOT_KEYS = 10_000
 
 

@@ -1,7 +1,9 @@
 """One row per key: picking a winner, and merging rows into a keyed table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,23 @@ def last_per_key(
     return _winners(rows, keys, order_by, F.max_by, aggregates)
 
 
+def once_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row of each key, for rows that are copies if their keys are equal.
+
+    On a stream, Spark sends all copies to one task before it drops any. So they are first thinned
+    out within each Arrow batch, where they are read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("at", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("at", "min")])
+            yield batch.take(firsts["at_min"].to_numpy())
+
+    keys = list(keys)
+    return (rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows).dropDuplicates(keys)
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str = "id") -> DataFrame:
     """Merge ``source`` into ``target``, both unique on ``key``, and add each row's ``action``.
 

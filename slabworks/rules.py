@@ -57,11 +57,16 @@ PALETTE: Palette = {
 
 @dataclass(frozen=True)
 class Rules:
-    """The keyword lists and the palette by which cards are labelled."""
+    """The keyword lists and the palette by which cards are labelled.
+
+    With ``smooth_photos``, a photo is scaled down smoothly before its colours are counted, instead
+    of being sampled.
+    """
 
     stone_types: Keywords = field(default_factory=lambda: STONE_TYPES)
     colors: Keywords = field(default_factory=lambda: COLORS)
     palette: Palette = field(default_factory=lambda: PALETTE)
+    smooth_photos: bool = False
 
 
 DEFAULT_RULES = Rules()

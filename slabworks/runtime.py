@@ -5,12 +5,13 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
-from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from slabworks.sources.files import qualified
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,9 +48,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="slabworks-")
-    if (urlsplit(folder).path or "/") not in (context.getCheckpointDir() or ""):
+    folder = qualified(spark, folder)
+    if not (context.getCheckpointDir() or "").startswith(folder):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

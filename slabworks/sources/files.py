@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme. To Spark a bare path is on the cluster's file system, not local."""
+    system, resolved = _resolve(spark, path)
+    return system.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, resolved = _resolve(spark, path)

@@ -1,10 +1,13 @@
 """Input tables, read by name from a data folder with their declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slabworks.operators.shaping import require_columns
+from slabworks.runtime import in_parallel
 from slabworks.schemas import CATALOG, INPUT_TABLES
 from slabworks.sources import files
 from slabworks.sources.tables import Table
@@ -31,12 +34,14 @@ def read_tables(
     spark: SparkSession, folder: str, *names: str, check: bool = False
 ) -> list[DataFrame]:
     """Several tables of one folder, in the order named."""
-    return [read_table(spark, folder, name, check) for name in names]
+    readers = [partial(read_table, spark, folder, name, check) for name in names]
+    return in_parallel(spark, *readers) if check else [read() for read in readers]
 
 
 def read_catalog(spark: SparkSession, folder: str, check: bool = False) -> dict[str, DataFrame]:
     """The three catalog tables, under the names ``images``, ``main`` and ``details``."""
-    return {name: read_table(spark, folder, f"catalog_{name}", check) for name in CATALOG}
+    tables = read_tables(spark, folder, *[f"catalog_{name}" for name in CATALOG], check=check)
+    return dict(zip(CATALOG, tables))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -82,19 +82,23 @@ class Table:
         same_key = [base[name].eqNullSafe(changed[name]) for name in key]
         return base.join(changed, same_key, "left_anti").unionByName(rows)
 
-    def compact(self, after: int = 1) -> None:
-        """Rewrite the table as one folder if it consists of more than ``after``.
+    def compact(self) -> None:
+        """Rewrite the table as one folder of plain files."""
+        self.replace(self.read())
 
-        This waits until the table has grown by a quarter, which keeps the total cost linear.
+    def compact_if_due(self, after: int = 1) -> None:
+        """Compact once at least ``after`` appends have grown the table by a quarter.
+
+        Waiting for that keeps the cost of all rewrites in proportion to what was appended.
         """
         first, *later = self._live()
         if len(later) >= after:
             grown, base = (estimated_bytes(self._load_commits(part)) for part in (later, [first]))
             if 4 * grown >= base:
-                self.replace(self.read())
+                self.compact()
 
     def folders(self) -> list[str]:
-        """The folders that make up the table now, for readers other than this class."""
+        """The folders that make up the table now. For other tools, compact a keyed table first."""
         return [f"{self.path}/{commit.folder}" for commit in self._live()]
 
     def superseded(self) -> list[str]:

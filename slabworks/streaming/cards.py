@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from slabworks.cards.cleaning import NUMBERS, RAW_FIELDS, clean, first_cards, with_labels
 from slabworks.functions.values import is_filled
-from slabworks.photos.colors import DOMINANT, dominant, fill_colors, with_photo_color
+from slabworks.operators.keyed import once_per_key
+from slabworks.photos.colors import analyse_photos, fill_colors
 from slabworks.photos.content import fetched_photos, in_force
-from slabworks.photos.decoding import measure_photos
 from slabworks.rules import DEFAULT_RULES, Rules
 from slabworks.runtime import materialize_as_table
 from slabworks.schemas import CARD_KEY
@@ -50,7 +50,7 @@ def keep_colors(
         with_labels(cards, rules)
         .select(*card)
         .unionByName(fetched_photos(fetches), allowMissingColumns=True)
-        .dropDuplicates([*CARD_KEY, "fetch_id"])
+        .transform(once_per_key, [*CARD_KEY, "fetch_id"])
     )
 
     def apply(batch: DataFrame, label: str) -> None:
@@ -60,7 +60,7 @@ def keep_colors(
         new_dependents = dependents.append(new_cards.filter(needs_photo), label)
 
         fetched = batch.filter(F.col("fetch_id").isNotNull()).drop(*CARD_KEY, "color")
-        analysed = with_photo_color(measure_photos(fetched, dominant(), DOMINANT), rules.palette)
+        analysed = analyse_photos(fetched, rules)
         new_photos = analyses.append(
             analysed.select("image_url", "fetch_id", "has_photo", "photo_color"), label
         )

@@ -7,7 +7,7 @@ from slabworks.crawl.extraction import PRODUCT_CARDS, cards_of, only_fields, par
 from slabworks.crawl.monitoring import fetch_health
 from slabworks.crawl.pagination import crawl_stops
 from slabworks.functions.markup import Layout
-from slabworks.operators.keyed import last_per_key
+from slabworks.operators.keyed import last_per_key, once_per_key
 from slabworks.sources.tables import Table
 from slabworks.sources.web import PAGE_KEY
 from slabworks.streaming.running import CATCH_UP, Pace, Running, append_batch, start, write_changes
@@ -18,7 +18,7 @@ def append_cards(
 ) -> Running:
     """Append the cards of every fetch to ``page_cards``, once. The state holds only fetch ids."""
     table = Table(fetches.sparkSession, f"{folder}/page_cards")
-    cards = cards_of(parse_fetches(fetches, layout).dropDuplicates(["fetch_id"]))
+    cards = cards_of(once_per_key(parse_fetches(fetches, layout), ["fetch_id"]))
     wanted = cards.select("fetch_id", "card_pos", *PAGE_KEY, *layout.fields)
     return write_changes(wanted, table, folder, pace)
 

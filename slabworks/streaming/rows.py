@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabworks.functions.values import is_filled, positive
+from slabworks.operators.keyed import once_per_key
 from slabworks.operators.sequences import hour_block, with_neighbours
 from slabworks.photos.content import current_photos
 from slabworks.publishing.uploads import Publisher
@@ -23,7 +24,7 @@ def publish_photos(
     """
     manifest = Table(rows.sparkSession, f"{folder}/manifest")
     photos = materialize_as_table(current_photos(fetches))
-    new_rows = rows.select(*CARD_KEY, "image_url", "image_link").dropDuplicates(CARD_KEY)
+    new_rows = once_per_key(rows.select(*CARD_KEY, "image_url", "image_link"), CARD_KEY)
 
     def apply(batch: DataFrame, label: str) -> None:
         uploaded = publisher.upload(materialize(batch), photos)
@@ -44,7 +45,7 @@ def alert_on_price_drops(rows: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
     priced = (
         rows.filter(is_filled("card_url") & positive("price").isNotNull())
         .select(*CARD_KEY, "card_url", "date_received", "price")
-        .dropDuplicates(CARD_KEY)
+        .transform(once_per_key, CARD_KEY)
     )
 
     def apply(batch: DataFrame, label: str) -> None:

@@ -80,7 +80,7 @@ def start(
         stream_id = files.read_json(spark, f"{checkpoint}/metadata")["id"]
         apply(batch, f"batch{batch_id}-{stream_id}")
         for table in tables:
-            table.compact(after=COMPACT_AFTER)
+            table.compact_if_due(after=COMPACT_AFTER)
 
     settings = _STATE_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {})
     if pace.partitions:

@@ -1,10 +1,12 @@
 """What publishing leaves in the store."""
 
+import os
 import pickle
 from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from slabworks.operators.shaping import SchemaError
 from slabworks.photos.content import attach_photos
@@ -65,6 +67,22 @@ def test_publishing_writes_one_object_per_upload_and_only_once(spark, tmp_path,
     assert sum(len(file["records"]) for file in files) == 6
 
 
+def test_a_worker_that_dies_mid_upload_changes_neither_objects_nor_counts(tmp_path, rows):
+    @dataclass(frozen=True)
+    class Fatal(ObjectStore):
+        def _write(self, path, data):
+            if TaskContext.get().attemptNumber() == 0:
+                super()._write(path, b"half")
+                os._exit(1)
+            super()._write(path, data)
+
+    counts = publish_catalog(rows, Publisher(Fatal.at(f"{tmp_path}/store")), str(tmp_path)).counts
+    assert (counts["n_total"], counts["n_uploaded"]) == (6, 4)
+    files = objects_in(tmp_path / "store")
+    assert b"half" in files.values()
+    assert sorted(files[key] for key in files if key.endswith(".jpg")) == [b"", b"A", b"A", b"A"]
+
+
 def test_stored_objects_stay_untouched(spark, tmp_path, store, rows):
     store.put("images/c/1.jpg", b"old")
     stored = frame(spark, "object_key string", [("images/c/1.jpg",), ("images/c/3.jpg",)])
