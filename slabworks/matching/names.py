@@ -21,6 +21,7 @@ def near_names(products: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Dat
         .dropna()
         .distinct()
         .groupBy(word_set("name").alias("words"))
-        .agg(F.min("name").alias("id"))
+        # Without the count, Spark would drop the distinct and cut every copy of a name into words.
+        .agg(F.min("name").alias("id"), F.count("*").alias("n_spellings"))
     )
     return similar_sets(materialize(sets), threshold).toDF("name_a", "name_b", "similarity")

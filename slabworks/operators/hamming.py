@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabworks.operators.joins import balanced_join
@@ -21,30 +21,22 @@ def close_codes(codes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_
     """
     if bucket_limit < 2**max_distance:
         raise ValueError("the bucket limit must be at least 2 ** max_distance")
-    n_parts, bucket = max_distance + 1, ["fixed", "bits"]
-    wider_masks = F.expr(
-        f"""transform(sequence(0, {n_parts - 1}), part -> aggregate(
-            filter(free, (bit, at) -> at % {n_parts} = part),
-            fixed,
-            (mask, bit) -> mask | shiftleft(1L, bit)))"""
-    )
-    free_bits = F.expr("filter(sequence(0, 63), bit -> getbit(fixed, bit) = 0)")
-    pending, settled = codes.selectExpr("code", "0L AS fixed"), []
+    bucket, settled = ["fixed", "bits"], []
+    masks = _wider_masks(max_distance + 1)
+    first_masks = codes.sparkSession.range(1).toDF("fixed").select(masks).scalar()
+    pending = codes.withColumn("masks", first_masks).withColumn("wider", F.explode("masks"))
     while True:
-        members = materialize(
-            pending.withColumn("free", free_bits)
-            .select("code", F.explode(wider_masks).alias("fixed"))
-            .selectExpr("*", "code & fixed AS bits")
-        )
+        members = materialize(pending.selectExpr("code", "wider AS fixed", "code & wider AS bits"))
         sizes = members.groupBy(*bucket).count().filter(F.col("count") > bucket_limit)
         crowded, counts = measured(materialize_as_table, sizes, buckets=F.count("*"))
         settled.append(balanced_join(members, crowded, bucket, "left_anti", spread_by=["code"]))
         if not counts["buckets"]:
             break
-        pending = balanced_join(members, crowded, bucket, "left_semi", spread_by=["code"])
+        splits = crowded.withColumn("wider", F.explode(masks))
+        pending = balanced_join(members, splits, bucket, spread_by=["code"])
 
     close = F.expr(f"filter(codes, other -> bit_count(other ^ code) BETWEEN 1 AND {max_distance})")
-    return (
+    return materialize(
         reduce(DataFrame.union, settled)
         .groupBy(*bucket)
         .agg(F.collect_set("code").alias("codes"))
@@ -54,3 +46,14 @@ def close_codes(codes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_
         .distinct()
         .selectExpr("*", "bit_count(code ^ other) AS distance")
     )
+
+
+def _wider_masks(n_parts: int) -> Column:
+    """The mask ``fixed`` joined with each part of the other bits, which are dealt out in turn."""
+    free = "filter(sequence(0, 63), bit -> getbit(fixed, bit) = 0)"
+    return F.expr(
+        f"""transform(sequence(0, {n_parts - 1}), part -> aggregate(
+            filter({free}, (bit, at) -> at % {n_parts} = part),
+            fixed,
+            (mask, bit) -> mask | shiftleft(1L, bit)))"""
+    )

@@ -40,7 +40,8 @@ def nearest_neighbours(
         members = members.sort_by("position").combine_chunks()
         squared = sum((axis[:, None] - axis) ** 2 for axis in _matrix(members["point"].chunk(0)).T)
         np.fill_diagonal(squared, np.inf)
-        others = squared.argsort(axis=1, kind="stable")[:, : min(k, len(members) - 1)]
+        n_others = min(k, len(members) - 1)
+        others = squared.argpartition(n_others, axis=1)[:, :n_others]
         own, others = np.indices(others.shape)[0].ravel(), others.ravel()
         columns = members["id"].take(own), members["id"].take(others), np.sqrt(squared[own, others])
         return pa.table(list(columns), ["id", "other", "distance"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slabworks.sources.files import qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 
 
 def build_session(
@@ -22,14 +23,16 @@ def build_session(
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # A batch of the default 4,096 rows is gigabytes when the rows are pages or photos.
-        "spark.sql.parquet.columnarReaderBatchSize": "512",
         # Recording a Python call site for every column expression makes planning several
         # times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    if not spark.sparkContext.getConf().contains(_BATCH_SETTING):
+        # A batch of the default 4,096 rows is gigabytes when the rows are pages or photos.
+        spark.conf.set(_BATCH_SETTING, "512")
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

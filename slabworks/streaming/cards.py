@@ -1,15 +1,15 @@
 """Cleaning and colouring raw cards as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabworks.cards.cleaning import NUMBERS, RAW_FIELDS, clean, first_cards, with_labels
 from slabworks.functions.values import is_filled
 from slabworks.operators.keyed import once_per_key
 from slabworks.photos.colors import analyse_photos, fill_colors
-from slabworks.photos.content import fetched_photos, in_force
+from slabworks.photos.content import fetched_photos
 from slabworks.rules import DEFAULT_RULES, Rules
-from slabworks.runtime import materialize_as_table
+from slabworks.runtime import in_parallel, materialize_as_table
 from slabworks.schemas import CARD_KEY
 from slabworks.sources.tables import Table
 from slabworks.streaming.running import CATCH_UP, Pace, Running, start, write_changes
@@ -21,9 +21,8 @@ def keep_first_cards(
     """Keep ``clean_cards`` current: per crawl and link, the card that is first in the crawl."""
     table = Table(cards.sparkSession, f"{folder}/clean_cards", ["crawl_id", "href"])
     firsts = first_cards(cards.select(*CARD_KEY, *RAW_FIELDS).drop("image_url"))
-    cleaned = clean(firsts, rules).select(
-        *CARD_KEY, "href", "name", "stone_type", "color", *NUMBERS
-    )
+    columns = [*CARD_KEY, "href", "name", "stone_type", "color", *NUMBERS]
+    cleaned = clean(firsts, rules).select(*columns)
     return write_changes(cleaned, table, folder, pace)
 
 
@@ -39,7 +38,7 @@ def keep_colors(
     A stream-to-stream join could not take back a colour when a newer fetch replaces a photo, and
     would hold all of a placeholder's cards in one partition. So both streams run as one query:
     cards that depend on a photo are listed in a table, and a batch colours its own cards and
-    those listed for the photos that it brings.
+    those listed for the photos whose verdict it changes.
     """
     spark = cards.sparkSession
     colors = Table(spark, f"{folder}/card_colors", CARD_KEY)
@@ -54,21 +53,36 @@ def keep_colors(
     )
 
     def apply(batch: DataFrame, label: str) -> None:
-        batch = materialize_as_table(batch)
-        new_cards = batch.filter(F.col("fetch_id").isNull()).select(*card)
-        needs_photo = (F.col("color") == "") & is_filled("image_url")
-        new_dependents = dependents.append(new_cards.filter(needs_photo), label)
-
+        batch = materialize_as_table(batch).withColumn("batch", F.lit(label))
+        new_cards = batch.filter(F.col("fetch_id").isNull()).select(*card, "batch")
         fetched = batch.filter(F.col("fetch_id").isNotNull()).drop(*CARD_KEY, "color")
-        analysed = analyse_photos(fetched, rules)
-        new_photos = analyses.append(
-            analysed.select("image_url", "fetch_id", "has_photo", "photo_color"), label
+        needs_photo = (F.col("color") == "") & is_filled("image_url")
+        listed, analysed = in_parallel(
+            spark,
+            lambda: dependents.append(new_cards.filter(needs_photo), label),
+            lambda: analyses.append(analyse_photos(fetched, rules), label),
         )
 
-        revised = dependents.read(matching=new_photos.select("image_url").distinct())
-        urls = new_photos.select("image_url").union(new_dependents.select("image_url")).distinct()
-        photos = in_force(analyses.read(matching=urls))
-        colored = fill_colors(new_cards.unionByName(revised).distinct(), photos)
+        urls = listed.select("image_url").union(analysed.select("image_url")).distinct()
+        is_earlier = F.col("batch") != label
+        photos = materialize_as_table(_verdicts(analyses.read(matching=urls), is_earlier))
+        revised = dependents.read(matching=photos.filter("is_changed").select("image_url"))
+        affected = new_cards.unionByName(revised.filter(is_earlier))
+        colored = fill_colors(affected, photos.filter("has_photo"))
         colors.append(colored.select(*CARD_KEY, "color", "color_source"), label)
 
     return start(arrivals, apply, [colors, dependents, analyses], folder, pace)
+
+
+def _verdicts(analyses: DataFrame, is_earlier: Column) -> DataFrame:
+    """What each URL's latest fetch showed, and whether that differs from earlier batches.
+
+    A placeholder is fetched again and again. That alone must not revise all of its cards.
+    """
+    verdict = F.struct("has_photo", "photo_color")
+    before = F.max_by(verdict, F.when(is_earlier, F.col("fetch_id")))
+    return (
+        analyses.groupBy("image_url")
+        .agg(F.max_by(verdict, "fetch_id").alias("latest"), before.alias("before"))
+        .selectExpr("image_url", "latest.*", "latest IS DISTINCT FROM before AS is_changed")
+    )
