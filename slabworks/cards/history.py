@@ -34,9 +34,8 @@ def changes_between_crawls(cards: DataFrame, crawls: DataFrame) -> DataFrame:
     crawl's. One aggregation brings the sides together, where a self-join would read all twice.
     """
     linked = cards.filter(F.col("href").isNotNull())
-    products = with_price_and_stock(
-        first_cards(linked.select(*CARD_KEY, "href", "price_raw", "stock_raw"))
-    ).select("crawl_id", "href", "price", "availability")
+    firsts = first_cards(linked.select(*CARD_KEY, "href", "price_raw", "stock_raw"))
+    products = with_price_and_stock(firsts).select("crawl_id", "href", "price", "availability")
     sequence = materialize_as_table(
         _crawl_sequence(crawls, cards).selectExpr(
             "crawl_id", "array(previous.crawl_id, crawl_id, next.crawl_id) AS around"
@@ -78,11 +77,9 @@ def spells(cards: DataFrame, crawls: DataFrame) -> DataFrame:
     A sighting opens a spell at its own crawl and closes one at the next. Inside a spell the two
     cancel out in an aggregation, so only the ends of spells are left to be put in order.
     """
-    sequence = materialize_as_table(
-        with_position(
-            _crawl_sequence(crawls, cards), ["base_url"], _CRAWL_ORDER, hour_block("started_at")
-        ).selectExpr("crawl_id", "base_url", "position", "started_at", "next.started_at AS next_at")
-    )
+    in_order = _crawl_sequence(crawls, cards).withColumn("next_at", F.col("next.started_at"))
+    in_order = with_position(in_order, ["base_url"], _CRAWL_ORDER, hour_block("started_at"))
+    sequence = materialize_as_table(in_order.drop("previous", "next"))
     seen = cards.select("crawl_id", "href").dropna().distinct()
     product = ["base_url", "href"]
     ends = materialize_as_table(

@@ -65,7 +65,7 @@ def _publisher(spark: SparkSession, args: Namespace) -> Publisher:
         folder = qualified(spark, args.store or f"{args.output}/store")
         store = ObjectStore.at(folder, args.link_base)
     stored = _inputs(spark, args, "stored_objects")[0] if args.keep_stored else None
-    return Publisher(store, stored)
+    return Publisher(store, stored, overwrite=not args.no_overwrite)
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> AnyCatalog:
@@ -186,6 +186,9 @@ def _store_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--keep-stored", action="store_true", help="reuse the objects in the table stored_objects"
     )
+    command.add_argument(
+        "--no-overwrite", action="store_true", help="reuse every object that the store has"
+    )
 
 
 def _catalog_options(command: argparse.ArgumentParser) -> None:

@@ -62,9 +62,9 @@ def take_snapshot(
     outcome = ["status", "n_bytes", "sha256"]
     is_needed = (F.col("page_no") <= F.col("stop_page")).alias("is_needed")
     page_log = pages.select("crawl_id", F.lit("page").alias("kind"), "url", *outcome, is_needed)
-    photo_log = balanced_join(
-        shown, photos.select("image_url", *outcome), "image_url", spread_by=["crawl_id"]
-    ).select("crawl_id", F.lit("photo"), "image_url", *outcome, F.lit(True))
+    outcomes = photos.select("image_url", *outcome)
+    answered = balanced_join(shown, outcomes, "image_url", spread_by=["crawl_id"])
+    photo_log = answered.select("crawl_id", F.lit("photo"), "image_url", *outcome, F.lit(True))
     return Table(spark, f"{folder}/requests").replace(page_log.union(photo_log))
 
 

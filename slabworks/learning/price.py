@@ -14,7 +14,7 @@ the number of offers, and with whole weights it makes every sum exact.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slabworks.functions.values import or_empty, positive, sha256
+from slabworks.functions.values import month_of, or_empty, positive, sha256
 from slabworks.functions.words import word_set
 from slabworks.learning.training import held_out, split_by
 from slabworks.operators.joins import balanced_join
@@ -43,7 +43,7 @@ def examples(offers: DataFrame) -> DataFrame:
     terms = tagged(
         site=F.col("site_name"),
         thickness=F.rint("thickness"),
-        month=F.trunc(F.to_date("date_received"), "month"),
+        month=month_of("date_received"),
     )
     return offers.withColumn("price", positive("price")).select(
         "card_url",
@@ -58,13 +58,12 @@ def fit(train: DataFrame) -> DataFrame:
     """Each ``feature`` with its ``effect``; those of the first stage also have a ``weight``."""
     n, quartiles = F.count("*"), F.percentile(_steps("price"), [0.25, 0.5, 0.75])
     spread = (n * (quartiles[2] - quartiles[0]) + _DOUBT) / (n + 1)
+    # The weight falls with the fourth power of the spread, and is scaled to a whole number.
+    weight = F.ceil((4 * _DOUBT / F.greatest(spread, F.lit(4))) ** 4)
     stones = materialize_as_table(
         train.select(F.explode("stone").alias("feature"), "price")
         .groupBy("feature")
-        .agg(
-            F.round(quartiles[1]).cast("bigint").alias("effect"),
-            F.ceil((4 * _DOUBT / F.greatest(spread, F.lit(4))) ** 4).alias("weight"),
-        )
+        .agg(F.round(quartiles[1]).cast("bigint").alias("effect"), weight.alias("weight"))
     )
     remainder = F.median(_steps("price") - F.round("estimate").cast("bigint"))
     terms = (

@@ -36,16 +36,15 @@ def fit(train: DataFrame) -> DataFrame:
 
     Smoothing towards the usual proportions makes the weight of an unseen pair exactly zero.
     """
-    sizes = train.groupBy("label").agg(F.count("*").alias("n_names"))
-    share = F.col("n_names") / train.agg(F.count("*")).scalar()
-    counts = (
-        train.select(F.explode("words").alias("word"), "label").groupBy("word", "label").count()
+    share = F.col("count") / train.agg(F.count("*")).scalar()
+    shares = train.groupBy("label").count().select("label", share.alias("share"))
+    uses = train.select(F.explode("words").alias("word"), "label")
+    pairs = balanced_join(
+        uses.groupBy("word", "label").count(), shares, "label", spread_by=["word"]
     )
     evidence = F.log1p(F.col("count") / (_SMOOTHING * F.col("share")))
     weight = F.when(F.col("word") == _EVERY_NAME, F.log("share")).otherwise(evidence)
-    return balanced_join(
-        counts, sizes.select("label", share.alias("share")), "label", spread_by=["word"]
-    ).select("word", "label", F.round(weight * _UNIT).cast("bigint").alias("weight"))
+    return pairs.select("word", "label", F.round(weight * _UNIT).cast("bigint").alias("weight"))
 
 
 def predict(names: DataFrame, model: DataFrame) -> DataFrame:

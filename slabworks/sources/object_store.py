@@ -101,6 +101,10 @@ class ObjectStore:
                 self.system.delete_file(draft)
             raise
 
+    def has(self, key: str) -> bool:
+        """Whether an object has this key."""
+        return self.system.get_file_info(self.path(key)).is_file
+
     def get(self, key: str) -> bytes | None:
         """The object's bytes; ``None`` if there is no such object."""
         try:
@@ -114,12 +118,14 @@ class ObjectStore:
             sink.write(data)
 
 
-def put_objects(objects: DataFrame, store: ObjectStore, tries: int = TRIES) -> DataFrame:
+def put_objects(
+    objects: DataFrame, store: ObjectStore, tries: int = TRIES, overwrite: bool = True
+) -> DataFrame:
     """Write each row's ``content`` under its ``object_key``; add ``attempts`` and ``error_text``.
 
-    An object that fails every try keeps its row, with the last error; a row with null content
-    passes through with no attempts. An optional column ``refusals`` maps numbers of tries to
-    errors, and makes those tries fail without a request.
+    An object that fails every try keeps its row, with the last error. A row passes through with no
+    attempts if its content is null, or if its key is taken and ``overwrite`` is off. An optional
+    column ``refusals`` maps numbers of tries to errors, and makes those fail without a request.
 
     The writes happen whenever the result is computed, so save it before using it. A retried task
     only writes the same bytes under the same keys again.
@@ -131,6 +137,8 @@ def put_objects(objects: DataFrame, store: ObjectStore, tries: int = TRIES) -> D
         refused, error = dict(refusals or ()), None
         for attempt in range(1, tries + 1):
             try:
+                if not overwrite and store.has(key):
+                    return 0, None
                 if attempt in refused:
                     raise OSError(refused[attempt] or "")
                 store.put(key, content)

@@ -187,9 +187,8 @@ def test_close_codes_splits_crowded_buckets_and_misses_nothing(spark):
     expected = sorted(
         (a, b, distance(a, b)) for a, b in permutations(codes, 2) if distance(a, b) <= 3
     )
-    assert tuples_of(
-        close_codes(frame(spark, "code long", zip(codes)), 3, bucket_limit=24)
-    ) == expected
+    found = close_codes(frame(spark, "code long", zip(codes)), 3, bucket_limit=24)
+    assert tuples_of(found) == expected
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])

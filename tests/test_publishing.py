@@ -83,10 +83,12 @@ def test_a_worker_that_dies_mid_upload_changes_neither_objects_nor_counts(tmp_pa
     assert sorted(files[key] for key in files if key.endswith(".jpg")) == [b"", b"A", b"A", b"A"]
 
 
-def test_stored_objects_stay_untouched(spark, tmp_path, store, rows):
+@pytest.mark.parametrize("is_listed", [True, False])
+def test_stored_objects_stay_untouched(spark, tmp_path, store, rows, is_listed):
     store.put("images/c/1.jpg", b"old")
     stored = frame(spark, "object_key string", [("images/c/1.jpg",), ("images/c/3.jpg",)])
-    uploaded = Publisher(store, stored).upload(rows.filter("ordinal < 4"))
+    publisher = Publisher(store, stored) if is_listed else Publisher(store, overwrite=False)
+    uploaded = publisher.upload(rows.filter("ordinal < 4"))
     outcomes = [row[1] for row in tuples_of(uploaded.select("ordinal", "outcome"))]
     assert outcomes == ["reused", "kept", "no_image", "uploaded"]
     assert objects_in(tmp_path / "store") == {"images/c/1.jpg": b"old", "images/c/4.jpg": b""}
