@@ -21,7 +21,7 @@ _QUARTILES_PER_DEVIATION = 1.349
 _USUAL_DEVIATION, _USUAL_WEIGHT = 12, 10
 
 
-def _middle_color(picture: np.ndarray) -> tuple:
+def _middle_color(picture: pixels.Picture) -> tuple:
     middle = pixels.middle(pixels.sample(picture)).reshape(-1, 3)
     return tuple(np.sort(middle, axis=0)[len(middle) // 2].tolist())
 

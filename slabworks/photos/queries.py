@@ -39,14 +39,17 @@ def photo_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent colour among 50 × 50 samples of each photo."""
-    return colors.dominant_colors(_fetches(spark, data_dir))
+    return colors.dominant_colors(_fetches(spark, data_dir)).drop("lacks_decoder")
 
 
 def dominant_color_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent colour of each photo after bicubic scaling to 50 × 50, and its name."""
-    smoothed = colors.dominant_colors(_fetches(spark, data_dir), pixels.smooth)
-    named = colors.with_photo_color(smoothed)
-    return named.withColumnRenamed("photo_color", "color").drop("distance")
+    return colors.smoothed_colors(_fetches(spark, data_dir))
+
+
+def web_photo_colors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed colours of the photos from hosts that serve JPEG, GIF, WebP and BMP."""
+    return colors.smoothed_colors(read_table(spark, data_dir, "web_photos"))
 
 
 def nearest_color(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,10 @@ CATALOG = {
 # Identifies a card: its crawl and its position in that crawl.
 CARD_KEY = ["crawl_id", "ordinal"]
 
+_PHOTO_FETCHES = struct_of(
+    fetch_id=LONG, image_url=TEXT, status=INT, image_bytes=BYTES, fetched_at=TIME
+)
+
 INPUT_TABLES = {
     "crawls": struct_of(
         crawl_id=TEXT, base_url=TEXT, origin=TEXT, max_pages=INT, started_at=TIME, finished_at=TIME
@@ -105,9 +109,8 @@ INPUT_TABLES = {
         image_url=TEXT,
         scraped_at=TIME,
     ),
-    "image_blobs": struct_of(
-        fetch_id=LONG, image_url=TEXT, status=INT, image_bytes=BYTES, fetched_at=TIME
-    ),
+    "image_blobs": _PHOTO_FETCHES,
+    "web_photos": _PHOTO_FETCHES,
     "listing_rows": struct_of(crawl_id=TEXT, ordinal=LONG, **_WIDE),
     "stored_objects": struct_of(object_key=TEXT, size_bytes=LONG, stored_at=TIME),
     "upload_errors": struct_of(object_key=TEXT, attempt=INT, error_text=TEXT, failed_at=TIME),
