@@ -7,7 +7,6 @@ from slabworks.functions.links import card_url, site_name
 from slabworks.functions.numbers import parse_measure, parse_number
 from slabworks.functions.values import is_filled, or_empty
 from slabworks.functions.words import classify
-from slabworks.operators.joins import balanced_join
 from slabworks.operators.keyed import by_hash, first_per_key
 from slabworks.rules import DEFAULT_RULES, Rules
 from slabworks.schemas import CARD_KEY
@@ -30,9 +29,11 @@ def first_cards(cards: DataFrame, **aggregates: Column) -> DataFrame:
 
 
 def with_crawl(cards: DataFrame, crawls: DataFrame, *columns: str) -> DataFrame:
-    """Add ``columns`` of each card's crawl. Cards of unknown crawls drop out."""
-    wanted = crawls.select("crawl_id", *columns)
-    return balanced_join(cards, wanted, "crawl_id", spread_by=["ordinal"])
+    """Add ``columns`` of each card's crawl. Cards of unknown crawls drop out.
+
+    The crawls are a plain table, so adaptive execution splits a huge one by itself.
+    """
+    return cards.join(crawls.select("crawl_id", *columns), "crawl_id")
 
 
 def with_links(cards: DataFrame) -> DataFrame:

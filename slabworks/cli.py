@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from slabworks.cards.cleaning import each_card_once
 from slabworks.catalog.store import AnyCatalog, Catalog, DatabaseCatalog
 from slabworks.crawl.snapshot import take_snapshot
-from slabworks.photos.content import current_photos
 from slabworks.plans.build import build_from_cards, build_from_pages
 from slabworks.plans.load import load_exports, split_exports
 from slabworks.plans.publish import publish_catalog
@@ -23,7 +22,7 @@ from slabworks.plans.refresh import refresh
 from slabworks.plans.upsert import upsert_lines
 from slabworks.publishing.uploads import Publisher
 from slabworks.rules import DEFAULT_RULES, Rules
-from slabworks.runtime import build_session, spread
+from slabworks.runtime import build_session
 from slabworks.schemas import INPUT_TABLES, WIDE
 from slabworks.sources.database import Database
 from slabworks.sources.files import qualified
@@ -106,8 +105,8 @@ def _rebuild(spark: SparkSession, args: Namespace) -> dict:
 def _publish(spark: SparkSession, args: Namespace) -> dict:
     """Upload the photos of the table listing_rows, and export the rows as wide CSV."""
     waiting, fetches = _inputs(spark, args, "listing_rows", "image_blobs")
-    waiting, photos = spread(each_card_once(waiting, *WIDE.names)), current_photos(fetches)
-    return publish_catalog(waiting, _publisher(spark, args), args.output, photos).counts
+    waiting = each_card_once(waiting, *WIDE.names)
+    return publish_catalog(waiting, _publisher(spark, args), args.output, fetches).counts
 
 
 def _split(spark: SparkSession, args: Namespace) -> dict:

@@ -21,6 +21,7 @@ def balanced_join(
     *,
     spread_by: Sequence[str],
     rows_per_slice: int = ROWS_PER_SLICE,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """``rows.join(other, on, how)`` for ``rows`` that may be skewed on the join key.
 
@@ -30,7 +31,8 @@ def balanced_join(
     hot keys is at most ``MAX_HOT_KEYS`` hashes long, so it can always be broadcast, and a key that
     misses the list holds too small a share to matter.
 
-    Exact copies would share a slice, so drop or count them first.
+    Exact copies in ``rows`` would share a slice, so drop or count them first. With
+    ``drop_copies``, the rows of one key in ``other`` count once, which takes no further shuffle.
 
     Adaptive execution cannot do this when ``other`` has just been aggregated on the join key,
     which is how most lookup tables here are made.
@@ -39,7 +41,7 @@ def balanced_join(
         raise ValueError(f"a {how} join would return the repeated rows")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(other):
-        return rows.join(other, keys, how)
+        return rows.join(other.dropDuplicates(keys) if drop_copies else other, keys, how)
 
     key_hash = F.xxhash64(*keys)
     hot = (
@@ -58,4 +60,6 @@ def balanced_join(
 
     left = sliced(rows, F.pmod(F.xxhash64(*spread_by), slices))
     right = sliced(other, F.explode(F.sequence(F.lit(0), slices - 1)))
+    if drop_copies:
+        right = right.dropDuplicates([*keys, "_slice"])
     return left.join(right, [*keys, "_slice"], how).drop("_slice")

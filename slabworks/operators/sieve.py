@@ -5,10 +5,15 @@ It never drops a wanted key. Beyond some ten million keys it lets ever more othe
 exact join must follow.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slabworks.operators.joins import balanced_join
+from slabworks.runtime import materialize_as_table, measured, spread
+
 _N_WORDS = 1 << 20
 # The low bits of a key's hash choose the word, and six bits at each of these places a bit in it.
 _SHIFTS = (20, 26, 32)
@@ -26,15 +31,36 @@ def _mask(key_hash: Column) -> Column:
 
 
 def _words(keys: DataFrame, key_hash: Column) -> DataFrame:
-    return keys.groupBy(_word(key_hash).alias("_word")).agg(F.bit_or(_mask(key_hash)).alias("_bits"))
+    bits = F.bit_or(_mask(key_hash)).alias("_bits")
+    return keys.groupBy(_word(key_hash).alias("_word")).agg(bits)
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is in ``wanted``, and a few more, without shuffling them."""
+def _sieved(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     key_hash = F.xxhash64(key)
     has_bits = F.col("_bits").bitwiseAND(_mask(key_hash)) == _mask(key_hash)
     passes = (_word(key_hash) == F.col("_word")) & has_bits
-    return rows.join(F.broadcast(_words(wanted, key_hash)), passes, "left_semi")
+    return rows.join(F.broadcast(_words(wanted, key_hash)), passes, how)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted``, and a few more, without shuffling them."""
+    return _sieved(rows, wanted, key, "left_semi")
+
+
+def sifted_out(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`sift` drops, none of which is wanted."""
+    return _sieved(rows, wanted, key, "left_anti")
+
+
+def with_bulk(rows: DataFrame, archive: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Left-join narrow ``rows`` to a bulky ``archive``, whose rows of one ``key`` are copies.
+
+    Only the wanted part of the archive is shuffled, and that once. Files outside the wanted range
+    of keys are not even read.
+    """
+    rows, keys = measured(materialize_as_table, rows, low=F.min(key), high=F.max(key))
+    wanted = sift(archive.filter(F.col(key).between(keys["low"], keys["high"])), rows, key)
+    return balanced_join(spread(rows), wanted, key, "left", spread_by=spread_by, drop_copies=True)
 
 
 class TaskSieve:

@@ -1,4 +1,8 @@
-"""Photos as bytes: the one in force for each URL, and who shares it."""
+"""Photos as bytes: the one in force for each URL, and who shares it.
+
+Photos are nearly all of the data. So jobs decide everything on narrow columns, where a
+``photo_id`` stands for the bytes, and fetch the bytes last and only for the rows that need them.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +10,7 @@ from pyspark.sql import functions as F
 from slabworks.functions.values import byte_count, is_filled, sha256
 from slabworks.operators.joins import balanced_join
 from slabworks.operators.keyed import last_per_key
+from slabworks.operators.sieve import with_bulk
 from slabworks.schemas import CARD_KEY
 from slabworks.sources.web import if_ok
 
@@ -27,12 +32,26 @@ def in_force(fetched: DataFrame) -> DataFrame:
 
 
 def current_photos(fetches: DataFrame, **facts: Column) -> DataFrame:
-    """One row per URL that has a photo: its ``image_bytes``, or else only the given ``facts``.
+    """One row per URL that has a photo, with the given ``facts`` about its fetch.
 
     Facts about the bytes are worked out where those are read, and only they are shuffled.
     """
-    fetched = fetched_photos(fetches)
-    return in_force(fetched.withColumns(facts).drop("image_bytes") if facts else fetched)
+    return in_force(fetched_photos(fetches).withColumns(facts).drop("image_bytes"))
+
+
+def photo_ids(fetches: DataFrame) -> DataFrame:
+    """The ``photo_id`` of each URL's photo."""
+    return current_photos(fetches, photo_id=F.col("fetch_id"))
+
+
+def photo_contents(fetches: DataFrame) -> DataFrame:
+    """The ``image_bytes`` of each ``photo_id``."""
+    return fetches.select(F.col("fetch_id").alias("photo_id"), "image_bytes")
+
+
+def with_photo_bytes(cards: DataFrame, contents: DataFrame) -> DataFrame:
+    """Replace each card's ``photo_id`` by its ``image_bytes``; null stays null."""
+    return with_bulk(cards, contents, "photo_id", spread_by=CARD_KEY).drop("photo_id")
 
 
 def photo_digests(fetches: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from slabworks.photos.content import attach_photos, current_photos
 from slabworks.plans.publish import publish_catalog
 from slabworks.publishing import reports
 from slabworks.publishing.uploads import route, with_object_keys
-from slabworks.runtime import scratch_path, spread
+from slabworks.runtime import scratch_path
 from slabworks.sandbox import LINK_BASE, folder_publisher
 from slabworks.schemas import CARD_KEY, WIDE
 from slabworks.sources.inputs import read_table, read_tables
@@ -19,7 +19,7 @@ from slabworks.sources.tables import Table
 
 def _waiting(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     rows, fetches = read_tables(spark, data_dir, "listing_rows", "image_blobs", check=True)
-    return spread(each_card_once(rows, *columns)), current_photos(fetches)
+    return each_card_once(rows, *columns), fetches
 
 
 def _routed(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
@@ -46,8 +46,8 @@ def route_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each waiting row's photo, add its link and export the rows as wide CSV."""
     folder = scratch_path(spark, "publish")
-    rows, photos = _waiting(spark, data_dir, *WIDE.names)
-    published = publish_catalog(rows, folder_publisher(spark, data_dir, folder), folder, photos)
+    rows, fetches = _waiting(spark, data_dir, *WIDE.names)
+    published = publish_catalog(rows, folder_publisher(spark, data_dir, folder), folder, fetches)
     return published.rows.select(*CARD_KEY, *WIDE.names, "outcome", "attempts")
 
 
@@ -55,8 +55,8 @@ def write_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the waiting photos with retries; the manifest shows what really arrived."""
     folder = scratch_path(spark, "blobs")
     publisher = folder_publisher(spark, data_dir, folder)
-    rows, photos = _waiting(spark, data_dir, "image_url", "image_link")
-    uploaded = publisher.upload(rows.filter(F.col("image_link").isNull()), photos)
+    rows, fetches = _waiting(spark, data_dir, "image_url", "image_link")
+    uploaded = publisher.upload(rows.filter(F.col("image_link").isNull()), fetches)
     return Table(spark, f"{folder}/manifest").replace(publisher.verified_manifest(uploaded))
 
 
@@ -64,8 +64,8 @@ def skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume a stopped publish: reuse the objects that are stored and upload only the rest."""
     folder = scratch_path(spark, "resume")
     stored = read_table(spark, data_dir, "stored_objects")
-    rows, photos = _waiting(spark, data_dir, "image_url", "image_link")
-    uploaded = folder_publisher(spark, data_dir, folder, stored).upload(rows, photos)
+    rows, fetches = _waiting(spark, data_dir, "image_url", "image_link")
+    uploaded = folder_publisher(spark, data_dir, folder, stored).upload(rows, fetches)
     manifest = uploaded.select(*CARD_KEY, "outcome", "image_link", "attempts")
     return Table(spark, f"{folder}/manifest").replace(manifest)
 

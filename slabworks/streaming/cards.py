@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from slabworks.cards.cleaning import NUMBERS, RAW_FIELDS, clean, first_cards, with_labels
 from slabworks.functions.values import is_filled
 from slabworks.operators.keyed import once_per_key
-from slabworks.photos.colors import analyse_photos, fill_colors
+from slabworks.photos.colors import DOMINANT, color_measure, fill_colors, with_photo_color
 from slabworks.photos.content import fetched_photos
+from slabworks.photos.decoding import begin_measuring, finish_measuring
 from slabworks.rules import DEFAULT_RULES, Rules
 from slabworks.runtime import in_parallel, materialize_as_table
 from slabworks.schemas import CARD_KEY
@@ -45,13 +46,15 @@ def keep_colors(
     dependents = Table(spark, f"{folder}/cards_by_photo")
     analyses = Table(spark, f"{folder}/photo_colors")
     card = [*CARD_KEY, "color", "image_url"]
-    arrivals = (
-        with_labels(cards, rules)
-        .select(*card)
-        .unionByName(fetched_photos(fetches), allowMissingColumns=True)
-        .transform(once_per_key, [*CARD_KEY, "fetch_id"])
+    # Photos are measured as they arrive. They need no state, as the highest fetch id decides.
+    measure = color_measure(rules)
+    arrivals = once_per_key(with_labels(cards, rules).select(*card), CARD_KEY).unionByName(
+        begin_measuring(fetched_photos(fetches), measure, DOMINANT), allowMissingColumns=True
     )
 
+    def analyse(begun: DataFrame) -> DataFrame:
+        return with_photo_color(finish_measuring(begun, measure, DOMINANT), rules.palette)
+
     def apply(batch: DataFrame, label: str) -> None:
         batch = materialize_as_table(batch).withColumn("batch", F.lit(label))
         new_cards = batch.filter(F.col("fetch_id").isNull()).select(*card, "batch")
@@ -60,7 +63,7 @@ def keep_colors(
         listed, analysed = in_parallel(
             spark,
             lambda: dependents.append(new_cards.filter(needs_photo), label),
-            lambda: analyses.append(analyse_photos(fetched, rules), label),
+            lambda: analyses.append(analyse(fetched), label),
         )
 
         urls = listed.select("image_url").union(analysed.select("image_url")).distinct()

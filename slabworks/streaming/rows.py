@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from slabworks.functions.values import is_filled, positive
 from slabworks.operators.keyed import once_per_key
 from slabworks.operators.sequences import hour_block, with_neighbours
-from slabworks.photos.content import current_photos
+from slabworks.operators.sieve import sift
+from slabworks.photos.content import attach_photos, photo_contents, photo_ids
 from slabworks.publishing.uploads import Publisher
 from slabworks.runtime import materialize, materialize_as_table
 from slabworks.schemas import CARD_KEY
@@ -20,14 +21,16 @@ def publish_photos(
     """Upload the photos of arriving rows, and append each row's outcome to the ``manifest``.
 
     A batch whose manifest was committed is never uploaded again. One that stopped before that
-    writes the same bytes under the same keys.
+    writes the same bytes under the same keys. A batch shuffles only its own photos.
     """
     manifest = Table(rows.sparkSession, f"{folder}/manifest")
-    photos = materialize_as_table(current_photos(fetches))
+    ids, contents = materialize_as_table(photo_ids(fetches)), photo_contents(fetches)
     new_rows = once_per_key(rows.select(*CARD_KEY, "image_url", "image_link"), CARD_KEY)
 
     def apply(batch: DataFrame, label: str) -> None:
-        uploaded = publisher.upload(materialize(batch), photos)
+        batch = materialize(batch)
+        identified = attach_photos(batch, sift(ids, batch, "image_url"))
+        uploaded = publisher.upload_by_id(identified, contents)
         manifest.append(uploaded.select(*CARD_KEY, "outcome", "image_link", "attempts"), label)
 
     return start(new_rows, apply, [manifest], folder, pace)

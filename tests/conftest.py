@@ -42,6 +42,7 @@ def spark(request, tmp_path_factory):
         # The status listeners would otherwise keep a thousand plans in a small heap.
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.retainedStages": "100",
+        "spark.ui.liveUpdate.period": "0",
     }
     if request.config.getoption("--no-broadcast"):
         settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
