@@ -90,7 +90,7 @@ def find_secrets(documents: DataFrame, reach: int = 200, mask: str = "[SECRET]")
     )
     values = F.transform("spans", lambda s: F.struct(s.value_start.alias("start"), s.end.alias("end")))
     return (
-        attach(documents, document_key(), findings)
+        attach(documents, document_key(), findings, to_few=True)
         .withColumn("spans", F.coalesce("spans", F.array()))
         .withColumn("clean_text", masked(F.col("text"), F.sort_array(values), lambda *_: F.lit(mask)))
     )

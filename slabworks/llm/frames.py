@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slabworks.operators.sieve import sift, sifted_out
 from slabworks.runtime import materialize_as_table
 
 # Kernels need some tens of times their input as working memory.
@@ -37,15 +38,19 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
 
 
-def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+def attach(rows: DataFrame, key: Column, results: DataFrame, to_few: bool = False) -> DataFrame:
     """Give each row the columns of the result whose ``key`` is its own, or nulls.
 
-    With ``results`` read from a table, adaptive execution splits any hot key.
+    With ``results`` read from a table, adaptive execution splits any hot key. If results go only
+    ``to_few`` of the rows, most others are spared the shuffle, at the price of a second scan.
     """
     added = names_except(results, "key")
     packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    joined = (sift(packed, results, "key") if to_few else packed).join(results, "key", "left")
+    if to_few:
+        joined = joined.unionByName(sifted_out(packed, results, "key"), allowMissingColumns=True)
     own = [F.col("row")[name].alias(name) for name in names_except(rows, *added)]
-    return packed.join(results, "key", "left").select(*own, *added)
+    return joined.select(*own, *added)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -81,17 +86,19 @@ def annotate(
     drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns declared in ``outputs``, which ``kernel`` computes for a slice of rows."""
-    added = StructType.fromDDL(outputs)
+    names, added = rows.columns, StructType.fromDDL(outputs)
     kept = names_except(rows, *added.names, *drop)
-    schema = StructType([*(rows.schema[name] for name in kept), *added])
+    # Spark cannot pass a name with a dot or a backtick to Python, so columns travel by number.
+    numbered = rows.toDF(*map(str, range(len(names))))
+    schema = StructType([*(numbered.schema[names.index(name)] for name in kept), *added])
     types = to_arrow_schema(added).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, by):
+        for batch in slices((batch.rename_columns(names) for batch in batches), by):
             results = [
                 values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
                 for values, kind in zip(kernel(batch), types, strict=True)
             ]
             yield pa.record_batch([*map(batch.column, kept), *results], schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return numbered.mapInArrow(run, schema).toDF(*kept, *added.names)
