@@ -56,8 +56,9 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
     Earlier means in a smaller ``doc_id``, or further up in the same text, so the first occurrence
     stays. Passages may differ in white space. Adds ``n_removed_words``, and ``removed``, the cuts
-    as spans of code points in the original text. Ends are compared by 16-bit prints of words, so
-    about one end in 65,000 takes a word too many.
+    as spans of code points in the original text. A cut may stop some words short where a
+    passage's last chunk first occurs in yet another place. Ends are compared by 16-bit prints of
+    words, so about one in 65,000 takes a word too many.
 
     A null or empty text is returned as it is. A null id comes before all others, and different
     texts under one id are ordered by their hashes. Repeated rows are one document and get the same
@@ -149,8 +150,10 @@ def _cores(shared: DataFrame, sizes: _Sizes) -> DataFrame:
     along = Window.partitionBy("key").orderBy("stop")
     opens = F.col("start") > F.lag("stop", 1, -1).over(along)
     return (
-        shared.filter("NOT is_first")
-        .distinct()
+        shared.groupBy("key", "start", "stop", "digest")
+        # A repeated row is no repeat of itself.
+        .agg(F.max("is_first").alias("is_first"))
+        .filter("NOT is_first")
         .withColumn("run", F.sum(opens.cast("int")).over(along))
         .groupBy("key", "run")
         .agg(
