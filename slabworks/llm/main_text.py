@@ -2,7 +2,7 @@
 
 The parser's events are gathered into lines, one per block. Each line's ratio of text to tags is
 smoothed along the page, and a threshold splits the lines into a dense and a sparse cluster. The
-dense lines mark the content region, which is then widened to the element around them, so that
+content region is where the dense lines gather, widened to the element that holds them, so that
 headings and short paragraphs stay with their article. Nothing is shuffled.
 """
 
@@ -43,41 +43,44 @@ _FURNITURE_WORDS = _names(
 # First words of classes that describe a layout or a topic, such as "has-sidebar".
 _DESCRIBING_WORDS = _names("has with without no is tag category")
 
+# The text that follows the title counts this many times, so that no long comment outweighs it.
+_TITLE_WEIGHT = 3
+
 _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def extract_main_text(pages: DataFrame, sigma: float = 1.0, region_share: float = 0.7) -> DataFrame:
+def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Replace ``html`` by ``text``: the article's blocks in page order, joined by one space.
 
     References are decoded and white space is collapsed. Ratios are smoothed by a Gaussian of
-    ``sigma`` lines, and the region is the smallest container with ``region_share`` of the dense
-    text, or the ``article`` around that. Text in links, and in elements that call themselves
-    menus, adverts, comments and the like, does not count as text.
+    ``sigma`` lines, and the region is the container with the most dense text of its own, or the
+    ``article`` around that. Text in links, and in elements that call themselves menus, adverts,
+    comments and the like, does not count as text.
 
     A null or empty page, or one with no such text, gives ``''``. Markup may be malformed and of
     any length or depth. Rows are independent, so repeated rows and null ids need no care.
     """
 
     def extract(batch) -> list:
-        return [[main_text(html or "", sigma, region_share) for html in batch["html"].to_pylist()]]
+        return [[main_text(html or "", sigma) for html in batch["html"].to_pylist()]]
 
     return annotate(pages, extract, "text string", by="html", drop=["html"])
 
 
-def main_text(html: str, sigma: float = 1.0, region_share: float = 0.7) -> str:
+def main_text(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
     page = _Page(html)
     lengths = np.array([len(line.text) for line in page.lines], int)
     linked = np.array([line.link_chars for line in page.lines], int)
-    prose = np.where(_in_furniture(page, lengths - linked), 0, lengths - linked)
-    if not prose.any():
+    is_prose = ~_in_furniture(page, lengths - linked) & (3 * linked <= 2 * lengths)
+    if not is_prose.any():
         return ""
-    ratios = np.log1p(prose / [max(1, line.n_tags) for line in page.lines])
-    scores = (ratios + smoothed(ratios, sigma)) * (prose > 0)
-    dense = scores >= two_means_threshold(scores)
-    region = _region(page, prose * dense, region_share)
-    return " ".join(page.lines[at].text for at in region if 3 * prose[at] >= lengths[at])
+    chars = (lengths - linked) * is_prose
+    ratios = np.log1p(chars / [max(1, line.n_tags) for line in page.lines])
+    scores = (ratios + smoothed(ratios, sigma)) * is_prose
+    region = _region(page, chars * (scores >= two_means_threshold(scores)), is_prose)
+    return " ".join(page.lines[at].text for at in region if is_prose[at])
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -106,7 +109,8 @@ class _Element:
     stop: int = 0
     unseen: bool = False
     labels: frozenset[str] = frozenset()
-    in_article: bool = False
+    classes: str = ""
+    article: "_Element | None" = None
 
 
 @dataclass
@@ -135,20 +139,19 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         while self._open[-1].tag in _ENDED_BY_SIBLING.get(tag, ()):
             self._close_through(self._open[-1])
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or tag == "br":
             self._end_line()
-            if self._block().tag == "p":
-                self._close_through(self._block())
+        if tag in _BLOCKS and self._block().tag == "p":
+            self._close_through(self._block())
         self._n_tags += 1
-        if tag == "br":
-            self._parts.append(" ")
         if tag not in _VOID:
             named = {name: value or "" for name, value in attrs}
             hidden = "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
-            element = _Element(tag, self._block(), len(self.lines))
-            element.unseen = self._open[-1].unseen or tag in _UNSEEN or hidden
-            element.labels = _labels(tag, named) if tag in _BLOCKS else frozenset()
-            element.in_article = self._depths["article"] > 0
+            outer, element = self._open[-1], _Element(tag, self._block(), len(self.lines))
+            element.unseen = outer.unseen or tag in _UNSEEN or hidden
+            element.article = element if tag == "article" else outer.article
+            if tag in _BLOCKS:
+                element.labels, element.classes = _labels(tag, named), named.get("class", "")
             self._open.append(element)
             self._depths[tag] += 1
 
@@ -203,39 +206,58 @@ def _in_furniture(page: _Page, chars: np.ndarray) -> np.ndarray:
         has_title = titles[element.stop] > titles[element.first]
         has_most = 2 * (text[element.stop] - text[element.first]) > text[-1]
         is_header = element.labels == {"header"}
-        if not (has_title and (element.in_article if is_header else has_most)):
+        if not (has_title and (element.article if is_header else has_most)):
             depth[element.first] += 1
             depth[element.stop] -= 1
     return np.cumsum(depth[:-1]) > 0
 
 
-def _region(page: _Page, dense_chars: np.ndarray, share: float) -> range:
-    """The lines of the element that holds most of the dense text."""
-    mass = offsets_of(dense_chars)
-    around = [
-        element
-        for element in page.elements
-        if mass[element.stop] - mass[element.first] >= share * mass[-1]
-    ]
-    containers = [e for e in around if e.tag not in _PARAGRAPHS and e.stop - e.first > 1]
-    chosen = [*(e for e in around if e.tag == "article"), *containers, around[-1]][0]
-    first, stop = chosen.first, chosen.stop
-    if chosen.tag == "article":
-        return range(first, stop)
-
-    def widen(belongs) -> None:
-        nonlocal first, stop
-        while first > 0 and belongs(first - 1):
-            first -= 1
-        while stop < len(page.lines) and belongs(stop):
-            stop += 1
-
-    if chosen.tag in ("body", "html", ""):
-        # No element sets the content apart, so it is the dense lines and the paragraphs by them.
-        first, stop = np.flatnonzero(dense_chars)[[0, -1]] + (0, 1)
-        widen(lambda at: page.lines[at].block.tag in _HEADINGS | {"p"})
-    elif chosen.tag == "section":
-        widen(lambda at: chosen.block.first <= at < chosen.block.stop)
-    while first > 0 and page.lines[first - 1].block.tag in _HEADINGS:
+def _homes(page: _Page) -> list[_Element]:
+    """For each line the container of which it is a paragraph."""
+    homes = {}
+    for element in reversed(page.elements):
+        is_paragraph = element.tag in _PARAGRAPHS or element.stop - element.first < 2
+        is_home = element.tag in ("article", "") or not is_paragraph
+        homes[element] = element if is_home else homes[element.block]
+    return [homes[line.block] for line in page.lines]
+
+
+def _region(page: _Page, dense_chars: np.ndarray, is_prose: np.ndarray) -> range:
+    """The lines of the container with the most dense text, and of what continues it."""
+    homes, dense, mass = _homes(page), np.flatnonzero(dense_chars), Counter()
+    for at in dense:
+        mass[homes[at]] += dense_chars[at]
+    titles = [at for at in np.flatnonzero(is_prose) if page.lines[at].block.tag == "h1"]
+    headed = {homes[at] for at in dense[np.searchsorted(dense[:-1], titles, "right")]}
+    best = max(mass, key=lambda home: mass[home] * (_TITLE_WEIGHT if home in headed else 1))
+    if best.article:
+        return range(best.article.first, best.article.stop)
+
+    if best.tag in ("body", "html", ""):
+        # No element sets the content apart, but links and furniture cut the page into runs.
+        own = np.array([at for at in dense if homes[at] is best])
+        runs = np.cumsum(~is_prose)[own]
+        run_mass = np.bincount(runs, dense_chars[own])
+        first, stop = own[4 * run_mass[runs] >= run_mass.max()][[0, -1]] + (0, 1)
+    else:
+        is_named = best.classes or best.tag == "section"
+        parts = [
+            home
+            for home in mass
+            if (home.block, home.tag, home.classes) == (best.block, best.tag, best.classes)
+            and (is_named or 2 * mass[home] >= mass[best])
+        ]
+        first, stop = min(part.first for part in parts), max(part.stop for part in parts)
+
+    def continues(at: int) -> bool:
+        is_around = homes[at].first <= best.first and best.stop <= homes[at].stop
+        return not is_prose[at] or is_around and page.lines[at].block.tag in _PARAGRAPHS
+
+    while first > 0 and (continues(first - 1) or page.lines[first - 1].block.tag == "h1"):
         first -= 1
+    end = stop
+    while end < len(homes) and continues(end):
+        end += 1
+        if is_prose[end - 1] and page.lines[end - 1].block.tag not in _HEADINGS:
+            stop = end
     return range(first, stop)
