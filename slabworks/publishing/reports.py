@@ -1,10 +1,11 @@
 """Reports on publishing that touch no object."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabworks.functions.links import linked_key
 from slabworks.operators.joins import balanced_join
+from slabworks.operators.sequences import hour_block, with_neighbours, with_running
 from slabworks.publishing.uploads import outcome_counts, with_refusals
 from slabworks.sources.object_store import TRIES
 
@@ -61,23 +62,18 @@ def store_problems(images: DataFrame, stored: DataFrame, link_base: str) -> Data
 def outages(upload_errors: DataFrame, quiet_minutes: int = 10, min_objects: int = 10) -> DataFrame:
     """Stretches of refused writes that hit ``min_objects`` or more, as opposed to single mishaps.
 
-    A stretch ends after ``quiet_minutes`` whole clock minutes without a refusal, or at midnight.
-    Stretches are found among a day's minutes, which are few however many writes were refused.
+    A stretch ends after ``quiet_minutes`` whole clock minutes without a refusal. Stretches are
+    found among the minutes, which are few however many writes were refused, a day to a task.
     """
-    minute = F.hour("failed_at") * 60 + F.minute("failed_at")
-    refusals = upload_errors.select("object_key", "attempt", "failed_at").withColumns(
-        {"day": F.to_date("failed_at"), "minute": minute}
-    )
-    day = Window.partitionBy("day").orderBy("minute")
-    stretches = (
-        refusals.select("day", "minute")
-        .distinct()
-        .withColumn("gap", F.col("minute") - F.lag("minute").over(day))
-        .withColumn("stretch", F.count_if(F.col("gap") > quiet_minutes).over(day))
-    )
+    minute = hour_block("failed_at") * 60 + F.minute("failed_at")
+    refusals = upload_errors.select("object_key", "attempt", "failed_at", minute.alias("minute"))
+    day = F.floor(F.col("minute") / (24 * 60))
+    minutes = with_neighbours(refusals.select("minute").distinct(), [], ["minute"], day, ["minute"])
+    opens = F.expr(f"if(minute - previous.minute > {quiet_minutes}, 1, 0)")
+    stretches = with_running(minutes, [], ["minute"], day, stretch=(F.sum, opens))
     return (
-        balanced_join(refusals.distinct(), stretches, ["day", "minute"], spread_by=["object_key"])
-        .groupBy("day", "stretch")
+        balanced_join(refusals.distinct(), stretches, "minute", spread_by=["object_key"])
+        .groupBy("stretch")
         .agg(
             F.min("failed_at").alias("started_at"),
             F.max("failed_at").alias("ended_at"),
@@ -85,5 +81,5 @@ def outages(upload_errors: DataFrame, quiet_minutes: int = 10, min_objects: int
             F.count_distinct("object_key").alias("n_objects"),
         )
         .filter(F.col("n_objects") >= min_objects)
-        .drop("day", "stretch")
+        .drop("stretch")
     )

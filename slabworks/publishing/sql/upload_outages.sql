@@ -8,5 +8,5 @@ SELECT
     count(*) AS n_refusals,
     count(DISTINCT object_key) AS n_objects
 FROM (SELECT *, count(*) FILTER (gap > 10) OVER (ORDER BY failed_at) AS stretch FROM gaps)
-GROUP BY stretch, failed_at::DATE
+GROUP BY stretch
 HAVING n_objects >= 10

@@ -3,6 +3,7 @@
 import os
 import pickle
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark import TaskContext
 from slabworks.operators.shaping import SchemaError
 from slabworks.photos.content import attach_photos
 from slabworks.plans.publish import publish_catalog
+from slabworks.publishing.reports import outages
 from slabworks.publishing.uploads import Publisher
 from slabworks.schemas import CSV_LABELS
 from slabworks.sources.object_store import ObjectStore, locate, put_all, put_objects
@@ -141,3 +143,16 @@ def test_a_bucket_travels_to_tasks_and_keeps_its_secret_out_of_logs():
         "slabs/a/1.jpg",
     )
     assert copy.is_bucket and "made-up-secret" not in repr(copy)
+
+
+def test_an_outage_over_midnight_is_one_outage(spark):
+    def burst(start, n_objects):
+        times = (start + timedelta(seconds=18 * n) for n in range(n_objects))
+        return [{"object_key": str(at), "attempt": 1, "failed_at": at} for at in times]
+
+    night, noon = datetime(2025, 12, 31, 23, 57), datetime(2026, 1, 1, 12)
+    errors = burst(night, 18) * 2 + burst(night + timedelta(minutes=16), 9) + burst(noon, 10)
+    assert tuples_of(outages(input_frame(spark, "upload_errors", errors))) == [
+        (night, datetime(2026, 1, 1, 0, 2, 6), 18, 18),
+        (noon, datetime(2026, 1, 1, 12, 2, 42), 10, 10),
+    ]
