@@ -5,6 +5,8 @@ reach of an offer are covered by a few *bands*, aligned runs of 1, 2, 4, ... dis
 Within a band, one sweep in order of price counts the cheaper offers and remembers the dearest.
 """
 
+from math import ulp
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +48,19 @@ def _bands(kinds: DataFrame, tolerance: float) -> DataFrame:
     thicknesses and the lower ends of their reaches, both in one order, gives each its own rank
     and the ranks from ``low`` to just under ``high`` that it reaches.
     """
-    is_own = F.col("is_own")
+    is_own, thickness = F.col("is_own"), F.col("thickness")
+    # Differences are rounded, so a reach ends half a last digit beyond the tolerance. The nearest
+    # number to that end is either the first inside or the last outside; the rule itself says which.
+    rough = thickness - tolerance
+    end = rough + (thickness - rough - tolerance - ulp(tolerance) / 2)
+    turn = F.when(is_own == 1, 0).when(thickness - F.col("at") <= tolerance, -1).otherwise(1)
     marks = kinds.withColumn("is_own", F.explode(F.lit([0, 1]))).withColumn(
-        "at", F.col("thickness") - (1 - is_own) * tolerance
+        "at", F.when(is_own == 1, thickness).otherwise(end)
     )
     walked = with_running(
         marks,
         _GROUP,
-        ["at", "is_own", "thickness"],
+        ["at", turn, "thickness"],
         F.floor(F.asinh("at") * 200),
         n_passed=(F.sum, is_own),
         n_reaching=(F.sum, 1 - is_own),

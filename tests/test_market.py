@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from slabworks.market.queries import site_price_levels
 from slabworks.market.rivals import closest_rivals
@@ -52,3 +53,14 @@ def test_rivals_with_many_thicknesses_tied_prices_and_a_dominant_site(spark):
     rows = frame(spark, "card_url string, site_name string, thickness double, price double", offers)
     found = closest_rivals(rows.selectExpr("*", "'Оникс' AS stone_type", "'Белый' AS color"))
     assert tuples_of(found) == sorted(expected)
+
+
+@pytest.mark.parametrize("tolerance", [2.0, 0.3])
+def test_thicknesses_right_at_the_tolerance_follow_their_plain_difference(spark, tolerance):
+    tenths = [n / 10 for n in range(1, 301)]
+    offers = [(f"{site}{t}", site, t, price) for site, price in zip("ab", (50, 40)) for t in tenths]
+    rows = frame(spark, "card_url string, site_name string, thickness double, price double", offers)
+    found = closest_rivals(rows.selectExpr("*", "'x' AS stone_type", "'y' AS color"), tolerance)
+    assert dict(tuples_of(found.filter("price = 50").select("card_url", "n_rivals"))) == {
+        f"a{own}": sum(abs(own - other) <= tolerance for other in tenths) for own in tenths
+    }
