@@ -4,19 +4,15 @@ Both take ``members``, distinct rows of ``node`` and ``group``, and never pair u
 Every step is saved in the shared folder, so a lost executor costs one step at most.
 """
 
-from collections import defaultdict, deque
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabworks.operators.joins import balanced_join
 from slabworks.runtime import materialize_as_table, measured
 
-LOCAL_MEMBERS = 100_000
-
-_LAYERS_PER_CUT = 6
+_LAYERS_PER_CUT = 8
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -65,28 +61,27 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return degrees.filter("points AND n > 1").isEmpty()
 
 
-def nearest_sources(
-    members: DataFrame, sources: DataFrame, local_members: int = LOCAL_MEMBERS
-) -> DataFrame:
+def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` in reach of the ``sources``: the nearest ``source`` and its ``hops``.
 
     Ties go to the smallest source. The search is breadth-first from all sources at once, one job
-    per layer. That suits bushy graphs but not long chains. So every few layers, what is left is cut
-    into components, and those of at most ``local_members`` rows are each finished within a task.
+    per layer. Every few layers the nodes behind it are dropped, so the long tail of a search
+    works on the few chains that are left.
     """
     layer = sources.selectExpr("node", "node AS source", "0 AS hops")
-    passed = layer.limit(0)
+    earlier = recent = previous = layer.limit(0)
     for hops in count(1):
-        passed = passed.union(layer)
-        reached = _one_hop(members, layer).join(passed, "node", "left_anti")
+        # Ties go both ways, so a hop leads back by one layer at most.
+        reached = _one_hop(members, layer).join(layer.union(previous), "node", "left_anti")
+        recent, previous = recent.union(layer), layer
         layer, counts = measured(materialize_as_table, reached, nodes=F.count("*"))
         if not counts["nodes"]:
-            break
+            return earlier.union(recent)
         if hops % _LAYERS_PER_CUT == 0:
-            ahead = balanced_join(members, passed, "node", "left_anti", spread_by=["group"])
-            finished, members = _finish_small(materialize_as_table(ahead), layer, local_members)
-            passed = materialize_as_table(passed.union(finished))
-    return passed
+            behind = materialize_as_table(recent)
+            ahead = balanced_join(members, behind, "node", "left_anti", spread_by=["group"])
+            members, earlier = materialize_as_table(ahead), earlier.union(behind)
+            recent = layer.limit(0)
 
 
 def _one_hop(members: DataFrame, layer: DataFrame) -> DataFrame:
@@ -100,35 +95,3 @@ def _one_hop(members: DataFrame, layer: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min("source").alias("source"), (F.min("hops") + 1).alias("hops"))
     )
-
-
-def _finish_small(members: DataFrame, layer: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """All nodes beyond ``layer`` in the small components, and the members of the large ones."""
-    roots = connected_components(members)
-    placed = balanced_join(members, roots, "node", "left", spread_by=["group"])
-    placed = materialize_as_table(placed.withColumn("root", F.coalesce("root", "node")))
-    crowded = placed.groupBy("root").count().filter(F.col("count") > limit)
-    small, large = (
-        balanced_join(placed, crowded, "root", how, spread_by=["node", "group"])
-        for how in ("left_anti", "left_semi")
-    )
-    finished = small.join(layer, "node", "left").groupBy("root").applyInArrow(_search, layer.schema)
-    return finished, materialize_as_table(large.drop("root"))
-
-
-def _search(component: pa.Table) -> pa.Table:
-    groups_of, nodes_of, starts = defaultdict(list), defaultdict(list), set()
-    for row in component.to_pylist():
-        groups_of[row["node"]].append(row["group"])
-        nodes_of[row["group"]].append(row["node"])
-        if row["source"] is not None:
-            starts.add((row["source"], row["node"], row["hops"]))
-    # A queue that starts in order of source stays so in every layer: the first visit is the best.
-    queue, seen, found = deque(sorted(starts)), {node for _, node, _ in starts}, []
-    while queue:
-        source, node, hops = queue.popleft()
-        for other in {n for group in groups_of[node] for n in nodes_of.pop(group, ())} - seen:
-            seen.add(other)
-            queue.append((source, other, hops + 1))
-            found.append({"node": other, "source": source, "hops": hops + 1})
-    return pa.Table.from_pylist(found, component.select(["node", "source", "hops"]).schema)

@@ -1,69 +1,39 @@
 """Ridge regression on two crossed categories, for any number of levels of each."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabworks.operators.joins import balanced_join
 from slabworks.runtime import materialize_as_table, measured
 
-LOCAL_CELLS = 200_000
-
 _TOLERANCE = 1e-13
 _MAX_STEPS = 10_000
 
 
-def two_way_effects(
-    observations: DataFrame, penalty: float, local_cells: int = LOCAL_CELLS
-) -> DataFrame:
+def two_way_effects(observations: DataFrame, penalty: float) -> DataFrame:
     """The ``effect`` and count ``n`` of each ``level`` of each ``factor``, ``a`` or ``b``.
 
     ``observations`` has text columns ``a`` and ``b`` and a number ``y``. The effects minimise the
     squared errors of ``y - mean(y) - a - b`` plus ``penalty`` times their own squares.
 
     One aggregation reduces the observations to a count and a sum per pair of levels, which is all
-    that the normal equations need. These are solved by conjugate gradients: in one task if there
-    are at most ``local_cells`` pairs, else with a join per step.
+    that the normal equations need. These are solved by conjugate gradients, with a join per step.
     """
     cells = observations.groupBy("a", "b").agg(F.count("*").alias("n"), F.sum("y").alias("total"))
-    cells, sums = measured(
-        materialize_as_table, cells, cells=F.count("*"), n=F.sum("n"), total=F.sum("total")
-    )
-    mean = sums["total"] / sums["n"] if sums["cells"] else 0.0
+    cells, sums = measured(materialize_as_table, cells, n=F.sum("n"), total=F.sum("total"))
+    mean = sums["total"] / sums["n"] if sums["n"] else 0.0
     cells = cells.select(
         F.concat(F.lit("a"), "a").alias("a"),
         F.concat(F.lit("b"), "b").alias("b"),
         "n",
         (F.col("total") - F.col("n") * mean).alias("total"),
     )
-    solve = _solve_in_one_task if sums["cells"] <= local_cells else _solve_by_joins
-    return solve(cells, penalty).selectExpr(
+    return _solve(cells, penalty).selectExpr(
         "left(unknown, 1) AS factor", "substr(unknown, 2) AS level", "n", "x AS effect"
     )
 
 
-def _solve_in_one_task(cells: DataFrame, penalty: float) -> DataFrame:
-    def solve(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(["a", "b"])
-        own, unknowns = pd.factorize(pd.concat([cells["a"], cells["b"]]))
-        partner, weights = np.roll(own, len(cells)), np.tile(cells["n"], 2)
-        n = np.bincount(own, weights)
-        diagonal, r = n + penalty, np.bincount(own, np.tile(cells["total"], 2))
-        x, p = np.zeros_like(r), r / diagonal
-        error = first_error = r @ p
-        while error > first_error * _TOLERANCE**2:
-            q = diagonal * p + np.bincount(own, weights * p[partner])
-            step = error / (p @ q)
-            x, r = x + step * p, r - step * q
-            error, last_error = r @ (r / diagonal), error
-            p = r / diagonal + error / last_error * p
-        return pd.DataFrame({"unknown": unknowns, "n": n.astype(np.int64), "x": x})
-
-    return cells.groupBy().applyInPandas(solve, "unknown string, n long, x double")
-
-
-def _solve_by_joins(cells: DataFrame, penalty: float) -> DataFrame:
+def _solve(cells: DataFrame, penalty: float) -> DataFrame:
     """Each unknown is a row with its solution ``x``, residual ``r`` and search direction ``p``."""
     links = cells.selectExpr("stack(2, a, b, b, a) AS (unknown, partner)", "n AS weight", "total")
     x, r, p, q = map(F.col, "xrpq")
@@ -91,7 +61,7 @@ def _solve_by_joins(cells: DataFrame, penalty: float) -> DataFrame:
             qq=F.sum(q * q / diagonal),
         )
         first_error = first_error or dot["rr"]
-        if dot["rr"] <= first_error * _TOLERANCE**2:
+        if not first_error or dot["rr"] <= first_error * _TOLERANCE**2:
             return state
         step = dot["rr"] / dot["pq"]
         turn = (dot["rr"] - 2 * step * dot["rq"] + step**2 * dot["qq"]) / dot["rr"]
