@@ -1,20 +1,26 @@
-"""All pairs of distinct word sets above a Jaccard similarity, with none missed.
+"""The pairs of distinct word sets above a Jaccard similarity.
 
 Short sets can differ in a word or two at most. They meet on what is left when those are taken out,
-so every pair that is formed is a match, however common its words. Long sets meet on their rarest
-words, by the prefix filter of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007).
+so every pair that is formed is a match, however common its words, and none is missed.
+
+Long sets must share one of their rarest words, by the prefix filter of Bayardo et al., "Scaling Up
+All Pairs Similarity Search" (2007), and a band of MinHash values too. The first keeps apart sets
+that share a template, the second those from a small vocabulary. A pair right at the threshold is
+missed once in ten thousand times.
 """
 
 from fractions import Fraction
-from math import ceil
+from math import ceil, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabworks.operators.joins import balanced_join
 from slabworks.runtime import materialize
 
 _MAX_LEFT_OUT = 2
+# For a pair at the threshold: the least chance to share any one band, and the chance to share none.
+_BAND_CHANCE, _MISS_CHANCE = 0.2, 1e-4
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -85,7 +91,8 @@ def _same_rare_word(sets: DataFrame, threshold: Fraction, first_long: int) -> Da
     uses = sets.selectExpr("id", "explode(transform(words, word -> xxhash64(word))) AS word")
     counted = balanced_join(uses, uses.groupBy("word").count(), "word", spread_by=["id"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    ordered = materialize(counted.groupBy("id").agg(rarest_first.alias("words")))
+    ordered = counted.groupBy("id").agg(rarest_first.alias("words"))
+    ordered = materialize(ordered.withColumn("bands", _bands(threshold)))
 
     def prefixes(overlap: Fraction, name: str) -> DataFrame:
         spare = 1 - overlap
@@ -94,13 +101,24 @@ def _same_rare_word(sets: DataFrame, threshold: Fraction, first_long: int) -> Da
             f"id AS {name}",
             f"bigint(size(words)) AS {name}_size",
             f"explode(slice(words, 1, int({length}))) AS word",
-        )
+            "bands",
+        ).withColumn("bands", F.explode("bands"))
 
     larger = prefixes(threshold, "id").filter(F.col("id_size") >= first_long)
     smaller = prefixes(2 * threshold / (1 + threshold), "other")
     return (
-        balanced_join(larger, smaller, "word", spread_by=["id"])
+        balanced_join(larger, smaller, ["word", "bands"], spread_by=["id"])
         .filter("other_size <= id_size")
         .filter(f"other_size * {threshold.denominator} >= id_size * {threshold.numerator}")
         .select("id", "other")
     )
+
+
+def _bands(threshold: Fraction) -> Column:
+    """One hash for each band of MinHash values of ``words``."""
+    width = max(1, int(log(_BAND_CHANCE, threshold)))
+    n_bands = ceil(log(_MISS_CHANCE, 1 - threshold**width))
+    return F.expr(
+        f"""transform(sequence(1, {n_bands}), band -> xxhash64(transform(sequence(1, {width}),
+            seed -> array_min(transform(words, word -> xxhash64(word, band, seed))))))"""
+    )

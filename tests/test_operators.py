@@ -19,7 +19,7 @@ from slabworks.operators.joins import balanced_join
 from slabworks.operators.keyed import first_per_key, upsert
 from slabworks.operators.neighbours import nearest_neighbours
 from slabworks.operators.ridge import two_way_effects
-from slabworks.operators.set_similarity import similar_sets
+from slabworks.operators.set_similarity import _same_rare_word, similar_sets
 from slabworks.schemas import DOUBLE, TEXT, struct_of
 from tests.support.data import frame, rows_of, tuples_of
 
@@ -164,12 +164,11 @@ def test_connected_components(spark, groups):
 
 
 def test_nearest_sources(spark, groups):
-    # The longest stretch of the chain is too large for a task at the first cut, but not the second.
     sources, best = [*[min(groups[at]) for at in (9, 40, 149)], 203, 201, 309, 350, 999], {}
     for source in sources:
         for node, hops in distances_from(source, groups).items():
             best[node] = min(best.get(node, (hops, source)), (hops, source))
-    found = nearest_sources(members(spark, groups), frame(spark, "node int", zip(sources)), 200)
+    found = nearest_sources(members(spark, groups), frame(spark, "node int", zip(sources)))
     assert tuples_of(found) == sorted((node, source, hops) for node, (hops, source) in best.items())
 
 
@@ -208,6 +207,15 @@ def test_similar_sets_of_all_lengths(spark, threshold):
     assert tuples_of(similar_sets(rows, threshold)) == expected
 
 
+def test_long_sets_from_a_small_vocabulary_meet_hardly_any_strangers(spark):
+    rng = random.Random(0)
+    sets = [list(map(str, rng.sample(range(200), 16))) for _ in range(4_000)]
+    sets += [[*words[1:], "other"] for words in sets[:500]]
+    rows = frame(spark, "id int, words array<string>", enumerate(sets))
+    met = set(tuples_of(_same_rare_word(rows, Fraction(4, 5), 15).filter("id < other")))
+    assert met >= {(n, n + 4_000) for n in range(500)} and len(met) < 600
+
+
 def test_nearest_neighbours_in_dense_and_sparse_regions(spark):
     rng = np.random.default_rng(0)
     points = np.vstack([rng.uniform(0, 255, (2000, 6)), rng.normal(100, 0.001, (1000, 6))])
@@ -223,8 +231,7 @@ def test_nearest_neighbours_in_dense_and_sparse_regions(spark):
     assert rows_of(nearest_neighbours(rows.repartition(7), 5, extent=256).orderBy("id")) == found
 
 
-@pytest.mark.parametrize("local_cells", [0, 1000])
-def test_both_ridge_solvers_find_the_minimum(spark, local_cells):
+def test_the_ridge_solver_finds_the_minimum(spark):
     rng = random.Random(0)
     rows = [(rng.choice("xxy"), rng.choice("xpq"), rng.random()) for _ in range(200)]
     rows += [("z", "r", 5.0)] * 30
@@ -236,8 +243,6 @@ def test_both_ridge_solvers_find_the_minimum(spark, local_cells):
     expected = np.linalg.solve(
         design.T @ design + 10 * np.eye(len(levels)), design.T @ (y - y.mean())
     )
-    found = tuples_of(
-        two_way_effects(frame(spark, "a string, b string, y double", rows), 10, local_cells)
-    )
+    found = tuples_of(two_way_effects(frame(spark, "a string, b string, y double", rows), 10))
     assert [row[:3] for row in found] == [(*level, n) for level, n in zip(levels, design.sum(0))]
     assert [row[3] for row in found] == pytest.approx(expected, abs=1e-10)
