@@ -22,10 +22,9 @@ from slabworks.plans.refresh import refresh
 from slabworks.plans.upsert import upsert_lines
 from slabworks.publishing.uploads import Publisher
 from slabworks.rules import DEFAULT_RULES, Rules
-from slabworks.runtime import build_session
+from slabworks.runtime import build_session, reachable
 from slabworks.schemas import INPUT_TABLES, WIDE
 from slabworks.sources.database import Database
-from slabworks.sources.files import qualified
 from slabworks.sources.inputs import read_catalog, read_tables
 from slabworks.sources.object_store import ObjectStore
 from slabworks.sources.tables import Table
@@ -61,7 +60,7 @@ def _publisher(spark: SparkSession, args: Namespace) -> Publisher:
     if args.s3_endpoint:
         store = ObjectStore.s3(args.s3_endpoint, args.store, link_base=args.link_base)
     else:
-        folder = qualified(spark, args.store or f"{args.output}/store")
+        folder = reachable(spark, args.store or f"{args.output}/store", args.store_is_shared)
         store = ObjectStore.at(folder, args.link_base)
     stored = _inputs(spark, args, "stored_objects")[0] if args.keep_stored else None
     return Publisher(store, stored, overwrite=not args.no_overwrite)
@@ -180,6 +179,9 @@ def _rule_options(command: argparse.ArgumentParser) -> None:
 
 def _store_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--store", help="folder or bucket for the photos (default: OUTPUT/store)")
+    command.add_argument(
+        "--store-is-shared", action="store_true", help="every executor has this folder mounted"
+    )
     command.add_argument("--s3-endpoint", help="S3-compatible service; --store names the bucket")
     command.add_argument("--link-base", help="prefix of the public links to the photos")
     command.add_argument(

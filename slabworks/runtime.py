@@ -1,6 +1,5 @@
 """The session, the shared working folder and the ways in which jobs cut their lineage."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -40,18 +39,25 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+def reachable(spark: SparkSession, path: str, is_shared: bool = False) -> str:
+    """The path with its scheme, once it is clear that all executors see the same place there.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    On a cluster, a ``file:`` path is each machine's own disk. It is accepted only under
+    ``spark.checkpoint.dir``, or if the caller knows that it ``is_shared``.
     """
+    path, named = qualified(spark, path), spark.conf.get(CHECKPOINT_SETTING, None)
+    is_shared |= bool(named) and f"{path}/".startswith(f"{qualified(spark, named)}/")
+    if path.startswith("file:") and not (is_shared or is_local(spark)):
+        raise ValueError(f"executors may not share {path}; see the setting {CHECKPOINT_SETTING}")
+    return path
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for working data: ``spark.checkpoint.dir``, or else one in the warehouse."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="slabworks-")
-    folder = qualified(spark, folder)
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    default = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    folder = qualified(spark, named) if named else reachable(spark, default)
     if not (context.getCheckpointDir() or "").startswith(folder):
         context.setCheckpointDir(folder)
     return folder

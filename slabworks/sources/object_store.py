@@ -47,7 +47,10 @@ class ObjectStore:
 
     @classmethod
     def at(cls, uri: str, link_base: str | None = None) -> "ObjectStore":
-        """A shared folder, or a bucket that is reached with the machines' own credentials."""
+        """A shared folder, or a bucket that is reached with the machines' own credentials.
+
+        A bare path is taken for a local one, so pass a user's through ``runtime.reachable``.
+        """
         uri = uri.rstrip("/")
         return cls(*locate(uri), link_base or f"{uri}/")
 

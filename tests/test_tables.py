@@ -101,3 +101,11 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in runtime.materialize_as_table(spark.range(1)).inputFiles())
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_takes_a_local_folder_only_if_it_is_known_to_be_shared(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "is_local", lambda spark: False)
+    with pytest.raises(ValueError, match="may not share"):
+        runtime.reachable(spark, "/photos")
+    assert runtime.reachable(spark, "/photos", is_shared=True) == "file:/photos"
+    assert runtime.reachable(spark, runtime.scratch_path(spark, "photos"))
