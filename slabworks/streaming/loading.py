@@ -12,10 +12,10 @@ from slabworks.operators.shaping import split_tables
 from slabworks.plans.upsert import LINE_COLUMNS
 from slabworks.runtime import in_parallel, materialize
 from slabworks.schemas import CATALOG
-from slabworks.sources.csv_pieces import FILE_OPTIONS, FILE_SCHEMA, CsvFolder, scan
+from slabworks.sources.csv_pieces import FILE_OPTIONS, FILE_SCHEMA, CsvFolder
 from slabworks.sources.inputs import no_rows
 from slabworks.sources.tables import Table
-from slabworks.streaming.running import CATCH_UP, Pace, Running, arrival_options, start
+from slabworks.streaming.running import CATCH_UP, Pace, Running, arrival_options, arrivals, start
 
 
 def _catalog_writes(catalog: Catalog, rows: DataFrame, label: str) -> list[Callable]:
@@ -51,7 +51,7 @@ def load_arriving_exports(
     ``bad_records`` what could not be read. A file is entered in the ledger last, when its records
     are in all three tables. Files must appear whole, by a rename or an upload, and under new names.
     """
-    tasks = CsvFolder(spark, exports).tasks
+    source = CsvFolder(spark, exports)
     catalog.create()
     ledger = Table(spark, f"{folder}/ledger", ["file_id"])
     bad_records = Table(spark, f"{folder}/bad_records")
@@ -59,7 +59,7 @@ def load_arriving_exports(
     files = spark.readStream.load(exports, "binaryFile", FILE_SCHEMA, **options)
 
     def apply(batch: DataFrame, label: str) -> None:
-        intake = Intake.of(CsvFolder(spark, exports).pieces(batch))
+        intake = Intake.of(source.pieces_of(batch, arrivals(ledger, folder, label)))
         set_aside = partial(bad_records.append, intake.bad_records(), label)
         in_parallel(spark, set_aside, *_catalog_writes(catalog, intake.records(), label))
         ledger.append(intake.files(), label)
@@ -68,4 +68,4 @@ def load_arriving_exports(
         return ledger.read() if ledger.exists() else no_rows(spark, FILE_REPORT)
 
     tables = [ledger, bad_records, *catalog.tables.values()]
-    return Running(start(scan(files, tasks), apply, tables, folder, pace).query, read_ledger)
+    return Running(start(source.scan(files), apply, tables, folder, pace).query, read_ledger)

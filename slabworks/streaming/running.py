@@ -74,7 +74,7 @@ def start(
     stream keeps its checkpoint in ``folder``, under the result's name.
     """
     spark = changes.sparkSession
-    checkpoint = f"{folder}/_checkpoints/{tables[0].path.rpartition('/')[2]}"
+    checkpoint = _checkpoint(tables[0], folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         stream_id = files.read_json(spark, f"{checkpoint}/metadata")["id"]
@@ -92,6 +92,19 @@ def start(
     return Running(query, tables[0].read)
 
 
+def _checkpoint(result: Table, folder: str) -> str:
+    return f"{folder}/_checkpoints/{result.path.rpartition('/')[2]}"
+
+
+def arrivals(result: Table, folder: str, label: str) -> DataFrame:
+    """The ``path`` of each file in a batch, from the log of a stateless stream's file source."""
+    batch_id = int(label.removeprefix("batch").partition("-")[0])
+    log = f"{_checkpoint(result, folder)}/sources/0/{batch_id}"
+    log += "" if files.exists(result.spark, log) else ".compact"
+    entries = result.spark.read.json(log, "path string, batchId long")
+    return entries.filter(entries.batchId == batch_id).select("path")
+
+
 def append_batch(table: Table, batch: DataFrame, label: str) -> DataFrame:
     """Append a batch to a table, and return it as saved.
 
