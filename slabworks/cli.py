@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from slabworks.cards.cleaning import each_card_once
 from slabworks.catalog.store import AnyCatalog, Catalog, DatabaseCatalog
 from slabworks.crawl.snapshot import take_snapshot
+from slabworks.functions.charsets import FALLBACK_CHARSET
 from slabworks.plans.build import build_from_cards, build_from_pages
 from slabworks.plans.load import load_exports, split_exports
 from slabworks.plans.publish import publish_catalog
@@ -75,7 +76,8 @@ def _catalog(spark: SparkSession, args: Namespace) -> AnyCatalog:
 
 def _crawl(spark: SparkSession, args: Namespace) -> dict:
     """Crawl the listings in the table crawls, and land their pages and photos."""
-    web = LiveWeb(tasks=args.tasks)
+    limits = {"tasks": args.tasks, "slots_per_host": args.per_host}
+    web = LiveWeb(headers=dict(args.header), charset=args.charset, **limits)
     if args.recorded:
         web = RecordedWeb(*_inputs(spark, args, "listing_pages", "image_blobs"))
     requests = take_snapshot(*_inputs(spark, args, "crawls"), web, args.output, growth=args.growth)
@@ -168,6 +170,11 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _header(line: str) -> tuple[str, str]:
+    name, value = line.split(":", 1)
+    return name.strip(), value.strip()
+
+
 def _rule_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--rules",
@@ -225,6 +232,13 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("--recorded", action="store_true", help="replay the responses in INPUT")
     crawl.add_argument("--growth", type=int, default=2, help="how fast waves of pages grow")
     crawl.add_argument("--tasks", type=int, help="tasks that fetch at a time (default: all cores)")
+    crawl.add_argument("--per-host", type=int, default=4, help="requests to one host at a time")
+    crawl.add_argument(
+        "--header", type=_header, action="append", default=[], help="'Name: value'; may be repeated"
+    )
+    crawl.add_argument(
+        "--charset", default=FALLBACK_CHARSET, help="for pages that name none and are not UTF-8"
+    )
     add(_refresh, _rule_options, _store_options, _catalog_options, _database_options)
     add(_build, _rule_options)
     add(_rebuild, _rule_options).add_argument("--crawl", nargs="+", help="only these crawl ids")

@@ -105,14 +105,11 @@ def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every crawl again over the recorded responses; list the requests that each one needs."""
     crawls, pages, photos = read_tables(spark, data_dir, "crawls", "listing_pages", "image_blobs")
-    # A recorded answer costs nobody anything, while every wave costs a scan of the recording.
-    requests = take_snapshot(
-        crawls, RecordedWeb(pages, photos), scratch_path(spark, "snapshot"), growth=1024
-    )
+    requests = take_snapshot(crawls, RecordedWeb(pages, photos), scratch_path(spark, "snapshot"))
     return requests.filter("is_needed").drop("is_needed")
 
 
-def live_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_crawl(spark: SparkSession, data_dir: str, web: LiveWeb = LiveWeb()) -> DataFrame:
     """Crawl every listing over HTTP and land the responses; list each request and its outcome."""
     crawls = read_table(spark, data_dir, "crawls")
-    return take_snapshot(crawls, LiveWeb(), scratch_path(spark, "snapshot"))
+    return take_snapshot(crawls, web, scratch_path(spark, "snapshot"))

@@ -1,23 +1,28 @@
 """Crawling many listings at once and landing their pages and photos.
 
 All running crawls advance together in waves. What to request next is always worked out from what
-has landed, so a restart carries on where the last run stopped and requests nothing twice.
+has landed, so a restart carries on where the last run stopped. It requests nothing twice, except
+the pages at which a site told a crawl to slow down.
 """
 
 import logging
+import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabworks.crawl.extraction import PRODUCT_CARDS, only_fields, parse_pages
 from slabworks.crawl.pagination import crawl_stops, page_requests, with_stops
+from slabworks.functions.charsets import FALLBACK_CHARSET
 from slabworks.functions.markup import Layout
 from slabworks.functions.values import byte_count, is_filled, sha256
 from slabworks.operators.joins import balanced_join
+from slabworks.operators.keyed import last_per_key
+from slabworks.operators.sequences import with_position
 from slabworks.operators.shaping import require_columns, stamp_batch
 from slabworks.runtime import materialize, materialize_as_table, measured
 from slabworks.sources.tables import Table
-from slabworks.sources.web import PAGE_KEY, Web
+from slabworks.sources.web import PAGE_KEY, THROTTLED, Web, decode_bodies
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +53,7 @@ def take_snapshot(
     page_table = Table(spark, f"{folder}/listing_pages")
     stops = _land_pages(seeds, web, page_table, only_fields(layout, "image_url"), growth)
 
-    pages = with_stops(page_table.read(), stops)
+    pages = with_stops(_latest(page_table), stops)
     shown = materialize(
         pages.filter("is_kept")
         .select("crawl_id", F.explode("image_urls").alias("image_url"))
@@ -71,11 +76,20 @@ def take_snapshot(
 def land_photos(urls: DataFrame, web: Web, path: str) -> DataFrame:
     """Fetch those of the distinct ``urls`` that the table at ``path`` lacks; return the table."""
     table = Table(urls.sparkSession, path)
-    wanted = _not_yet_in(table, urls.select("image_url"), "image_url")
-    table.append(web.get_photos(wanted).withColumns(_receipt(["image_url"], "image_bytes")))
+    wanted = _with_fetch_ids(_not_yet_in(table, urls.select("image_url"), "image_url"))
+    table.append(web.get_photos(wanted).withColumns(_receipt("image_bytes")))
     return table.read()
 
 
+def land_decoded(responses: DataFrame, path: str, charset: str = FALLBACK_CHARSET) -> DataFrame:
+    """Replace the table at ``path`` by raw page responses as text, ready for card extraction."""
+    return Table(responses.sparkSession, path).replace(decode_bodies(responses, charset))
+
+
+def _latest(pages: Table) -> DataFrame:
+    return last_per_key(pages.read().drop("html"), PAGE_KEY, ["fetch_id"])
+
+
 def _not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
     return rows.join(table.read(), key, "left_anti") if table.exists() else rows
 
@@ -83,21 +97,25 @@ def _not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
 def _land_pages(seeds: DataFrame, web: Web, table: Table, layout: Layout, growth: int) -> DataFrame:
     """Append waves of pages to the table until no crawl goes on; return where each stopped."""
 
-    def land(running: DataFrame) -> None:
+    def land(running: DataFrame, growth: int = growth) -> None:
         last = F.least((F.col("stop_page").cast("bigint") - 1) * growth + 1, "max_pages")
         requests = page_requests(running, "stop_page", last).select(*PAGE_KEY, "url", "base_url")
         table.append(
-            parse_pages(web.get_pages(requests), layout, keep_html=True)
+            parse_pages(web.get_pages(_with_fetch_ids(requests)), layout, keep_html=True)
             .withColumn("image_urls", F.array_distinct("cards.image_url"))
-            .withColumns({**_receipt(PAGE_KEY, "html"), "landed_at": F.localtimestamp()})
+            .withColumns({**_receipt("html"), "landed_at": F.localtimestamp()})
             .drop("cards", "base_url")
         )
 
-    if not table.exists():
+    if table.exists():
+        refused = _latest(table).filter(F.col("status") == THROTTLED)
+        refused = refused.selectExpr("crawl_id", "page_no AS stop_page")
+        land(crawl_stops(_latest(table)).join(refused, refused.columns).join(seeds, "crawl_id"), 1)
+    else:
         land(seeds.withColumn("stop_page", F.lit(1)))
     goes_on = F.expr("stop_reason = 'missing' AND stop_page <= max_pages")
     while True:
-        known = seeds.join(crawl_stops(table.read()), "crawl_id", "left")
+        known = seeds.join(crawl_stops(_latest(table)), "crawl_id", "left")
         stops = known.fillna({"stop_page": 1, "stop_reason": "missing"})
         stops, counts = measured(materialize_as_table, stops, running=F.count_if(goes_on))
         if not counts["running"]:
@@ -106,10 +124,18 @@ def _land_pages(seeds: DataFrame, web: Web, table: Table, layout: Layout, growth
         land(stops.filter(goes_on))
 
 
-def _receipt(key: list[str], body: str) -> dict[str, Column]:
-    """A snapshot requests everything once, so a hash of the request serves as its fetch id."""
+def _with_fetch_ids(requests: DataFrame) -> DataFrame:
+    """Number distinct requests on from the present nanosecond.
+
+    No request is as short as that, so ids never repeat and later waves and snapshots have higher.
+    """
+    block = F.pmod(F.xxhash64(*requests.columns), F.lit(4096))
+    numbered = with_position(requests, [], requests.columns, block)
+    return numbered.withColumn("fetch_id", F.col("position") + time.time_ns()).drop("position")
+
+
+def _receipt(body: str) -> dict[str, Column]:
     return {
-        "fetch_id": F.xxhash64(*key),
         "fetched_at": F.localtimestamp(),
         "n_bytes": byte_count(body),
         "sha256": sha256(body),

@@ -1,8 +1,13 @@
 """The means of fetching: live HTTP, or responses that were recorded earlier."""
 
+import codecs
+import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 from http.client import HTTPException
+from threading import Semaphore, Thread
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
@@ -11,19 +16,41 @@ from urllib.request import Request, urlopen
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slabworks.functions.charsets import FALLBACK_CHARSET, decode_page
+from slabworks.functions.links import host
 from slabworks.operators.keyed import last_per_key
 from slabworks.operators.rowwise import derive
+from slabworks.operators.sieve import with_bulk
+from slabworks.runtime import materialize_as_table
 from slabworks.schemas import BYTES, INT, TEXT, struct_of
 
 OK = 200
+THROTTLED = 429
 PAGE_KEY = ["crawl_id", "page_no"]
 
+# The keywords are English, so English pages are asked for.
+DEFAULT_HEADERS = {"User-Agent": "slabworks", "Accept-Language": "en-US,en;q=0.5"}
+
 
 def if_ok(body: str) -> Column:
     """The column ``body`` where ``status`` is 200. The body of an error is not content."""
     return F.when(F.col("status") == OK, F.col(body)).alias(body)
 
 
+def decode_bodies(responses: DataFrame, fallback: str = FALLBACK_CHARSET) -> DataFrame:
+    """Replace each ``body``, and the ``charset`` that its response named, by what they come to.
+
+    That is the ``html``, its ``charset`` and what it was ``found_by``; all null without a body.
+    """
+
+    def decode(body: bytes | None, named: str | None) -> tuple | None:
+        return None if body is None else decode_page(body, named, fallback)
+
+    codecs.lookup(fallback)
+    inputs, outputs = ["body", "charset"], struct_of(html=TEXT, charset=TEXT, found_by=TEXT)
+    return derive(responses, decode, inputs, outputs, drop=inputs)
+
+
 class Web(Protocol):
     """Answers a table of requests with one try each. A null status means there was no answer."""
 
@@ -43,19 +70,35 @@ class RecordedWeb:
 
     def get_pages(self, requests: DataFrame) -> DataFrame:
         """See :class:`Web`."""
-        return self._answer(requests, self.pages, PAGE_KEY, "html")
+        return self._answer_pages(requests)
 
     def get_photos(self, requests: DataFrame) -> DataFrame:
         """See :class:`Web`."""
-        return self._answer(requests, self.photos, ["image_url"], "image_bytes")
+        return self._answer_photos(requests)
+
+    @cached_property
+    def _answer_pages(self) -> Callable[[DataFrame], DataFrame]:
+        return _replay(self.pages, PAGE_KEY, "html")
 
-    @staticmethod
-    def _answer(requests: DataFrame, fetches: DataFrame | None, key: list[str], body: str):
-        if fetches is None:
-            raise ValueError(f"no fetches with {body} were recorded")
-        answers = fetches.select(*key, "fetch_id", "status", if_ok(body))
-        latest = last_per_key(answers, key, ["fetch_id"]).drop("fetch_id")
-        return requests.join(latest, key, "left")
+    @cached_property
+    def _answer_photos(self) -> Callable[[DataFrame], DataFrame]:
+        return _replay(self.photos, ["image_url"], "image_bytes")
+
+
+def _replay(fetches: DataFrame | None, key: list[str], body: str) -> Callable:
+    """The latest fetches are found once, without their bodies. Only those asked for then move."""
+    if fetches is None:
+        raise ValueError(f"no fetches with {body} were recorded")
+    fetches = fetches.withColumnRenamed("fetch_id", "_recorded")
+    narrow = fetches.select(*key, "_recorded", "status")
+    latest = materialize_as_table(last_per_key(narrow, key, ["_recorded"]))
+    bodies = fetches.select("_recorded", if_ok(body))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        matched = requests.join(latest, key, "left")
+        return with_bulk(matched, bodies, "_recorded", spread_by=key).drop("_recorded")
+
+    return answer
 
 
 class Response(NamedTuple):
@@ -73,9 +116,16 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Response:
         raise ValueError(f"not an HTTP URL: {url}")
     path, query = (quote(part, "%/:=&?~+!$,;'@()*[]") for part in (parts.path, parts.query))
     request = Request(parts._replace(path=path, query=query).geturl(), headers=dict(headers))
+    deadline, body = time.monotonic() + timeout, bytearray()
     try:
         with urlopen(request, timeout=timeout) as answer:
-            return Response(answer.status, answer.read(), answer.headers.get_content_charset())
+            while part := answer.read1(1 << 16):
+                body += part
+                if time.monotonic() > deadline:
+                    raise TimeoutError(url)
+            # The last read raises if the body is shorter than announced.
+            body += answer.read()
+            return Response(answer.status, bytes(body), answer.headers.get_content_charset())
     except HTTPError as refusal:
         with refusal:
             return Response(refusal.code)
@@ -83,50 +133,68 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Response:
 
 @dataclass(frozen=True)
 class LiveWeb:
-    """Fetches from the executors, with at most ``tasks`` × ``threads`` requests under way.
+    """Fetches from the executors, in ``tasks`` (one per core) of ``threads`` each.
 
-    ``tasks`` defaults to the number of cores. Pages are decoded by the charset that their
-    response names, or else by ``charset``.
+    However large the cluster, a host has at most ``slots_per_host`` requests under way, and a slot
+    that is told to slow down waits for ``pause`` seconds. A request that is not complete within
+    ``timeout`` seconds has no answer. ``headers`` are added to the defaults or replace them.
+    ``charset`` is for pages that name none and are not UTF-8.
     """
 
     timeout: float = 10.0
-    headers: Mapping[str, str] = field(default_factory=lambda: {"User-Agent": "slabworks"})
-    charset: str = "utf-8"
+    headers: Mapping[str, str] = field(default_factory=dict)
+    charset: str = FALLBACK_CHARSET
     tasks: int | None = None
     threads: int = 4
+    slots_per_host: int = 4
+    pause: float = 5.0
     transport: Callable[[str, Mapping[str, str], float], Response] = http_get
 
     def get_pages(self, requests: DataFrame) -> DataFrame:
         """See :class:`Web`."""
-        outputs = struct_of(status=INT, html=TEXT)
-        dealt = self._deal(requests, "url")
-        return derive(dealt, self._page, ["url", "base_url"], outputs, threads=self.threads)
+        return decode_bodies(self._fetch(requests, "url", "base_url"), self.charset)
 
     def get_photos(self, requests: DataFrame) -> DataFrame:
         """See :class:`Web`."""
-        outputs = struct_of(status=INT, image_bytes=BYTES)
-        dealt = self._deal(requests, "image_url")
-        return derive(dealt, self._photo, ["image_url"], outputs, threads=self.threads)
+        answered = self._fetch(requests, "image_url")
+        return answered.drop("charset").withColumnRenamed("body", "image_bytes")
 
-    def _deal(self, requests: DataFrame, url: str) -> DataFrame:
+    def _fetch(self, requests: DataFrame, url: str, *referer: str) -> DataFrame:
+        """All requests of a slot go to one task, whose threads take turns at it."""
         tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        return requests.repartition(tasks, *dict.fromkeys([url, *requests.columns]))
-
-    def _get(self, url: str, **headers: str) -> Response | None:
-        try:
-            return self.transport(url, {**headers, **self.headers}, self.timeout)
-        except (HTTPException, OSError, ValueError):
-            return None
-
-    def _photo(self, url: str) -> tuple[int, bytes | None] | None:
-        answer = self._get(url)
-        return answer and (answer.status, answer.body if answer.status == OK else None)
-
-    def _page(self, url: str, base_url: str) -> tuple[int, str | None] | None:
-        answer = self._get(url, Referer=quote(base_url, "%/:=&?"))
-        if answer is None or answer.status != OK:
-            return answer and (answer.status, None)
+        slot = F.xxhash64(host(url), F.pmod(F.xxhash64(url), F.lit(self.slots_per_host)))
+        dealt = requests.withColumn("_slot", slot).repartition(tasks, "_slot")
+        return derive(
+            dealt.sortWithinPartitions(F.hash(url)),
+            partial(self._get, {}),
+            ["_slot", url, *referer],
+            struct_of(status=INT, body=BYTES, charset=TEXT),
+            drop=["_slot"],
+            threads=self.threads,
+        )
+
+    def _get(self, turns: dict, slot: int, url: str, referer: str = "") -> tuple | None:
+        headers = DEFAULT_HEADERS | ({"Referer": quote(referer, "%/:=&?")} if referer else {})
+        headers |= {name.title(): value for name, value in self.headers.items()}
+        with turns.setdefault(slot, Semaphore()):
+            try:
+                answer = _within(self.timeout, partial(self.transport, url, headers, self.timeout))
+            except (HTTPException, OSError, ValueError):
+                return None
+            if answer.status == THROTTLED:
+                time.sleep(self.pause)
+        return answer.status, answer.body if answer.status == OK else None, answer.charset
+
+
+def _within(seconds: float, call: Callable[[], Response]) -> Response:
+    """A socket's timeout starts anew with every byte, so the deadline is kept from outside."""
+    outcome = Future()
+
+    def run() -> None:
         try:
-            return OK, answer.body.decode(answer.charset or self.charset, "replace")
-        except (LookupError, ValueError):
-            return OK, answer.body.decode(self.charset, "replace")
+            outcome.set_result(call())
+        except Exception as error:
+            outcome.set_exception(error)
+
+    Thread(target=run, daemon=True).start()
+    return outcome.result(seconds)

@@ -1,5 +1,6 @@
 """Extraction, pagination and crawling."""
 
+import time
 from collections import Counter
 from datetime import timedelta
 from email import message_from_string
@@ -14,12 +15,14 @@ import pytest
 from slabworks.crawl import queries
 from slabworks.crawl.extraction import PRODUCT_CARDS
 from slabworks.crawl.pagination import crawl_stops
-from slabworks.crawl.snapshot import take_snapshot
+from slabworks.crawl.snapshot import land_photos, take_snapshot
+from slabworks.functions.charsets import decode_page
+from slabworks.photos.content import changed_photos
 from slabworks.sources.inputs import read_table
 from slabworks.sources.tables import Table
 from slabworks.sources.web import LiveWeb, Response, http_get
 from tests.support import brute_force
-from tests.support.data import assert_same_rows, frame, rows_of, tuples_of
+from tests.support.data import Data, assert_same_rows, frame, rows_of, tuples_of
 
 
 @pytest.mark.parametrize("query", [queries.explode_cards, queries.extract_card_fields])
@@ -178,6 +181,67 @@ def test_pages_past_the_end_are_marked_and_bring_no_photos(spark, tmp_path):
     assert {url for url in needed if needed[url]} == {"1299", "1299/2", "photo/0", "photo/1"}
 
 
+def test_photos_that_change_between_snapshots_are_noticed(spark, tmp_path):
+    def snapshot(name, **answers):
+        web = LiveWeb(transport=lambda url, headers, timeout: Response(*answers[url]))
+        return land_photos(frame(spark, "image_url string", zip(answers)), web, f"{tmp_path}/{name}")
+
+    first = snapshot("first", a=(200, b"old"), b=(200, b"old"), c=(200, b"old"), d=(404,))
+    both = first.union(snapshot("second", a=(200, b"new"), b=(404,), c=(200, b"old"), d=(200, b"new")))
+    assert both.select("fetch_id").distinct().count() == 8
+    assert tuples_of(changed_photos(both).select("image_url", "change", "last_sha256")) == [
+        ("a", "replaced", brute_force.digest(b"new")),
+        ("b", "withdrawn", None),
+    ]
+
+
+def test_a_live_crawl_limits_each_host_and_waits_for_no_endless_answer(spark, tmp_path):
+    journal = tmp_path / "journal"
+
+    def made_up_sites(url, headers, timeout):
+        assert (headers["Accept-Language"], headers["User-Agent"]) == ("en-US,en;q=0.5", "own")
+        started = time.time()
+        time.sleep(600 if "endless" in url else 0.05)
+        with journal.open("a") as notes:
+            notes.write(f"{started} {time.time()}\n")
+        return Response(200, b"no list")
+
+    urls = [f"https://busy.example/{n}" for n in range(30)] + ["https://endless.example/"]
+    crawls = [{"crawl_id": url, "base_url": url, "max_pages": 9} for url in urls]
+    web = LiveWeb(2, {"user-agent": "own"}, slots_per_host=2, transport=made_up_sites)
+    log = queries.live_crawl(spark, Data.write(tmp_path, {"crawls": crawls}).folder, web)
+    assert Counter(row["status"] for row in rows_of(log)) == {200: 30, None: 1}
+    spans = [tuple(map(float, line.split())) for line in journal.read_text().splitlines()]
+    assert max(sum(start <= at < end for start, end in spans) for at, _ in spans) <= 2
+
+
+def test_a_restart_goes_on_where_a_site_said_to_slow_down(spark, tmp_path):
+    crawls, folder = seeds(spark, _21=9), f"{tmp_path}/snapshot"
+    take_snapshot(crawls, LiveWeb(pause=0, transport=lambda *_: Response(429)), folder)
+    log = take_snapshot(crawls, made_up_site(tmp_path / "journal"), folder, growth=1)
+    assert tuples_of(log.filter("kind = 'page'")["url", "status"]) == [("21", 200), ("21/2", 200)]
+
+
+@pytest.mark.parametrize(
+    ("text", "encoding", "named", "charset", "found_by"),
+    [
+        ("<meta charset=koi8-r>Плита", "utf-16", "ascii", "utf-16le", "bom"),
+        ("Плита", "utf-8-sig", None, "utf-8", "bom"),
+        ("<meta charset=utf-8>Плита", "koi8-r", "KOI8-R", "koi8-r", "header"),
+        ("<META CHARSET='CP1251'><meta charset=gbk>Плита", "cp1251", "x", "windows-1251", "meta"),
+        ('<meta content="text/html; charset=gb18030">石板', "gb18030", None, "gb18030", "meta"),
+        ("<meta charset=utf-16>Плита", "utf-8", None, "utf-8", "default"),
+        ("<meta charset=hex>Dalle polie é", "cp1252", None, "windows-1252", "default"),
+    ],
+)
+def test_the_charset_of_a_page(text, encoding, named, charset, found_by):
+    assert decode_page(text.encode(encoding), named) == (text, charset, found_by)
+
+
+def test_another_fallback_charset_and_bytes_that_it_lacks():
+    assert decode_page(b"\x98\xcf", fallback="cp1251") == ("\ufffdП", "windows-1251", "default")
+
+
 def test_crawled_urls_cannot_read_local_files():
     with pytest.raises(ValueError):
         http_get(Path(__file__).as_uri(), {}, 1)
