@@ -17,11 +17,12 @@ from slabworks.catalog.store import AnyCatalog, Catalog, DatabaseCatalog
 from slabworks.crawl.snapshot import take_snapshot
 from slabworks.functions.charsets import FALLBACK_CHARSET
 from slabworks.plans.build import build_from_cards, build_from_pages
-from slabworks.plans.load import load_exports, split_exports
+from slabworks.plans.load import load_exports, load_split, split_exports
 from slabworks.plans.publish import publish_catalog
 from slabworks.plans.refresh import refresh
 from slabworks.plans.upsert import upsert_lines
-from slabworks.publishing.uploads import Publisher
+from slabworks.publishing.repairs import repair_links
+from slabworks.publishing.uploads import Publisher, outcome_counts
 from slabworks.rules import DEFAULT_RULES, Rules
 from slabworks.runtime import build_session, reachable
 from slabworks.schemas import INPUT_TABLES, WIDE
@@ -57,14 +58,16 @@ def _inputs(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame
     return read_tables(spark, args.input, *names, check=True)
 
 
-def _publisher(spark: SparkSession, args: Namespace) -> Publisher:
+def _store(spark: SparkSession, args: Namespace) -> ObjectStore:
     if args.s3_endpoint:
-        store = ObjectStore.s3(args.s3_endpoint, args.store, link_base=args.link_base)
-    else:
-        folder = reachable(spark, args.store or f"{args.output}/store", args.store_is_shared)
-        store = ObjectStore.at(folder, args.link_base)
+        return ObjectStore.s3(args.s3_endpoint, args.store, link_base=args.link_base)
+    folder = reachable(spark, args.store or f"{args.output}/store", args.store_is_shared)
+    return ObjectStore.at(folder, args.link_base)
+
+
+def _publisher(spark: SparkSession, args: Namespace) -> Publisher:
     stored = _inputs(spark, args, "stored_objects")[0] if args.keep_stored else None
-    return Publisher(store, stored, overwrite=not args.no_overwrite)
+    return Publisher(_store(spark, args), stored, overwrite=not args.no_overwrite)
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> AnyCatalog:
@@ -110,6 +113,14 @@ def _publish(spark: SparkSession, args: Namespace) -> dict:
     return publish_catalog(waiting, _publisher(spark, args), args.output, fetches).counts
 
 
+def _repair_links(spark: SparkSession, args: Namespace) -> dict:
+    """Upload the catalog's photos that the store lacks, and update their links."""
+    inputs = _inputs(spark, args, "stored_objects", "image_blobs")
+    repairs = repair_links(_catalog(spark, args), *inputs, _store(spark, args), args.output)
+    counts = outcome_counts("repaired", "no_photo", "failed")
+    return repairs.agg(*[count.alias(name) for name, count in counts.items()]).first().asDict()
+
+
 def _split(spark: SparkSession, args: Namespace) -> dict:
     """Split a folder of wide CSV files into the images, main and details CSV tables."""
     return split_exports(spark, args.input, args.output)
@@ -120,6 +131,11 @@ def _load(spark: SparkSession, args: Namespace) -> dict:
     return load_exports(spark, args.input, _catalog(spark, args), args.output)
 
 
+def _load_tables(spark: SparkSession, args: Namespace) -> dict:
+    """Load the images, main and details CSV tables into the catalog, under their own ids."""
+    return load_split(spark, args.input, _catalog(spark, args), args.output)
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> dict:
     """Merge the keyed lines of the table load_rows into the catalog."""
     return upsert_lines(*_inputs(spark, args, "load_rows"), _catalog(spark, args))
@@ -191,6 +207,10 @@ def _store_options(command: argparse.ArgumentParser) -> None:
     )
     command.add_argument("--s3-endpoint", help="S3-compatible service; --store names the bucket")
     command.add_argument("--link-base", help="prefix of the public links to the photos")
+
+
+def _publishing_options(command: argparse.ArgumentParser) -> None:
+    _store_options(command)
     command.add_argument(
         "--keep-stored", action="store_true", help="reuse the objects in the table stored_objects"
     )
@@ -218,7 +238,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
 
     def add(run: Callable, *option_groups: Callable, **first: Sequence[str]):
-        command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+        title = run.__name__[1:].replace("_", "-")
+        command = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for name, choices in first.items():
             command.add_argument(name, choices=choices, metavar=name, help=", ".join(choices))
@@ -239,14 +260,16 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument(
         "--charset", default=FALLBACK_CHARSET, help="for pages that name none and are not UTF-8"
     )
-    add(_refresh, _rule_options, _store_options, _catalog_options, _database_options)
+    add(_refresh, _rule_options, _publishing_options, _catalog_options, _database_options)
     add(_build, _rule_options)
     add(_rebuild, _rule_options).add_argument("--crawl", nargs="+", help="only these crawl ids")
-    add(_publish, _store_options)
+    add(_publish, _publishing_options)
+    add(_repair_links, _store_options, _catalog_options, _database_options)
     add(_split)
     add(_load, _catalog_options, _database_options)
+    add(_load_tables, _catalog_options, _database_options)
     add(_upsert, _catalog_options, _database_options)
-    stream = add(_stream, _rule_options, _store_options, _catalog_options, job=_STREAMS)
+    stream = add(_stream, _rule_options, _publishing_options, _catalog_options, job=_STREAMS)
     stream.add_argument("--every", help="e.g. '1 minute' (default: catch up, then stop)")
     stream.add_argument("--files-per-batch", type=int)
     add(_query, name=list(named_queries()))

@@ -9,11 +9,13 @@ from slabworks.functions.values import byte_count
 from slabworks.photos.content import attach_photos, current_photos
 from slabworks.plans.publish import publish_catalog
 from slabworks.publishing import reports
+from slabworks.publishing.repairs import repair_links
 from slabworks.publishing.uploads import route, with_object_keys
 from slabworks.runtime import scratch_path
-from slabworks.sandbox import LINK_BASE, folder_publisher
+from slabworks.sandbox import LINK_BASE, catalog_copy, folder_publisher
 from slabworks.schemas import CARD_KEY, WIDE
 from slabworks.sources.inputs import read_table, read_tables
+from slabworks.sources.object_store import ObjectStore
 from slabworks.sources.tables import Table
 
 
@@ -82,6 +84,14 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.store_problems(images, stored, LINK_BASE)
 
 
+def repair_photo_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload the catalog's photos that never arrived, were lost or are empty, and relink them."""
+    folder = scratch_path(spark, "repair")
+    inputs = read_tables(spark, data_dir, "stored_objects", "image_blobs", check=True)
+    store = ObjectStore.at(f"{folder}/store", LINK_BASE)
+    return repair_links(catalog_copy(spark, data_dir, folder), *inputs, store, folder)
+
+
 def upload_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the photo store refused writes to many objects at a stretch, and how many."""
     return reports.outages(read_table(spark, data_dir, "upload_errors"))

@@ -9,9 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
+from slabworks.catalog.store import Catalog
 from slabworks.operators.shaping import SchemaError
 from slabworks.photos.content import attach_photos
 from slabworks.plans.publish import publish_catalog
+from slabworks.publishing.repairs import repair_links
 from slabworks.publishing.reports import outages
 from slabworks.publishing.uploads import Publisher
 from slabworks.schemas import CSV_LABELS
@@ -19,6 +21,8 @@ from slabworks.sources.object_store import ObjectStore, locate, put_all, put_obj
 from slabworks.sources.tables import Table
 from tests.support import brute_force
 from tests.support.data import frame, input_frame, tuples_of
+from tests.support.faults import Stop, stop_at
+from tests.support.pictures import fetches_of
 
 
 def objects_in(folder: Path) -> dict[str, bytes]:
@@ -156,3 +160,23 @@ def test_an_outage_over_midnight_is_one_outage(spark):
         (night, datetime(2026, 1, 1, 0, 2, 6), 18, 18),
         (noon, datetime(2026, 1, 1, 12, 2, 42), 10, 10),
     ]
+
+
+def test_a_repair_survives_a_stop_and_a_second_one_finds_nothing(spark, tmp_path, store):
+    rows = [("1", "a", None), ("2", "none", "link/lost"), ("3", "b", "link/lost")]
+    rows += [("4", "a", "link/lost"), ("5", "none", "link/empty"), ("6", "a", "link/fine")]
+    catalog, columns = Catalog(spark, str(tmp_path)), "id string, image_url string, image_link string"
+    catalog.upsert({"images": frame(spark, columns, rows)})
+    sizes = [{"object_key": "empty", "size_bytes": 0}, {"object_key": "fine", "size_bytes": 1}]
+    fetches = input_frame(spark, "image_blobs", fetches_of(a=b"A", b=b"B"))
+
+    def repair(stored):
+        return tuples_of(repair_links(catalog, stored, fetches, store, str(tmp_path))["id", "outcome"])
+
+    with stop_at("catalog_images"), pytest.raises(Stop):
+        repair(input_frame(spark, "stored_objects", sizes))
+    outcomes = repair(input_frame(spark, "stored_objects", sizes))
+    assert outcomes == [*((n, "repaired") for n in "1234"), ("5", "no_photo")]
+    assert objects_in(tmp_path / "store") == {"images/1.jpg": b"A", "lost": b"B"}
+    assert tuples_of(catalog.read()["images"]) == [("1", "a", "link/images/1.jpg"), *rows[1:]]
+    assert repair(Table(spark, f"{tmp_path}/stored_objects").read()) == [("5", "no_photo")]
