@@ -6,6 +6,7 @@ parallel, and pass only a row or two per block through the window over the whole
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,25 +38,28 @@ def with_neighbours(
     order_by: Sequence[str],
     block: Column,
     columns: Sequence[str],
+    within: Column | None = None,
 ) -> DataFrame:
     """Add ``previous`` and ``next``: structs of ``columns`` from the key's adjacent rows.
 
-    They are null at the ends. The order must have no ties.
+    They are null at the ends. The order must have no ties. If one block may be too large,
+    ``within`` names smaller blocks inside it.
     """
     value = F.struct(*columns)
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order_by)
-    in_key = Window.partitionBy(*keys).orderBy(*order_by)
-    local = rows.withColumn("_block", block).withColumns(
-        {"previous": F.lag(value).over(in_block), "next": F.lead(value).over(in_block)}
-    )
     is_inside = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    edges = local.filter(~is_inside).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(value).over(in_key)),
-            "next": F.coalesce("next", F.lead(value).over(in_key)),
-        }
-    )
-    return local.filter(is_inside).unionByName(edges).drop("_block")
+    edges, settled = rows.withColumns({"previous": F.lit(None), "next": F.lit(None)}), []
+    for level in [*([] if within is None else [[within]]), [block], []]:
+        window = Window.partitionBy(*keys, *level).orderBy(*order_by)
+        edges = edges.withColumns(
+            {
+                "previous": F.coalesce("previous", F.lag(value).over(window)),
+                "next": F.coalesce("next", F.lead(value).over(window)),
+            }
+        )
+        if level:
+            settled.append(edges.filter(is_inside))
+            edges = edges.filter(~is_inside)
+    return reduce(DataFrame.union, settled, edges)
 
 
 def with_running(

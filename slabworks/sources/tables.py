@@ -7,7 +7,8 @@ longer needed are listed by :meth:`Table.superseded`. A table has one writer at
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,26 +22,40 @@ from slabworks.sources import files
 
 DELETED = "_deleted"
 
+_BUCKETS = 1024
+_MARKERS_PER_FOLDER = 256
+
 
 class _Commit(NamedTuple):
     folder: str
     kind: str
     label: str
 
+    @property
+    def number(self) -> int:
+        return int(self.folder.partition("-")[0])
+
 
 class Table:
-    """Parquet rows under ``path``. With a ``key``, appended rows replace those of the same key."""
+    """Parquet rows under ``path``. With a ``key``, appended rows replace those of the same key.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    With ``looked_up_by``, files are sorted by a hash bucket of that column. A read that matches a
+    few of its values then skips nearly all pages, by Parquet's own statistics.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), looked_up_by: str = ""
+    ):
         self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
+        self._bucket = f"int(pmod(xxhash64({looked_up_by}), {_BUCKETS}))" if looked_up_by else ""
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._commits())
+        return any(self._newest_first())
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has been committed."""
-        return any(commit.label == label for commit in self._commits())
+        """Whether one of the last few hundred writes had this label."""
+        return bool(self._labelled(label))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -49,12 +64,12 @@ class Table:
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` at a cost that does not depend on the table's size; return them as written.
 
-        A label that was committed before is not written again, which makes a replay harmless. In
+        A label that the table :meth:`has` is not written again, which makes a replay harmless. In
         a keyed table, a row whose ``_deleted`` column is true removes its key.
         """
         if self.key and DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        done = [commit for commit in self._commits() if label and commit.label == label]
+        done = label and self._labelled(label)
         written = self._load_commits(done) if done else self._commit(rows, "added", label)
         return written.drop(DELETED)
 
@@ -62,9 +77,13 @@ class Table:
         """The current rows, or only those that agree with ``matching`` on its (key) columns."""
         live = self._live()
         key = self._marker(live[-1])["key"]
+        wanted = "true"
+        if matching is not None and self._bucket:
+            (buckets,) = matching.selectExpr(f"collect_set({self._bucket})").first()
+            wanted = f"_bucket IN ({', '.join(map(str, buckets or [-1]))})"
 
         def load(commits: list[_Commit], *extra) -> DataFrame:
-            rows = self._load_commits(commits).select("*", *extra)
+            rows = self._load_commits(commits, wanted, *extra)
             if matching is None:
                 return rows
             spread_by = key or rows.columns
@@ -78,7 +97,7 @@ class Table:
         rows = last_per_key(changes, key, ["_file"]).filter(~F.col(DELETED)).drop("_file", DELETED)
         if len(added) == len(live):
             return rows
-        base, changed = load(live[:1]), self._load_commits(added).select(*key)
+        base, changed = load(live[:1]), self._load_commits(added, wanted).select(*key)
         same_key = [base[name].eqNullSafe(changed[name]) for name in key]
         return base.join(changed, same_key, "left_anti").unionByName(rows)
 
@@ -108,14 +127,17 @@ class Table:
         return [f"{self.path}/{name}" for name in names if name < live[-1] and name not in live]
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        if self._bucket:
+            ordered = rows.withColumn("_bucket", F.expr(self._bucket)).sortWithinPartitions("_bucket")
+            ordered.write.option("parquet.page.row.count.limit", 2_000).parquet(folder)
+        else:
+            rows.write.parquet(folder)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        earlier = self._commits()
-        number = int(earlier[-1].folder.partition("-")[0]) + 1 if earlier else 0
+        number = next((commit.number + 1 for commit in self._newest_first()), 0)
         commit = _Commit(f"{number:08d}-{uuid.uuid4().hex[:8]}", kind, label)
         folder = f"{self.path}/{commit.folder}"
         self._save(rows, folder)
@@ -123,23 +145,34 @@ class Table:
         files.write_json(self.spark, self._marker_path(commit), marker)
         return self._load([folder], rows.schema)
 
-    def _commits(self) -> list[_Commit]:
-        names = files.names_in(self.spark, f"{self.path}/_commits")
-        return [_Commit(*name.removesuffix(".json").split(".", 2)) for name in names]
+    def _newest_first(self) -> Iterator[_Commit]:
+        """Markers lie in numbered subfolders, so that the old ones need not be listed."""
+        for part in reversed(files.names_in(self.spark, f"{self.path}/_commits")):
+            for name in reversed(files.names_in(self.spark, f"{self.path}/_commits/{part}")):
+                yield _Commit(*name.removesuffix(".json").split(".", 2))
+
+    def _labelled(self, label: str) -> list[_Commit]:
+        return [c for c in islice(self._newest_first(), _MARKERS_PER_FOLDER) if c.label == label]
 
     def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        if not commits:
+        live = []
+        for commit in self._newest_first():
+            live.append(commit)
+            if commit.kind == "whole":
+                break
+        if not live:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        wholes = [at for at, commit in enumerate(commits) if commit.kind == "whole"]
-        return commits[max(wholes, default=0) :]
+        return live[::-1]
 
     def _marker_path(self, commit: _Commit) -> str:
-        return f"{self.path}/_commits/{'.'.join(commit)}.json"
+        part = commit.number // _MARKERS_PER_FOLDER
+        return f"{self.path}/_commits/part{part:06d}/{'.'.join(commit)}.json"
 
     def _marker(self, commit: _Commit) -> dict:
         return files.read_json(self.spark, self._marker_path(commit))
 
-    def _load_commits(self, commits: list[_Commit]) -> DataFrame:
+    def _load_commits(self, commits: list[_Commit], wanted: str = "true", *extra) -> DataFrame:
         schema = StructType.fromJson(self._marker(commits[-1])["schema"])
-        return self._load([f"{self.path}/{commit.folder}" for commit in commits], schema)
+        folders = [f"{self.path}/{commit.folder}" for commit in commits]
+        rows = self._load(folders, schema.add("_bucket", "integer") if self._bucket else schema)
+        return rows.filter(wanted).select("*", *extra).drop("_bucket")

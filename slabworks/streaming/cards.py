@@ -43,8 +43,8 @@ def keep_colors(
     """
     spark = cards.sparkSession
     colors = Table(spark, f"{folder}/card_colors", CARD_KEY)
-    dependents = Table(spark, f"{folder}/cards_by_photo")
-    analyses = Table(spark, f"{folder}/photo_colors")
+    dependents = Table(spark, f"{folder}/cards_by_photo", looked_up_by="image_url")
+    analyses = Table(spark, f"{folder}/photo_colors", looked_up_by="image_url")
     card = [*CARD_KEY, "color", "image_url"]
     # Photos are measured as they arrive. They need no state, as the highest fetch id decides.
     measure = color_measure(rules)

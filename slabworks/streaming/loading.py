@@ -55,7 +55,7 @@ def load_arriving_exports(
     catalog.create()
     ledger = Table(spark, f"{folder}/ledger", ["file_id"])
     bad_records = Table(spark, f"{folder}/bad_records")
-    options = FILE_OPTIONS | arrival_options(files_per_batch)
+    options = FILE_OPTIONS | arrival_options(spark, files_per_batch)
     files = spark.readStream.load(exports, "binaryFile", FILE_SCHEMA, **options)
 
     def apply(batch: DataFrame, label: str) -> None:

@@ -39,7 +39,7 @@ def follow_crawls(
     """
     spark = fetches.sparkSession
     progress = Table(spark, f"{folder}/crawl_progress", ["crawl_id"])
-    counts = Table(spark, f"{folder}/page_counts", PAGE_KEY)
+    counts = Table(spark, f"{folder}/page_counts", PAGE_KEY, looked_up_by="crawl_id")
     parsed = parse_fetches(fetches, only_fields(layout)).drop("cards")
     changes = last_per_key(parsed, PAGE_KEY, ["fetch_id"], last_fetched_at=F.max("fetched_at"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slabworks.functions.values import is_filled, positive
 from slabworks.operators.keyed import once_per_key
-from slabworks.operators.sequences import hour_block, with_neighbours
+from slabworks.operators.sequences import count_block, hour_block, with_neighbours
 from slabworks.operators.sieve import sift
 from slabworks.photos.content import attach_photos, photo_contents, photo_ids
 from slabworks.publishing.uploads import Publisher
@@ -44,7 +44,7 @@ def alert_on_price_drops(rows: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
     """
     spark = rows.sparkSession
     alerts = Table(spark, f"{folder}/price_alerts", CARD_KEY)
-    history = Table(spark, f"{folder}/prices_seen")
+    history = Table(spark, f"{folder}/prices_seen", looked_up_by="card_url")
     priced = (
         rows.filter(is_filled("card_url") & positive("price").isNotNull())
         .select(*CARD_KEY, "card_url", "date_received", "price")
@@ -59,6 +59,7 @@ def alert_on_price_drops(rows: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
             ["date_received", *CARD_KEY],
             hour_block("date_received"),
             ["price", "date_received", "batch"],
+            within=F.struct("date_received", "crawl_id", count_block("ordinal")),
         )
         is_drop = F.col("price") < F.col("previous.price")
         is_affected = F.when(F.col("batch") == label, is_drop).otherwise(

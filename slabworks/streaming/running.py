@@ -140,25 +140,31 @@ def watch(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    reader = spark.readStream.schema(schema).options(**arrival_options(files_per_batch))
+    reader = spark.readStream.schema(schema).options(**arrival_options(spark, files_per_batch))
     return reader.parquet(folder)
 
 
-def arrival_options(files_per_batch: int | None) -> dict[str, str]:
-    """Options for a file stream. By default Spark would ignore files dated over a week back."""
+def arrival_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, str]:
+    """Options for a file stream.
+
+    A stream remembers the name of every file within ``spark.slabworks.maxFileAge``, such as
+    ``30d``, and ignores files dated earlier. Unless that is set, no file is too old.
+    """
     limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
-    return {"maxFileAge": "36500d", **limit}
+    return {"maxFileAge": spark.conf.get("spark.slabworks.maxFileAge", "36500d"), **limit}
 
 
-def replay(rows: DataFrame, batches: int = 3) -> tuple[DataFrame, Pace]:
-    """A stored table as a stream of several batches, and a pace that suits its size.
+def replay(rows: DataFrame, min_batches: int = 3) -> tuple[DataFrame, Pace]:
+    """A stored table as a stream, in batches of at most one file per core, and a pace for it.
 
     Rows are dealt to the batches in turn, so those of one key arrive apart and in no set order.
+    A larger table takes more batches. The state has the session's number of partitions at most.
     """
-    spark = rows.sparkSession
-    batch_bytes = estimated_bytes(rows) // batches
-    useful_cores = min(spark.sparkContext.defaultParallelism, batch_bytes // _SMALLEST_REPLAY_FILE)
-    files_per_batch = max(2, useful_cores, batch_bytes // _LARGEST_REPLAY_FILE)
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    useful_cores = size // min_batches // _SMALLEST_REPLAY_FILE
+    files_per_batch = max(2, min(spark.sparkContext.defaultParallelism, useful_cores))
+    n_files = max(min_batches * files_per_batch, size // _LARGEST_REPLAY_FILE)
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_files // min_batches)
     folder = scratch_path(spark, "arrivals")
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return watch(spark, folder, rows.schema, files_per_batch), Pace(partitions=files_per_batch)
+    rows.repartition(n_files).write.parquet(folder)
+    return watch(spark, folder, rows.schema, files_per_batch), Pace(partitions=partitions)

@@ -98,9 +98,11 @@ def series():
     return {"hot": steps, None: steps[::9], "single": [5]}
 
 
-def test_neighbours_cross_blocks(spark, series):
+@pytest.mark.parametrize("within", [None, "floor(t / 3.5)"])
+def test_neighbours_cross_blocks(spark, series, within):
     rows = frame(spark, "key string, t int", [(k, t) for k, ts in series.items() for t in ts])
-    result = sequences.with_neighbours(rows, ["key"], ["t"], F.floor(F.col("t") / 7), ["t"])
+    block, within = F.floor(F.col("t") / 7), within and F.expr(within)
+    result = sequences.with_neighbours(rows, ["key"], ["t"], block, ["t"], within)
     assert set(tuples_of(result.selectExpr("key", "t", "previous.t AS p", "next.t AS n"))) == {
         (key, *around)
         for key, ts in series.items()

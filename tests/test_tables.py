@@ -1,6 +1,7 @@
 """Output tables, input tables and the shared folder."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 
 from slabworks import runtime
 from slabworks.operators.shaping import SchemaError
+from slabworks.sources import files
 from slabworks.sources.csv_tables import CsvTable, read_csv
 from slabworks.sources.inputs import read_table
 from slabworks.sources.reports import Reports
 from slabworks.sources.tables import Table
 from tests.support.data import frame, tuples_of
 from tests.support.odd_rows import TEXTS
+from tests.support.work import work_done
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -55,6 +58,28 @@ def test_a_keyed_table_shows_the_last_change_of_each_key(spark, tmp_path):
     assert tuples_of(table.read()) == expected
 
 
+def test_looking_one_key_up_reads_a_small_part_of_a_large_history(spark, tmp_path):
+    table = Table(spark, str(tmp_path), looked_up_by="url")
+    rows = spark.range(500_000).selectExpr("string(id % 999) AS url", "xxhash64(id) AS price")
+    table.replace(rows)
+    table.append(rows)
+    with work_done(spark) as work:
+        found = tuples_of(table.read(matching=frame(spark, "url string", [("7",)])))
+    assert found == tuples_of(rows.union(rows).filter("url = '7'"))
+    assert work.read < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) / 10
+
+
+def test_old_commits_are_not_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("slabworks.sources.tables._MARKERS_PER_FOLDER", 2)
+    table = Table(spark, str(tmp_path))
+    for _ in range(4):
+        table.replace(spark.range(1))
+    with patch.object(files, "names_in", wraps=files.names_in) as listing:
+        table.append(spark.range(1), "label")
+        assert table.has("label") and table.read().count() == 2
+    assert not [call for call in listing.call_args_list if call.args[1].endswith("part000000")]
+
+
 def test_csv_keeps_any_text_and_has_a_header_in_each_file(spark, tmp_path):
     # The texts are made up to upset CSV readers.
     awkward = [*TEXTS, "\N{BOM}", "\0", "x" * 100_000]
