@@ -26,6 +26,7 @@ from xxhash import xxh3_128_digest
 from slabworks.llm.arrays import Words, offsets_of, ranges, window_hashes
 from slabworks.llm.frames import annotate, document_key, settle
 from slabworks.llm.links import TileLinks, classes_of, per_tile, with_components
+from slabworks.operators.sieve import sift
 from slabworks.runtime import measured
 
 # A row counts for this many entries more than it has, which also bounds a block's rows.
@@ -153,7 +154,7 @@ def _suspects(texts: DataFrame, classes: DataFrame, n: int, bounds: _Bounds) ->
         .filter(bounds.may_link(2 * bounds.spare(size) + 1, size, n_private))
         .select("key", "node", "copies", "size")
     )
-    chosen = texts.join(suspects, "key").drop("key").dropDuplicates(["node"])
+    chosen = sift(texts, suspects, "key").dropDuplicates(["key"]).join(suspects, "key").drop("key")
     return settle(annotate(chosen, whole_sets, "shingles array<long>", drop=["text"]))
 
 
