@@ -1,11 +1,11 @@
 """Byte-level byte-pair encoding and decoding, as DuckDB queries inside each partition.
 
-A task encodes every different word once. Nothing is shuffled, and a task keeps no state that a
-second attempt could not rebuild.
+A worker encodes every different word once. Nothing is shuffled, and a worker keeps no state that
+another could not rebuild.
 """
 
 from base64 import b64decode
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 
 import duckdb
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from slabworks.llm.arrays import offsets_of, utf8
 from slabworks.llm.frames import annotate
-from slabworks.llm.vocabularies import WordMemory, share_file
+from slabworks.llm.vocabularies import WordMemory, per_worker
 
 # How the public 50,000-token byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,8 +75,8 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     Each match of ``pattern`` is encoded on its own, and there are no special tokens. A null or
     empty text has no ids. Rows are independent, so repeated rows and null ids need no care.
     """
-    codec = _Codec(documents, ranks_path, pattern)
-    return annotate(documents, lambda batch: [codec.encode(batch["text"])], "ids array<int>")
+    codec = per_worker(documents.sparkSession, ranks_path, partial(_Codec, pattern))
+    return annotate(documents, lambda batch: [codec().encode(batch["text"])], "ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -84,32 +84,29 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     A null or unknown id becomes U+FFFD. The result is binary, as ids may end inside a character.
     """
-    codec = _Codec(encoded, ranks_path, SPLIT_PATTERN)
-    return annotate(encoded, lambda batch: [codec.decode(batch["ids"])], "decoded binary", "ids")
+    codec = per_worker(encoded.sparkSession, ranks_path, partial(_Codec, SPLIT_PATTERN))
+    return annotate(encoded, lambda batch: [codec().decode(batch["ids"])], "decoded binary", "ids")
 
 
 def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """:func:`encode` and then :func:`decode` in one pass, with ``decoded`` in place of ``text``."""
-    codec = _Codec(documents, ranks_path, pattern)
+    codec = per_worker(documents.sparkSession, ranks_path, partial(_Codec, pattern))
 
     def both(batch: pa.RecordBatch) -> list:
-        ids = codec.encode(batch["text"])
-        return [ids, codec.decode(ids)]
+        ids = codec().encode(batch["text"])
+        return [ids, codec().decode(ids)]
 
     return annotate(documents, both, "ids array<int>, decoded binary", drop=["text"])
 
 
 class _Codec:
-    """A vocabulary as tables in a task's own in-memory database, built on first use."""
+    """A vocabulary as tables in a worker's own in-memory database."""
 
-    def __init__(self, rows: DataFrame, ranks_path: str, pattern: str):
-        self._file = share_file(rows.sparkSession, ranks_path)
+    def __init__(self, pattern: str, rank_file: bytes):
+        fields = rank_file.split()
+        self._ranks = dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2])))
         self._pattern = regex.compile(pattern)
-
-    @cached_property
-    def _ranks(self) -> dict[bytes, int]:
-        fields = self._file.value.split()
-        return dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2])))
+        self._memory = WordMemory(self._encode_words)
 
     @cached_property
     def _database(self) -> duckdb.DuckDBPyConnection:
@@ -131,10 +128,6 @@ class _Codec:
     def _beginnings(self) -> set[bytes]:
         return {token[:stop] for token in self._ranks for stop in range(2, len(token) + 1)}
 
-    @cached_property
-    def _memory(self) -> WordMemory:
-        return WordMemory(self._encode_words)
-
     def _query(self, statement: str, name: str, **columns) -> pa.Table:
         return self._database.register(name, pa.table(columns)).sql(statement).to_arrow_table()
 

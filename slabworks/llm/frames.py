@@ -67,13 +67,15 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the strings or lists in column ``by`` add up to about a slice."""
+def slices(
+    batches: Iterable[pa.RecordBatch], by: str = "text", scale: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the strings or lists in column ``by`` come to about ``scale`` slices."""
     for batch in filter(len, batches):
         values = batch.column(by)
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         reached = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = [0, *(np.flatnonzero(np.diff(reached // SLICE_BYTES)) + 1), len(batch)]
+        cuts = [0, *(np.flatnonzero(np.diff(reached // (scale * SLICE_BYTES))) + 1), len(batch)]
         for start, stop in zip(cuts, cuts[1:]):
             yield batch.slice(start, stop - start)
 

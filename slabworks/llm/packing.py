@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from slabworks.llm.arrays import Words
 from slabworks.llm.frames import slices
-from slabworks.llm.vocabularies import WordMemory, share_file
+from slabworks.llm.vocabularies import WordMemory, per_worker
 
 _SEQUENCES = """
     sequence_id long, size_class int, n_tokens long,
@@ -66,13 +66,13 @@ def pack_documents(
     """
     if min(capacity, n_classes) < 1:
         raise ValueError("the capacity and the number of classes must be positive")
-    file = share_file(documents.sparkSession, tokenizer_path)
+    word_memory = per_worker(documents.sparkSession, tokenizer_path, _word_memory)
     schema = StructType.fromDDL(_SEQUENCES)
     arrow_schema = to_arrow_schema(schema)
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        memory, end = _word_memory(file.value), end_id.to_bytes(4, "little")
-        for batch in slices(batches):
+        memory, end = word_memory(), end_id.to_bytes(4, "little")
+        for batch in slices(batches, scale=4):
             words = Words(batch["text"])
             encoded = memory.encode(*words.distinct, words.first)
             flat, bounds = encoded.values.to_numpy().astype("<u4"), encoded.offsets.to_pylist()

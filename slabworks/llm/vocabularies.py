@@ -3,15 +3,15 @@
 import os
 from collections.abc import Callable
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 MAX_FILE_BYTES = 64 << 20
-MAX_REMEMBERED_BYTES = 24 << 20
+MAX_REMEMBERED_BYTES = 80 << 20
 
 
 def vocabulary_path(name: str) -> str:
@@ -22,28 +22,39 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(folder, name)
 
 
-def share_file(spark: SparkSession, path: str) -> Broadcast:
-    """Send a vocabulary file to the executors, which need no copy of their own."""
+def per_worker(spark: SparkSession, path: str, build: Callable[[bytes], Any]) -> Callable[[], Any]:
+    """A way for tasks to get what ``build`` makes of a vocabulary file, which they need not have.
+
+    It is built once in each Python worker, so what one task has learnt serves the next ones.
+    """
     if Path(path).stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    shared = spark.sparkContext.broadcast({"file": Path(path).read_bytes()})
+
+    def built() -> Any:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["file"])
+        return shared.value["built"]
+
+    return built
 
 
 class WordMemory:
-    """The token ids of the words that a task has met. When it is full it starts afresh."""
+    """The token ids of the words met so far. It saves work, and never changes a result.
+
+    When it is full it keeps the half that it met first, which holds nearly all common words.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._encode_words = encode_words
-        self._forget()
-
-    def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, distinct: pa.Array, codes: np.ndarray, first: np.ndarray) -> pa.ListArray:
         """The ids of each text, where text ``j`` is ``distinct[codes[first[j]:first[j + 1]]]``."""
-        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
+        while self._words.nbytes + self._ids.flatten().nbytes > MAX_REMEMBERED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_as >= 0)
         places = np.full(len(distinct), -1)
@@ -52,7 +63,6 @@ class WordMemory:
             places[new] = len(self._words) + np.arange(len(new))
             words = distinct.take(new)
             ids = self._encode_words(words).cast(self._ids.type)
-            self._words = pa.concat_arrays([self._words, words])
-            self._ids = pa.concat_arrays([self._ids, ids])
+            self._words, self._ids = map(pa.concat_arrays, ([self._words, words], [self._ids, ids]))
         by_word = self._ids.take(places[codes])
         return pa.ListArray.from_arrays(by_word.offsets.take(first), by_word.values)
