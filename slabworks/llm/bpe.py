@@ -150,7 +150,8 @@ class _Codec:
             "id": np.int32([self._ranks[bytes([value])] for value in range(256)])[data],
         }
         seams = np.flatnonzero(begins)
-        cuts = np.union1d(seams[np.searchsorted(seams, rows["start"][::_ROWS_PER_QUERY])], len(data))
+        marks = [*range(0, len(data), _ROWS_PER_QUERY), len(data)]
+        cuts = np.unique(seams[np.searchsorted(seams, marks)])
         tokens = pa.concat_tables(
             self._query(ENCODE_WORDS, "word_bytes", **{k: v[start:stop] for k, v in rows.items()})
             for start, stop in zip(cuts, cuts[1:])
@@ -177,8 +178,7 @@ class _Codec:
         parts = [[] for _ in range(len(ids))]
         for start in range(0, len(flat), _ROWS_PER_QUERY):
             some = slice(start, start + _ROWS_PER_QUERY)
-            place = np.arange(len(owner[some]), dtype=np.int32)
-            found = self._query(DECODE_IDS, "token_ids", owner=owner[some], place=place, id=flat[some])
-            for row in found.to_pylist():
+            rows = {"owner": owner[some], "place": np.arange(len(flat[some])), "id": flat[some]}
+            for row in self._query(DECODE_IDS, "token_ids", **rows).to_pylist():
                 parts[row["owner"]].append(row["bytes"])
         return [b"".join(own) for own in parts]

@@ -26,6 +26,8 @@ class Part:
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_PASSWORD_NAME = "(?:pass(?:word|wd)?|pwd|secret|token|key)"
+_USER_NAME = r"(?:user(?:_?name)?|login|uid|(?:user|client|account|app|key)[_\x20]?s?id)"
 
 # In the order that breaks ties. A strong part's span is its whole match, a weak part's its value.
 PARTS = (
@@ -38,7 +40,7 @@ PARTS = (
     ),
     Part("access", "identifier", r"(AKIA[A-Z0-9]{14,})", strong=True),
     Part("hex", "secret", r"([0-9a-f]{16,})", strong=True),
-    Part("password", "secret", rf"""(?i)(?:pass(?:word|wd)?|pwd|secret|token|key){_IS}([^\s"',;]{{4,}})"""),
+    Part("password", "secret", rf"""(?i){_PASSWORD_NAME}{_IS}([^\s"',;]{{4,}})"""),
     Part("password", "secret", r"://[^\s/:@]*+:([^\s/@]++)(?=@)"),
     Part(
         "token",
@@ -46,11 +48,7 @@ PARTS = (
         r"(?<![A-Za-z0-9+/_.-])(?!//)([A-Za-z0-9+/_-]{20,}={0,2})",
         fit="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
     ),
-    Part(
-        "user",
-        "identifier",
-        rf"(?i)(?:user(?:_?name)?|login|uid|(?:user|client|account|app|key)[_\x20]?s?id){_IS}([\w.@-]+)",
-    ),
+    Part("user", "identifier", rf"(?i){_USER_NAME}{_IS}([\w.@-]+)"),
     Part("user", "identifier", r"://([^\s/:@]++)(?=:[^\s/@]++@)"),
     Part(
         "endpoint",
@@ -88,11 +86,11 @@ def find_secrets(documents: DataFrame, reach: int = 200, mask: str = "[SECRET]")
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "number", span))).span.alias("spans"))
     )
-    values = F.transform("spans", lambda s: F.struct(s.value_start.alias("start"), s.end.alias("end")))
+    values = F.expr("sort_array(transform(spans, s -> struct(s.value_start start, s.end end)))")
     return (
         attach(documents, document_key(), findings, to_few=True)
         .withColumn("spans", F.coalesce("spans", F.array()))
-        .withColumn("clean_text", masked(F.col("text"), F.sort_array(values), lambda *_: F.lit(mask)))
+        .withColumn("clean_text", masked(F.col("text"), values, lambda span, value: F.lit(mask)))
     )
 
 
@@ -147,9 +145,8 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
 
     is_secret = F.col("role") == "secret"
     seeking = parts.select("*", (~is_secret).alias("secret"), cells(reach))
-    offered = parts.select(
-        "key", "scope", is_secret.alias("secret"), F.struct("value_start", "end").alias("other"), cells(0)
-    )
+    other = F.struct("value_start", "end").alias("other")
+    offered = parts.select("key", "scope", is_secret.alias("secret"), other, cells(0))
     gap = F.expr("greatest(value_start - other.end, other.value_start - end)")
     return (
         seeking.join(offered, ["key", "scope", "secret", "cell"])

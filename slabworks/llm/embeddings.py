@@ -61,7 +61,8 @@ def embedding_classes(
     doubtful = screened.filter("in_doubt").select("node", *tile).join(coded, "node")
     confirmed = per_tile(doubtful.groupBy("width", *tile), partial(_confirm, threshold))
     links = screened.select(*confirmed.columns).union(confirmed).filter("n_links > 0")
-    found = with_components(classes, links).selectExpr("embedding AS key", "n_links", "component_id")
+    found = with_components(classes, links)
+    found = found.selectExpr("embedding AS key", "n_links", "component_id")
     return (
         attach(vectors, F.col("embedding"), settle(found))
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)))

@@ -113,7 +113,8 @@ def _chunks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             words = Words(part["text"])
             start, stop, digest = chunk_words(words, window)
             row = words.owner[start]
-            places = np.int32([row + rows_before, start - words.first[row], stop - words.first[row]])
+            first = words.first[row]
+            places = np.int32([row + rows_before, start - first, stop - first])
             found.append((digest.view(np.int64), *places))
             rows_before += len(part)
         digest, row, start, stop = map(np.concatenate, zip(*found))

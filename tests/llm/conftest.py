@@ -1,5 +1,7 @@
 """A small corpus: the given tables with made-up awkward rows added."""
 
+from math import cos, nan, sin
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +15,16 @@ def corpus(request, data_root, tmp_path_factory) -> Data:
     if chosen := request.config.getoption("--tables"):
         return Data(data_root / chosen)
     folder = tmp_path_factory.mktemp("corpus")
-    odd = [{"doc_id": -1 - n, "text": text} for n, text in enumerate(ODD_TEXTS)]
-    for name, extra in {"documents": odd, "pages": [], "embeddings": [], "labels": []}.items():
+    # Each vector links with the next, and with no other.
+    chain = [[cos(0.4 * n), sin(0.4 * n), *[0.0] * 62] for n in range(9)]
+    vectors = [*chain, chain[0], None, [0.0] * 64, [None, *chain[0][1:]], [nan] * 64]
+    extras = {
+        "documents": [{"doc_id": -1 - n, "text": text} for n, text in enumerate(ODD_TEXTS)],
+        "embeddings": [{"vec_id": -1 - n, "embedding": one} for n, one in enumerate(vectors)],
+        "pages": [{"page_id": -1}, {"page_id": -2, "html": ""}],
+        "labels": [],
+    }
+    for name, extra in extras.items():
         given = pq.read_table(data_root / "sf0.01" / f"{name}.parquet")
         both = pa.concat_tables([given, pa.Table.from_pylist(extra, given.schema)])
         pq.write_table(both, folder / f"{name}.parquet")

@@ -53,7 +53,8 @@ def test_runs_long_words_and_other_scripts_survive_a_round_trip(spark, monkeypat
 
 
 def test_unknown_ids_and_missing_lists_are_decoded_too(spark, ranks):
-    lists = frame(spark, "n int, ids array<int>", enumerate([None, [], [64, None, 99_999, 65], [127]]))
+    given = [None, [], [64, None, 99_999, 65], [127]]
+    lists = frame(spark, "n int, ids array<int>", enumerate(given))
     unknown = "\N{REPLACEMENT CHARACTER}".encode()
     decoded = [row[2] for row in tuples_of(bpe.decode(lists, ranks))]
     assert decoded == [b"", b"", b"a" + 2 * unknown + b"b", b"\xc3"]

@@ -45,7 +45,7 @@ def test_every_token_lies_in_one_piece_and_little_is_padded(spark, corpus):
 def test_a_bin_of_class_k_holds_k_pieces_of_that_class(lengths, capacity, n_classes, max_padding):
     cuts = [list(cut_lengths(n, capacity, n_classes, max_padding)) for n in lengths]
     assert [sum(own) for own in cuts] == lengths
-    pieces = [Piece(n, at, size, 0, b"") for n, own in enumerate(cuts) for at, size in enumerate(own)]
+    pieces = [Piece(i, at, n, 0, b"") for i, own in enumerate(cuts) for at, n in enumerate(own)]
     bins = list(harmonic_bins(pieces, capacity, n_classes))
     assert sorted(piece for _, held in bins for piece in held) == pieces
     assert sum(size_class == 0 for size_class, _ in bins) <= n_classes

@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from slabworks.llm import queries
 from slabworks.llm.embeddings import _encode, embedding_classes
 from slabworks.llm.jaccard import drop_near_copies, jaccard_classes, overlap_counts
+from slabworks.plain_sql import plain_sql
 from tests.llm.made_up import documents, prose, words_of
 from tests.support.data import assert_same_rows, frame, tuples_of
 
@@ -50,6 +52,18 @@ def test_the_documents_of_the_corpus(spark, corpus):
     assert_same_rows(queries.near_copies(spark, corpus.folder), all_text_pairs(rows))
 
 
+@pytest.mark.parametrize("query", [queries.near_copies, queries.embedding_duplicates])
+def test_a_query_equals_its_sql(spark, corpus, query):
+    with duckdb.connect() as database:
+        for name in ("documents", "embeddings"):
+            database.read_parquet(f"{corpus.folder}/{name}.parquet").create_view(name)
+        expected = database.sql(plain_sql(query.__name__)).to_arrow_table()
+    found = query(spark, corpus.folder).toArrow()
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
+    assert_same_rows(found.to_pylist(), expected.to_pylist())
+
+
 @pytest.mark.parametrize(("n", "percent"), [(5, 80), (1, 60)])
 def test_chains_hot_groups_and_pairs_right_at_the_threshold(spark, shuffled_joins, n, percent):
     rng, long = random.Random(0), prose(400, "chain").split()
@@ -89,7 +103,8 @@ def test_the_given_embeddings(spark, corpus):
 def test_vectors_crowded_around_the_threshold_and_unusable_ones(spark, shuffled_joins):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(4, 32)).repeat(150, axis=0)
-    vectors = ((centres + rng.normal(size=centres.shape) / 3) * rng.lognormal(0, 5, (600, 1))).tolist()
+    scattered = centres + rng.normal(size=centres.shape) / 3
+    vectors = (scattered * rng.lognormal(0, 5, (600, 1))).tolist()
     steps = np.arccos(0.9) + np.array([0, -1e-8, 1e-8, -1e-8, -1e-8, 1e-8])
     vectors += [[np.cos(angle), np.sin(angle), *[0.0] * 30] for angle in steps.cumsum()]
     vectors += [vectors[0]] * 200
