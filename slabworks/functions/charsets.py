@@ -6,7 +6,7 @@ from contextlib import suppress
 
 FALLBACK_CHARSET = "windows-1252"
 
-_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16le", codecs.BOM_UTF16_BE: "utf-16be"}
+_MARKS = {"\N{BYTE ORDER MARK}".encode(name): name for name in ("utf-8", "utf-16le", "utf-16be")}
 _META = re.compile(rb"""<meta\s[^<>]*?charset\s*=\s*["']?\s*([\w.:-]+)""", re.IGNORECASE)
 _PROBE = b"<meta charset=+a-\\u0041.xn--a>"
 
@@ -26,8 +26,9 @@ def decode_page(
         if named:
             return body.decode(named, "replace"), _web_name(named), "header"
     with suppress(LookupError, ValueError):
+        name = meta[1].decode() if (meta := _META.search(body)) else None
         # A tag that could be read as ASCII cannot be right about an encoding that garbles ASCII.
-        if (meta := _META.search(body)) and _PROBE.decode(name := meta[1].decode()) == _PROBE.decode():
+        if name and _PROBE.decode(name) == _PROBE.decode("ascii"):
             return body.decode(name, "replace"), _web_name(name), "meta"
     try:
         return body.decode(), "utf-8", "default"
@@ -36,5 +37,5 @@ def decode_page(
 
 
 def _web_name(charset: str) -> str:
-    name = codecs.lookup(charset).name
-    return name.replace("cp125", "windows-125").replace("iso8859", "iso-8859").replace("-16-", "-16")
+    name = codecs.lookup(charset).name.replace("cp125", "windows-125")
+    return name.replace("iso8859", "iso-8859").replace("utf-16-", "utf-16")

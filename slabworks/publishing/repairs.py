@@ -30,7 +30,8 @@ def broken_links(images: DataFrame, stored: DataFrame, link_base: str) -> DataFr
         .select(*images.columns, "object_key", problem.alias("problem"))
     )
     unlinked = images.filter(F.col("image_link").isNull() & is_filled("image_url"))
-    return dead.union(unlinked.select("*", F.format_string("images/%s.jpg", "id"), F.lit("no_link")))
+    new_key = F.format_string("images/%s.jpg", "id")
+    return dead.union(unlinked.select("*", new_key, F.lit("no_link")))
 
 
 def repair_links(
@@ -71,7 +72,8 @@ def repair_links(
         .select("id", "problem", "object_key", "outcome", "image_link", "n_bytes", "sha256")
     )
     catalog.upsert({"images": repairs.filter(is_repaired).select("id", "image_link")})
-    added = stamp_batch(written.selectExpr("object_key", "n_bytes AS size_bytes"), column="stored_at")
-    listing = stored.join(written, "object_key", "left_anti").unionByName(added)
+    added = written.selectExpr("object_key", "n_bytes AS size_bytes")
+    others = stored.join(written, "object_key", "left_anti")
+    listing = others.unionByName(stamp_batch(added, column="stored_at"))
     Table(spark, f"{folder}/stored_objects").replace(listing)
     return repairs

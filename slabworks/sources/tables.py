@@ -128,8 +128,8 @@ class Table:
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         if self._bucket:
-            ordered = rows.withColumn("_bucket", F.expr(self._bucket)).sortWithinPartitions("_bucket")
-            ordered.write.option("parquet.page.row.count.limit", 2_000).parquet(folder)
+            rows = rows.withColumn("_bucket", F.expr(self._bucket)).sortWithinPartitions("_bucket")
+            rows.write.option("parquet.page.row.count.limit", 2_000).parquet(folder)
         else:
             rows.write.parquet(folder)
 

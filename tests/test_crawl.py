@@ -184,10 +184,12 @@ def test_pages_past_the_end_are_marked_and_bring_no_photos(spark, tmp_path):
 def test_photos_that_change_between_snapshots_are_noticed(spark, tmp_path):
     def snapshot(name, **answers):
         web = LiveWeb(transport=lambda url, headers, timeout: Response(*answers[url]))
-        return land_photos(frame(spark, "image_url string", zip(answers)), web, f"{tmp_path}/{name}")
+        urls = frame(spark, "image_url string", zip(answers))
+        return land_photos(urls, web, f"{tmp_path}/{name}")
 
-    first = snapshot("first", a=(200, b"old"), b=(200, b"old"), c=(200, b"old"), d=(404,))
-    both = first.union(snapshot("second", a=(200, b"new"), b=(404,), c=(200, b"old"), d=(200, b"new")))
+    old, new, gone = (200, b"old"), (200, b"new"), (404,)
+    first = snapshot("first", a=old, b=old, c=old, d=gone)
+    both = first.union(snapshot("second", a=new, b=gone, c=old, d=new))
     assert both.select("fetch_id").distinct().count() == 8
     assert tuples_of(changed_photos(both).select("image_url", "change", "last_sha256")) == [
         ("a", "replaced", brute_force.digest(b"new")),

@@ -165,13 +165,14 @@ def test_an_outage_over_midnight_is_one_outage(spark):
 def test_a_repair_survives_a_stop_and_a_second_one_finds_nothing(spark, tmp_path, store):
     rows = [("1", "a", None), ("2", "none", "link/lost"), ("3", "b", "link/lost")]
     rows += [("4", "a", "link/lost"), ("5", "none", "link/empty"), ("6", "a", "link/fine")]
-    catalog, columns = Catalog(spark, str(tmp_path)), "id string, image_url string, image_link string"
-    catalog.upsert({"images": frame(spark, columns, rows)})
+    catalog = Catalog(spark, str(tmp_path))
+    catalog.upsert({"images": frame(spark, "id string, image_url string, image_link string", rows)})
     sizes = [{"object_key": "empty", "size_bytes": 0}, {"object_key": "fine", "size_bytes": 1}]
     fetches = input_frame(spark, "image_blobs", fetches_of(a=b"A", b=b"B"))
 
     def repair(stored):
-        return tuples_of(repair_links(catalog, stored, fetches, store, str(tmp_path))["id", "outcome"])
+        repairs = repair_links(catalog, stored, fetches, store, str(tmp_path))
+        return tuples_of(repairs.select("id", "outcome"))
 
     with stop_at("catalog_images"), pytest.raises(Stop):
         repair(input_frame(spark, "stored_objects", sizes))
