@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from slabworks.llm.arrays import Words, offsets_of, ranges, window_hashes
 from slabworks.llm.frames import annotate, document_key, settle
 from slabworks.llm.links import TileLinks, classes_of, per_tile, with_components
-from slabworks.operators.sieve import sift
+from slabworks.operators.sieve import sift, sifted_out
 from slabworks.runtime import measured
 
 # A row counts for this many entries more than it has, which also bounds a block's rows.
@@ -99,10 +99,18 @@ def drop_near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     """Keep the document of least id in each component of :func:`jaccard_classes`.
 
     Of repeated rows one stays. A row with a null id stays only if nothing in its reach has an id.
+    Documents that stay are not shuffled, but for a few.
     """
-    firsts = jaccard_classes(documents, n, percent).filter("doc_id <=> component_id")
+    surplus = settle(
+        jaccard_classes(documents, n, percent)
+        .groupBy("key", F.expr("doc_id <=> component_id").alias("stays"))
+        .count()
+        .filter("count > 1 OR NOT stays")
+    )
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("row.*")
+    doubtful = sift(rows, surplus, "key").dropDuplicates(["key"])
+    cleared = doubtful.join(surplus.filter("NOT stays"), "key", "left_anti")
+    return sifted_out(rows, surplus, "key").union(cleared).select("row.*")
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
