@@ -216,12 +216,13 @@ def _link_tile(percent: int, tile: pa.Table) -> pa.Table:
     sizes, blocks = tile["size"].to_numpy(), tile["block"].to_numpy()
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     shingles = tile["shingles"].combine_chunks()
-    overlaps = overlap_counts(shingles.take(low), shingles.take(high))
-    left, right = np.nonzero(overlaps >= ((percent * sizes[low] + 99) // 100)[:, None])
-    common, left, right = overlaps[left, right].astype(np.int64), low[left], high[right]
-    linked = (left < right) & (100 * common >= percent * (sizes[left] + sizes[right] - common))
     links = TileLinks(tile["node"].to_numpy(), tile["copies"].to_numpy())
-    links.add(left[linked], right[linked])
+    for some in np.array_split(low, len(low) * len(high) // _PAIRS_PER_STEP + 1):
+        overlaps = overlap_counts(shingles.take(some), shingles.take(high))
+        left, right = np.nonzero(overlaps >= ((percent * sizes[some] + 99) // 100)[:, None])
+        common, left, right = overlaps[left, right].astype(np.int64), some[left], high[right]
+        linked = (left < right) & (100 * common >= percent * (sizes[left] + sizes[right] - common))
+        links.add(left[linked], right[linked])
     return links.table().filter(pc.field("n_links") > 0)
 
 
