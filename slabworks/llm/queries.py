@@ -125,3 +125,17 @@ def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, and the other parts of the credentials that they belong to."""
     strong = [part.kind for part in credentials.PARTS if part.strong]
     return _findings(credentials.find_secrets(_texts(spark, data_dir)), strong)
+
+
+REPORTS = (
+    page_texts,
+    line_quality,
+    near_copies,
+    embedding_duplicates,
+    repeated_passages,
+    personal_data,
+    leaked_credentials,
+    byte_pair_tokens,
+    harmonic_pieces,
+    ring_shards,
+)
