@@ -10,6 +10,7 @@ No pair is missed, at a cost that grows with the square of the number of differe
 
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,9 @@ def embedding_classes(
         "exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
     )
     classes = classes_of(vectors.filter(is_usable), "embedding", "vec_id")
-    n_blocks = classes.count() // block_rows + 1
+    # Blocks are small enough for a task, and many enough to give each task a tile.
+    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = max(classes.count() // block_rows + 1, isqrt(2 * n_tasks))
     blocked = classes.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
     coded = annotate(blocked, _encode, "codes binary, scale double, error double", "embedding")
     coded = settle(coded.withColumn("width", F.size("embedding")))
