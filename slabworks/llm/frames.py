@@ -72,6 +72,8 @@ def slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the strings or lists in column ``by`` come to about ``scale`` slices."""
     for batch in filter(len, batches):
+        # Workers are reused, and Arrow would hold on to the most that any earlier task needed.
+        pa.default_memory_pool().release_unused()
         values = batch.column(by)
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         reached = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64)

@@ -72,7 +72,7 @@ def pack_documents(
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         memory, end = word_memory(), end_id.to_bytes(4, "little")
-        for batch in slices(batches, scale=4):
+        for batch in slices(batches, scale=2):
             words = Words(batch["text"])
             encoded = memory.encode(*words.distinct, words.first)
             flat, bounds = encoded.values.to_numpy().astype("<u4"), encoded.offsets.to_pylist()

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 MAX_FILE_BYTES = 64 << 20
-MAX_REMEMBERED_BYTES = 80 << 20
+MAX_REMEMBERED_BYTES = 36 << 20
 
 
 def vocabulary_path(name: str) -> str:
@@ -42,7 +42,7 @@ def per_worker(spark: SparkSession, path: str, build: Callable[[bytes], Any]) ->
 class WordMemory:
     """The token ids of the words met so far. It saves work, and never changes a result.
 
-    When it is full it keeps the half that it met first, which holds nearly all common words.
+    When it is full it forgets the eighth that it met last, as common words are met early.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
@@ -53,8 +53,8 @@ class WordMemory:
     def encode(self, distinct: pa.Array, codes: np.ndarray, first: np.ndarray) -> pa.ListArray:
         """The ids of each text, where text ``j`` is ``distinct[codes[first[j]:first[j + 1]]]``."""
         while self._words.nbytes + self._ids.flatten().nbytes > MAX_REMEMBERED_BYTES:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+            n_kept = len(self._words) * 7 // 8
+            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
         wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_as >= 0)
         places = np.full(len(distinct), -1)
