@@ -30,6 +30,7 @@ _PARAGRAPHS = _HEADINGS | _names("p pre blockquote ul ol li dl dt dd figure figc
 _FURNITURE = _names("nav menu header footer aside form dialog")
 _CONTAINERS = _names("html body main article section div table tbody thead tr td th center")
 _BLOCKS = _PARAGRAPHS | _FURNITURE | _CONTAINERS | _names("hr address details summary fieldset")
+_WHOLE_PAGE = ("", "html", "body")
 _ENDED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "a": {"a"}}
 _ENDED_BY_SIBLING |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
@@ -103,6 +104,8 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 @dataclass(eq=False)
 class _Element:
+    """An element in its ``block``, with the lines from ``first`` up to ``stop``."""
+
     tag: str
     block: "_Element | None"
     first: int
@@ -137,12 +140,9 @@ class _Page(HTMLParser):
         self._close_through(self._open[0])
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        while self._open[-1].tag in _ENDED_BY_SIBLING.get(tag, ()):
-            self._close_through(self._open[-1])
-        if tag in _BLOCKS or tag == "br":
-            self._end_line()
-        if tag in _BLOCKS and self._block().tag == "p":
-            self._close_through(self._block())
+        # The text around a script, a picture or a control flows on, whatever is inside.
+        if not (self._open[-1].unseen and any(map(self._depths.get, _UNSEEN))):
+            self._end_what_precedes(tag)
         self._n_tags += 1
         if tag not in _VOID:
             named = {name: value or "" for name, value in attrs}
@@ -165,6 +165,14 @@ class _Page(HTMLParser):
             if self._depths["a"] and not self._depths["h1"]:
                 self._link_chars += len(" ".join(data.split()))
 
+    def _end_what_precedes(self, tag: str) -> None:
+        while self._open[-1].tag in _ENDED_BY_SIBLING.get(tag, ()):
+            self._close_through(self._open[-1])
+        if tag in _BLOCKS or tag == "br":
+            self._end_line()
+        if tag in _BLOCKS and self._block().tag == "p":
+            self._close_through(self._block())
+
     def _block(self) -> _Element:
         inner = self._open[-1]
         return inner if inner.tag in _BLOCKS or inner.block is None else inner.block
@@ -204,9 +212,12 @@ def _in_furniture(page: _Page, chars: np.ndarray) -> np.ndarray:
     depth = np.zeros(len(chars) + 1, int)
     for element in (e for e in page.elements if e.labels):
         has_title = titles[element.stop] > titles[element.first]
-        has_most = 2 * (text[element.stop] - text[element.first]) > text[-1]
-        is_header = element.labels == {"header"}
-        if not (has_title and (element.article if is_header else has_most)):
+        if element.labels == {"header"}:
+            is_inner = element.block.tag not in _WHOLE_PAGE and titles[element.stop] == titles[-1]
+            is_content = has_title and (element.article or is_inner)
+        else:
+            is_content = has_title and 2 * (text[element.stop] - text[element.first]) > text[-1]
+        if not is_content:
             depth[element.first] += 1
             depth[element.stop] -= 1
     return np.cumsum(depth[:-1]) > 0
@@ -233,7 +244,7 @@ def _region(page: _Page, dense_chars: np.ndarray, is_prose: np.ndarray) -> range
     if best.article:
         return range(best.article.first, best.article.stop)
 
-    if best.tag in ("body", "html", ""):
+    if best.tag in _WHOLE_PAGE:
         # No element sets the content apart, but links and furniture cut the page into runs.
         own = np.array([at for at in dense if homes[at] is best])
         runs = np.cumsum(~is_prose)[own]
