@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabworks.operators.joins import balanced_join
-from slabworks.runtime import materialize_as_table, measured, spread
+from slabworks.runtime import fits_broadcast, materialize_as_table, measured
 
 _N_WORDS = 1 << 20
 # The low bits of a key's hash choose the word, and six bits at each of these places a bit in it.
@@ -58,9 +58,11 @@ def with_bulk(rows: DataFrame, archive: DataFrame, key: str, spread_by: Sequence
     Only the wanted part of the archive is shuffled, and that once. Files outside the wanted range
     of keys are not even read.
     """
+    if fits_broadcast(archive):
+        return rows.join(archive.dropDuplicates([key]), key, "left")
     rows, keys = measured(materialize_as_table, rows, low=F.min(key), high=F.max(key))
     wanted = sift(archive.filter(F.col(key).between(keys["low"], keys["high"])), rows, key)
-    return balanced_join(spread(rows), wanted, key, "left", spread_by=spread_by, drop_copies=True)
+    return balanced_join(rows, wanted, key, "left", spread_by=spread_by, drop_copies=True)
 
 
 class TaskSieve:
