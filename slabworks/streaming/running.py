@@ -157,8 +157,8 @@ def arrival_options(spark: SparkSession, files_per_batch: int | None) -> dict[st
 def replay(rows: DataFrame, min_batches: int = 3) -> tuple[DataFrame, Pace]:
     """A stored table as a stream, in batches of at most one file per core, and a pace for it.
 
-    Rows are dealt to the batches in turn, so those of one key arrive apart and in no set order.
-    A larger table takes more batches. The state has the session's number of partitions at most.
+    The table is cut into files as it is read, with no shuffle, and a larger one takes more batches.
+    The state has the session's number of partitions at most.
     """
     spark, size = rows.sparkSession, estimated_bytes(rows)
     useful_cores = size // min_batches // _SMALLEST_REPLAY_FILE
@@ -166,5 +166,5 @@ def replay(rows: DataFrame, min_batches: int = 3) -> tuple[DataFrame, Pace]:
     n_files = max(min_batches * files_per_batch, size // _LARGEST_REPLAY_FILE)
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_files // min_batches)
     folder = scratch_path(spark, "arrivals")
-    rows.repartition(n_files).write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows.count() // n_files + 1).parquet(folder)
     return watch(spark, folder, rows.schema, files_per_batch), Pace(partitions=partitions)

@@ -39,6 +39,8 @@ def archive(tmp_path_factory):
     [
         ("fill_color", 0),
         ("rebuild_from_cards", 0),
+        ("stream_fill_color", 0),
+        ("fetch_urls", 1),
         ("build_catalog", 1),
         ("publish_images", 1),
         ("write_blobs", 1),
