@@ -18,6 +18,13 @@ from slabworks.llm.queries import training_pieces
 from slabworks.llm.substrings import remove_repeats
 from slabworks.runtime import build_session
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Executors keep the buffers of their largest batches, on top of what later stages need."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "4m"))
+
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and the text, with all else put where no result column can replace it."""
@@ -35,16 +42,19 @@ def _rewritten(results: DataFrame, text: str) -> DataFrame:
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines, and the documents that the quality rules reject, as null texts are."""
+    _use_small_batches(spark)
     return _rewritten(clean_lines(_wrapped(docs)).filter("kept"), "clean_text")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of least id from each group of copies, near copies or repeated rows."""
+    _use_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages after their first occurrence. A document that was nothing else goes."""
+    _use_small_batches(spark)
     cut = remove_repeats(_wrapped(docs))
     return _rewritten(cut.filter((F.size("removed") == 0) | F.col("text").rlike(r"\S")), "text")
 
@@ -56,6 +66,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack every row: one row per piece, with its ids and its place in a sequence."""
+    _use_small_batches(spark)
     return training_pieces(docs)
 
 
