@@ -32,8 +32,8 @@ def corpus(request, data_root, tmp_path_factory) -> Data:
 
 
 @pytest.fixture
-def small_batches(spark):
+def small_batches(request, spark):
     """Sends rows to Python a few at a time, so that work must carry across batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", getattr(request, "param", 7))
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
