@@ -78,7 +78,7 @@ class Words:
         vocabulary, codes = self.distinct
         return hashes_of(vocabulary)[codes]
 
-    def spans(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def spans(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         """Where the chosen words start and end in their own texts, in code points."""
         trailing = np.flatnonzero(self.data & 0xC0 == 0x80)
         origin, start, stop = (

@@ -22,8 +22,8 @@ from slabworks.llm.vocabularies import WordMemory, per_worker
 # How the public 50,000-token byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each round contracts a word's leftmost pair of the lowest rank. A merge only ever makes pairs of
-# a higher rank, so the later pairs of that same rank would be next, and they go in the same round.
+# Each step contracts a word's leftmost pair of the lowest rank. A merge only ever makes pairs of
+# a higher rank, so the later pairs of that same rank would be next, and they go in the same step.
 # Where they overlap, as in "aaa", every second one is left out.
 ENCODE_WORDS = """
 WITH RECURSIVE tokens(word, start, stop, id, done) AS (
@@ -162,7 +162,7 @@ class _Codec:
     def _seams(self, word: bytes) -> list[bool]:
         """Before which bytes a long word falls apart, because no token could span the gap.
 
-        The parts give the same ids as the whole, in far fewer rounds.
+        The parts give the same ids as the whole, in far fewer steps.
         """
         seams, reached = [], 0
         for start in range(len(word)):

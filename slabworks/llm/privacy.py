@@ -180,23 +180,29 @@ def _evidence(
         absent = pa.nulls(len(hashes), pa.int64())
         yield pa.record_batch([hashes, absent, absent, holders], _EVIDENCE)
 
-        rows = [(None, None, None, len(batch))]
-        found = list(scanner.entities(batch["text"]))
-        marked = np.array([row for row, _, _ in found], int)
-        places = words.spans(ranges(words.first[marked], words.counts[marked]))
-        per_text = (np.split(side, np.cumsum(words.counts[marked])) for side in places)
-        for (row, text, entities), starts, stops in zip(found, *per_text):
-            own, near = hashes[codes[words.first[row] : words.first[row + 1]]], set()
-            for kind, start, end in entities:
-                entity = _identity(kind, text[start:end])
-                before, after = np.searchsorted(stops, start, "right"), np.searchsorted(starts, end)
-                around = [*own[max(before - window, 0) : before], *own[after : after + window]]
-                near.update((term, entity) for term in [None, *around])
-            version = batch["version"][row].as_py()
-            rows += [(term, entity, version, 1) for term, entity in near]
+        starts, ends = words.spans()
+        rows, versions = [(None, None, None, len(batch))], batch["version"].to_pylist()
+        for row, text, entities in scanner.entities(batch["text"]):
+            own = slice(*words.first[row : row + 2])
+            terms = hashes[codes[own]].tolist()
+            near = _near_entities(text, entities, terms, starts[own], ends[own], window)
+            rows += [(term, entity, versions[row], 1) for term, entity in near]
         yield pa.record_batch([*map(list, zip(*rows))], _EVIDENCE)
 
 
+def _near_entities(
+    text: str, entities: list, terms: list[int], starts: np.ndarray, ends: np.ndarray, window: int
+) -> set[tuple[int | None, int]]:
+    """Each entity of a text with ``None``, and with every term in the window around it."""
+    near = set()
+    for kind, start, end in entities:
+        entity = _identity(kind, text[start:end])
+        before, after = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
+        around = terms[max(before - window, 0) : before] + terms[after : after + window]
+        near.update((term, entity) for term in [None, *around])
+    return near
+
+
 def _candidates(scanner: _Scanner, sieve: TaskSieve, batch: pa.RecordBatch) -> list:
     """Each text's entities, and the terms outside them that pass the sieve, by start."""
     spans, covered = [[] for _ in range(len(batch))], {}

@@ -55,10 +55,12 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut from each ``text`` the passages of ``min_words`` or more that the corpus has earlier.
 
     Earlier means in a smaller ``doc_id``, or further up in the same text, so the first occurrence
-    stays. Passages may differ in white space. Adds ``n_removed_words``, and ``removed``, the cuts
-    as spans of code points in the original text. A cut may stop some words short where a
-    passage's last chunk first occurs in yet another place. Ends are compared by 16-bit prints of
-    words, so about one in 65,000 takes a word too many.
+    stays. A passage may differ in white space, and may be pieced together from several earlier
+    places. Adds ``n_removed_words``, and ``removed``, the cuts as spans of code points in the
+    original text.
+
+    A cut may stop some words short where a passage's last chunk first occurs in yet another place.
+    Ends are compared by 16-bit prints of words, so about one in 65,000 takes a word too many.
 
     A null or empty text is returned as it is. A null id comes before all others, and different
     texts under one id are ordered by their hashes. Repeated rows are one document and get the same
@@ -199,7 +201,7 @@ def _cut_passages(sizes: _Sizes, batch: pa.RecordBatch) -> list:
     rows = np.flatnonzero(batch["removed"].is_valid())
     words = Words(batch["text"].take(rows))
     prints = words.hashes().astype("<u2")
-    starts, ends = words.spans(np.arange(len(prints)))
+    starts, ends = words.spans()
     for row, first, stop in zip(rows, words.first, words.first[1:]):
         text, kept, done = texts[row], [], 0
         for low, high in _passages(prints[first:stop], batch["removed"][row].as_py(), sizes):

@@ -11,9 +11,9 @@ from tests.support.data import Data
 
 
 @pytest.fixture(scope="session")
-def corpus(request, data_root, tmp_path_factory) -> Data:
-    if chosen := request.config.getoption("--tables"):
-        return Data(data_root / chosen)
+def corpus(request, data, data_root, tmp_path_factory) -> Data:
+    if request.config.getoption("--tables"):
+        return data
     folder = tmp_path_factory.mktemp("corpus")
     # Each vector links with the next, and with no other.
     chain = [[cos(0.4 * n), sin(0.4 * n), *[0.0] * 62] for n in range(9)]
