@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabworks.cards.cleaning import each_card_once, with_labels
-from slabworks.functions import pixels
 from slabworks.functions.values import or_empty
 from slabworks.photos import colors, content
 from slabworks.schemas import CARD_KEY
