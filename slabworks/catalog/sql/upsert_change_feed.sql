@@ -3,7 +3,7 @@ WITH states AS (
         line_id,
         id,
         struct_pack(
-            name, stone_type, color, price := nullif(price, 'NaN'),
+            name, stone_type, color, price := if(isnan(price), NULL, price),
             card_url, site_name, date_received
         ) AS own
     FROM (SELECT DISTINCT * FROM load_rows UNION ALL BY NAME SELECT * FROM catalog_main)

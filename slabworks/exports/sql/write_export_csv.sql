@@ -6,10 +6,10 @@ SELECT DISTINCT
     nullif(name, '') AS name,
     nullif(stone_type, '') AS stone_type,
     nullif(color, '') AS color,
-    nullif(availability, 'NaN') AS availability,
-    nullif(thickness, 'NaN') AS thickness,
-    nullif(thickness_deviation, 'NaN') AS thickness_deviation,
-    nullif(price, 'NaN') AS price,
+    if(isnan(availability), NULL, availability) AS availability,
+    if(isnan(thickness), NULL, thickness) AS thickness,
+    if(isnan(thickness_deviation), NULL, thickness_deviation) AS thickness_deviation,
+    if(isnan(price), NULL, price) AS price,
     nullif(card_url, '') AS card_url,
     nullif(image_url, '') AS image_url,
     nullif(image_link, '') AS image_link
