@@ -20,6 +20,8 @@ from xxhash import xxh3_64_intdigest
 
 from slabworks.llm.arrays import Words, offsets_of, ranges
 from slabworks.llm.frames import annotate, attach, document_key, settle, slices
+from slabworks.operators.joins import balanced_join
+from slabworks.operators.sieve import sift
 
 _GEAR_BITS = 16
 _GEAR = np.array([xxh3_64_intdigest(bytes([byte])) >> 48 for byte in range(256)], np.uint16)
@@ -64,7 +66,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
     A null or empty text is returned as it is. A null id comes before all others, and different
     texts under one id are ordered by their hashes. Repeated rows are one document and get the same
-    result. The text is shuffled once, and no task gets more for a passage that many share.
+    result. Few texts are shuffled but those with a repeat, and a passage that many share is spread
+    over many tasks.
     """
     sizes = _Sizes(min_words)
     if sizes.window < _MIN_CHUNK_WORDS:
@@ -72,8 +75,9 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     texts = texts.select(document_key().alias("key"), "text")
     shared = settle(_shared_chunks(texts.mapInArrow(partial(_chunks, sizes.window), _CHUNKS)))
-    cores = settle(_with_surroundings(_cores(shared, sizes), shared, texts, sizes))
-    marked = attach(documents, document_key().cast(texts.schema["key"].dataType), cores)
+    cores = settle(_with_surroundings(settle(_cores(shared, sizes)), shared, texts, sizes))
+    key = document_key().cast(texts.schema["key"].dataType)
+    marked = attach(documents, key, cores, to_few=True)
     return annotate(marked, partial(_cut_passages, sizes), _RESULT)
 
 
@@ -173,23 +177,29 @@ def _with_surroundings(
 ) -> DataFrame:
     """Per document, its cores' ends with the prints of the words beyond their first occurrences."""
     ends = cores.select("key", "start", "stop", F.posexplode("ends").alias("side", "digest"))
-    firsts = shared.filter("is_first").selectExpr(
-        "digest", "key AS source", "start AS source_start", "stop AS source_stop"
-    )
-    prints = annotate(texts, _word_prints, "prints binary", drop=["text"])
-    reach = sizes.ragged_end
-    before = f"substr(prints, 2 * greatest(source_start - {reach}, 0) + 1,"
-    before += f" 2 * least(source_start, {reach}))"
-    after = f"substr(prints, 2 * source_stop + 1, {2 * reach})"
-    end = F.struct("start", "stop", "side", F.expr(f"if(side = 0, {before}, {after}) AS beyond"))
+    beyond = settle(_surroundings(ends.select("digest", "side").distinct(), shared, texts, sizes))
+    end = F.struct("start", "stop", "side", "beyond")
     return (
-        ends.join(firsts, "digest")
-        .join(prints.withColumnRenamed("key", "source"), "source")
+        balanced_join(ends, beyond, ["digest", "side"], spread_by=["key", "start"])
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(end)).alias("removed"))
     )
 
 
+def _surroundings(
+    ends: DataFrame, shared: DataFrame, texts: DataFrame, sizes: _Sizes
+) -> DataFrame:
+    """For each ``digest`` and ``side``, the prints of the words ``beyond`` its first occurrence."""
+    firsts = settle(shared.filter("is_first").join(ends, "digest"))
+    prints = annotate(sift(texts, firsts, "key"), _word_prints, "prints binary", drop=["text"])
+    reach = sizes.ragged_end
+    before = f"substr(prints, 2 * greatest(start - {reach}, 0) + 1, 2 * least(start, {reach}))"
+    after = f"substr(prints, 2 * stop + 1, {2 * reach})"
+    return firsts.join(prints.dropDuplicates(["key"]), "key").selectExpr(
+        "digest", "side", f"if(side = 0, {before}, {after}) AS beyond"
+    )
+
+
 def _word_prints(batch: pa.RecordBatch) -> list:
     words = Words(batch["text"])
     return [[own.tobytes() for own in np.split(words.hashes().astype("<u2"), words.first[1:-1])]]
