@@ -8,6 +8,7 @@ transpose. Bounds that follow from the sets' sizes leave out most of that produc
    hash is enough to show this for most rows.
 3. Two linked rows share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). Rows
    are put into blocks by those, and a row meets only the blocks with which it shares one.
+4. Where only components are wanted, rows that are known to be connected need not meet.
 
 Each pair of blocks that meet is a tile, and a task multiplies it in full.
 """
@@ -19,13 +20,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from slabworks.llm.arrays import Words, offsets_of, ranges, window_hashes
 from slabworks.llm.frames import annotate, document_key, settle
 from slabworks.llm.links import TileLinks, classes_of, per_tile, with_components
+from slabworks.operators.graph import connected_components
 from slabworks.operators.sieve import sift, sifted_out
 from slabworks.runtime import measured
 
@@ -35,6 +37,7 @@ _ROW_WEIGHT = 256
 _DENSE_PAIRS = 2048
 _PAIRS_PER_STEP = 1 << 21
 _COLUMNS_PER_STEP = 1024
+_NO_CROWD = -1
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,11 @@ class _Bounds:
 
 
 def jaccard_classes(
-    documents: DataFrame, n: int = 5, percent: int = 80, block_entries: int = 1 << 18
+    documents: DataFrame,
+    n: int = 5,
+    percent: int = 80,
+    block_entries: int = 1 << 18,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -70,8 +77,11 @@ def jaccard_classes(
 
     A null text, or one without words, links with nothing. Repeated rows link with each other, and
     rows that share an id are told apart by their texts. A null id names no component, unless all
-    ids in reach are null. A group of different near copies costs the square of its size, spread
-    over tiles of about twice ``block_entries`` shingles; exact copies cost nothing.
+    ids in reach are null.
+
+    Exact copies cost nothing. Counting the links in a group of different near copies costs the
+    square of its size, spread over tiles of about twice ``block_entries`` shingles. Without
+    ``count_links`` there is no ``n_links``, and a closely linked group costs about its size.
     """
     if not 50 < percent <= 100 or n < 1:
         raise ValueError("the threshold must be over 50 and at most 100, and n positive")
@@ -83,16 +93,17 @@ def jaccard_classes(
         members.filter("size > 0"), "signature", "key.id", key="key", size="size"
     )
     rows = _suspects(texts, classes, n, bounds)
-    tiles = _tile_members(_prefixes(rows, bounds), percent, block_entries).join(rows, "node")
-    links = per_tile(tiles.groupBy("low", "high"), partial(_link_tile, percent))
-    linked = with_components(classes.drop("key", "size"), links)
-    return members.join(settle(linked), "signature", "left").selectExpr(
+    product = _Product(rows, percent, block_entries)
+    find_links = product.all_links if count_links else product.spanning_links
+    linked = with_components(classes.drop("key", "size"), find_links(_prefixes(rows, bounds)))
+    found = members.join(settle(linked), "signature", "left").selectExpr(
         "key.id AS doc_id",
         "size AS n_shingles",
         "coalesce(component_id, key.id) AS component_id",
         "coalesce(n_links, 0) AS n_links",
         "key",
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -102,7 +113,7 @@ def drop_near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     Documents that stay are not shuffled, but for a few.
     """
     surplus = settle(
-        jaccard_classes(documents, n, percent)
+        jaccard_classes(documents, n, percent, count_links=False)
         .groupBy("key", F.expr("doc_id <=> component_id").alias("stays"))
         .count()
         .filter("count > 1 OR NOT stays")
@@ -188,27 +199,97 @@ def _prefixes(rows: DataFrame, bounds: _Bounds) -> DataFrame:
     )
 
 
-def _tile_members(prefixes: DataFrame, percent: int, block_entries: int) -> DataFrame:
-    """Each ``node`` with its ``block``, once for every tile (``low``, ``high``) that needs it."""
-    weight = F.sum(F.col("size") + _ROW_WEIGHT)
-    prefixes, totals = measured(settle, prefixes, weight=weight)
-    n_blocks = (totals["weight"] or 0) // block_entries + 1
-    parts = prefixes.groupBy("label").agg(F.ceil(weight / block_entries).alias("n_parts"))
-    part = F.pmod(F.xxhash64("node"), "n_parts")
-    block = F.pmod(F.pmod(F.xxhash64("label"), n_blocks) + part, n_blocks)
-    entries = settle(
-        prefixes.join(settle(parts), "label").select("node", "size", "prefix", block.alias("block"))
-    ).select("node", "size", "block", F.explode("prefix").alias("shingle"))
-    holders = entries.groupBy("shingle", F.col("block").alias("other")).agg(
-        F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most")
-    )
-    return settle(
-        entries.join(settle(holders), "shingle")
-        .filter("other != block OR n > 1")
-        .filter(f"100 * most >= {percent} * size AND 100 * size >= {percent} * least")
-        .selectExpr("node", "block", "least(block, other) AS low", "greatest(block, other) AS high")
-        .distinct()
-    )
+@dataclass(frozen=True)
+class _Product:
+    """The product of ``rows`` with their transpose, in the tiles that their prefixes call for."""
+
+    rows: DataFrame
+    percent: int
+    block_entries: int
+
+    def all_links(self, prefixes: DataFrame) -> DataFrame:
+        """Tile links that count every link once."""
+        unknown = prefixes.withColumn("crowd", F.lit(_NO_CROWD))
+        return self._multiply(self._meetings(self._in_blocks(unknown)))
+
+    def spanning_links(self, prefixes: DataFrame) -> DataFrame:
+        """Tile links with the same components as :meth:`all_links`, but without true counts.
+
+        The rows of labels that overflow a block are dealt into blocks in two different ways. The
+        links inside those blocks already join most of a large group into one ``crowd``, and only
+        the pairs that are not within one crowd are left to multiply.
+        """
+        prefixes = settle(prefixes)
+        packed = prefixes.join(self._overflowing(prefixes, "label"), "label")
+        dealt_twice = packed.selectExpr("node", "size", "explode(array(label, prefix[0])) AS label")
+        diagonal = self._in_blocks(dealt_twice).selectExpr(
+            "node", "block", "block AS low", "block AS high"
+        )
+        early = self._multiply(diagonal.distinct())
+
+        roots = connected_components(early.selectExpr("node", "root AS group").distinct())
+        rooted = prefixes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = settle(rooted)
+        crowds = self._overflowing(rooted, "root").withColumn("crowd", F.col("root"))
+        # A crowd gets a label of its own, so that the rows around it gather in few blocks.
+        regrouped = rooted.join(crowds, "root", "left").withColumns(
+            {
+                "label": F.coalesce(F.bitwise_not("crowd"), "label"),
+                "crowd": F.coalesce("crowd", F.lit(_NO_CROWD)),
+            }
+        )
+        return early.union(self._multiply(self._meetings(self._in_blocks(regrouped))))
+
+    def _overflowing(self, prefixes: DataFrame, by: str) -> DataFrame:
+        """The values of ``by`` whose rows fill more than a block."""
+        weights = prefixes.groupBy(by).agg(_weight().alias("weight"))
+        return settle(weights.filter(F.col("weight") > self.block_entries).select(by))
+
+    def _in_blocks(self, prefixes: DataFrame) -> DataFrame:
+        """Replace each ``label`` by a ``block``, one of as few as the label's rows fit into."""
+        prefixes, totals = measured(settle, prefixes, weight=_weight())
+        n_blocks = (totals["weight"] or 0) // self.block_entries + 1
+        n_parts = F.ceil(_weight() / self.block_entries).alias("n_parts")
+        parts = settle(prefixes.groupBy("label").agg(n_parts))
+        part = F.pmod(F.xxhash64("node", "label"), "n_parts")
+        block = F.pmod(F.pmod(F.xxhash64("label"), n_blocks) + part, n_blocks)
+        return prefixes.join(parts, "label").withColumn("block", block).drop("label", "n_parts")
+
+    def _meetings(self, blocked: DataFrame) -> DataFrame:
+        """Each ``node`` with its ``block``, for every tile (``low``, ``high``) that needs it."""
+        entries = settle(blocked).selectExpr(
+            "node", "size", "block", "crowd", "explode(prefix) AS shingle"
+        )
+        place = F.col("crowd").alias("other_crowd"), F.col("block").alias("other")
+        holders = settle(
+            entries.groupBy("shingle", *place).agg(
+                F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most")
+            )
+        )
+        loose = entries.filter(F.col("crowd") == _NO_CROWD).join(holders, "shingle")
+        # In two steps, so that a row is never paired with the many blocks of its own crowd.
+        crowded = (
+            entries.filter(F.col("crowd") != _NO_CROWD)
+            .join(settle(holders.select("shingle", "other_crowd").distinct()), "shingle")
+            .filter("crowd != other_crowd")
+            .join(holders, ["shingle", "other_crowd"])
+        )
+        tile = "least(block, other) AS low", "greatest(block, other) AS high"
+        return settle(
+            loose.unionByName(crowded)
+            .filter("other != block OR other_crowd != crowd OR n > 1")
+            .filter(f"100 * most >= {self.percent} * size AND 100 * size >= {self.percent} * least")
+            .selectExpr("node", "block", *tile)
+            .distinct()
+        )
+
+    def _multiply(self, members: DataFrame) -> DataFrame:
+        tiles = members.join(self.rows, "node").groupBy("low", "high")
+        return per_tile(tiles, partial(_link_tile, self.percent))
+
+
+def _weight() -> Column:
+    return F.sum(F.col("size") + _ROW_WEIGHT)
 
 
 def _link_tile(percent: int, tile: pa.Table) -> pa.Table:

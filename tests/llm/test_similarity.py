@@ -10,6 +10,7 @@ import pytest
 from slabworks.llm import queries
 from slabworks.llm.embeddings import _encode, embedding_classes
 from slabworks.llm.jaccard import drop_near_copies, jaccard_classes, overlap_counts
+from slabworks.llm.links import per_tile
 from slabworks.plain_sql import plain_sql
 from tests.llm.made_up import documents, prose, words_of
 from tests.support.data import assert_same_rows, frame, tuples_of
@@ -78,7 +79,41 @@ def test_chains_hot_groups_and_pairs_right_at_the_threshold(spark, shuffled_join
     rows = list(zip(rng.sample(range(-999, 999), len(texts)), texts))
     rows += [*rows[:5], (rows[0][0], prose(20, "shared id"))]
     found = jaccard_classes(documents(spark, rows), n, percent, block_entries=25_000)
-    assert_same_rows(found.drop("key"), all_text_pairs(rows, n, percent))
+    expected = all_text_pairs(rows, n, percent)
+    assert_same_rows(found.drop("key"), expected)
+    spanned = jaccard_classes(documents(spark, rows), n, percent, 5_000, count_links=False)
+    assert spanned.columns == ["doc_id", "n_shingles", "component_id", "key"]
+    assert_same_rows(spanned.drop("key"), expected)
+
+
+def edited_copies(words, n_copies):
+    """Copies of a text, each with one word of its own."""
+    places = random.Random(0).choices(range(len(words)), k=n_copies)
+    return [" ".join([*words[:at], f"edit{n}", *words[at + 1 :]]) for n, at in enumerate(places)]
+
+
+def test_a_single_link_between_two_crowds_is_found(spark):
+    words = [f"word{n}" for n in range(100)]
+    # The two originals are exactly at the threshold, so no longer copy reaches the other side.
+    originals = [" ".join(words[:90]), " ".join(words[10:])]
+    texts = [*originals, *(f"{originals[n % 2]} extra{n}" for n in range(200))]
+    found = jaccard_classes(documents(spark, texts), 1, 80, 5_000, count_links=False)
+    assert tuples_of(found.groupBy("component_id").count()) == [(0, 202)]
+
+
+def test_components_send_the_rows_of_a_large_group_to_few_tiles(spark, monkeypatch):
+    sent = []
+
+    def counting(tiles, kernel):
+        sent.append(tiles.count().groupBy().sum("count").first()[0] or 0)
+        return per_tile(tiles, kernel)
+
+    monkeypatch.setattr("slabworks.llm.jaccard.per_tile", counting)
+    texts = edited_copies(prose(200, "group").split(), 2_000)
+    # The group fills 90 blocks, and counting its links would send each row to as many tiles.
+    found = jaccard_classes(documents(spark, texts), block_entries=10_000, count_links=False)
+    assert tuples_of(found.groupBy("component_id").count()) == [(0, 2_000)]
+    assert sum(sent) < 5 * len(texts)
 
 
 def test_the_sparse_product_equals_the_dense_one():
