@@ -4,10 +4,11 @@ A gear hash (Xia et al., 2014) rolls over each text, and a chunk ends at every w
 the least in some window of words. Cuts thus depend only on the text near them, so an insertion
 shifts none but its neighbours, and no chunk is longer than the window. Chunks are deduplicated by
 digest. A run of repeated chunks is the core of a repeated passage, whose ragged ends are found by
-comparing the words there with those at the first occurrence.
+comparing the words there with those at the first occurrence. Another occurrence may agree further,
+so the windows around a core that this leaves uncut are looked up among all shared text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from slabworks.llm.arrays import Words, offsets_of, ranges
+from slabworks.llm.arrays import Words, offsets_of, ranges, window_hashes
 from slabworks.llm.frames import annotate, attach, document_key, settle, slices
 from slabworks.operators.joins import balanced_join
-from slabworks.operators.sieve import sift
+from slabworks.operators.sieve import TaskSieve, sift
 
 _GEAR_BITS = 16
 _GEAR = np.array([xxh3_64_intdigest(bytes([byte])) >> 48 for byte in range(256)], np.uint16)
@@ -31,6 +32,7 @@ _GEAR_WORDS = _GEAR_BITS // 2
 _MIN_CHUNK_WORDS = 6
 
 _CHUNKS = "digest long, id long, version long, start int, stop int, n_in_batch int"
+_WINDOWS = "digest long, id long, version long, start int"
 _RESULT = "text string, n_removed_words long, removed array<struct<start: long, end: long>>"
 
 
@@ -46,7 +48,8 @@ class _Sizes:
 
     @property
     def ragged_end(self) -> int:
-        return _GEAR_WORDS + self.window - 1
+        # The hash can reach the space before a passage, which the start of a text lacks.
+        return _GEAR_WORDS + self.window
 
     @property
     def core(self) -> int:
@@ -61,13 +64,13 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     places. Adds ``n_removed_words``, and ``removed``, the cuts as spans of code points in the
     original text.
 
-    A cut may stop some words short where a passage's last chunk first occurs in yet another place.
+    Every window of ``min_words`` that occurred earlier is cut, wherever its parts first occur.
     Ends are compared by 16-bit prints of words, so about one in 65,000 takes a word too many.
 
     A null or empty text is returned as it is. A null id comes before all others, and different
     texts under one id are ordered by their hashes. Repeated rows are one document and get the same
-    result. Few texts are shuffled but those with a repeat, and a passage that many share is spread
-    over many tasks.
+    result. Few texts are shuffled but those with a repeat or its source, and a passage that many
+    share is spread over many tasks.
     """
     sizes = _Sizes(min_words)
     if sizes.window < _MIN_CHUNK_WORDS:
@@ -76,8 +79,10 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     texts = texts.select(document_key().alias("key"), "text")
     shared = settle(_shared_chunks(texts.mapInArrow(partial(_chunks, sizes.window), _CHUNKS)))
     cores = settle(_with_surroundings(settle(_cores(shared, sizes)), shared, texts, sizes))
+    found = cores.join(_repeated_windows(cores, shared, texts, sizes), "key", "left")
+    found = settle(found.select("key", F.struct("ends", "windows").alias("removed")))
     key = document_key().cast(texts.schema["key"].dataType)
-    marked = attach(documents, key, cores, to_few=True)
+    marked = attach(documents, key, found, to_few=True)
     return annotate(marked, partial(_cut_passages, sizes), _RESULT)
 
 
@@ -182,7 +187,7 @@ def _with_surroundings(
     return (
         balanced_join(ends, beyond, ["digest", "side"], spread_by=["key", "start"])
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(end)).alias("removed"))
+        .agg(F.sort_array(F.collect_list(end)).alias("ends"))
     )
 
 
@@ -205,6 +210,73 @@ def _word_prints(batch: pa.RecordBatch) -> list:
     return [[own.tobytes() for own in np.split(words.hashes().astype("<u2"), words.first[1:-1])]]
 
 
+def _repeated_windows(
+    cores: DataFrame, shared: DataFrame, texts: DataFrame, sizes: _Sizes
+) -> DataFrame:
+    """Per document, the starts of the ``windows`` that occur earlier but that widening misses.
+
+    Every occurrence of a repeated window, also its first, lies around a long run of shared chunks.
+    """
+    runs = settle(
+        _cores(shared.withColumn("is_first", F.lit(False)), sizes)
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+        .join(cores, "key", "left")
+    )
+    suspects = settle(sift(texts, runs, "key").join(runs, "key"))
+    uncut = partial(_windows, sizes, _uncut_starts, None)
+    unsure = settle(suspects.filter("ends IS NOT NULL").drop("runs").mapInArrow(uncut, _WINDOWS))
+    alike = partial(_windows, sizes, _shared_starts, TaskSieve(unsure, "digest"))
+    places = suspects.drop("ends").mapInArrow(alike, _WINDOWS)
+    place = F.struct("id", "version", "start")
+    firsts = settle(places.groupBy("digest").agg(F.min(place).alias("first")))
+    return (
+        balanced_join(unsure, firsts, "digest", spread_by=["id", "version", "start"])
+        .filter(F.col("first") < place)
+        .groupBy(F.struct("id", "version").alias("key"))
+        .agg(F.collect_set("start").alias("windows"))
+    )
+
+
+def _windows(
+    sizes: _Sizes, choose: Callable, sieve: TaskSieve | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The digest and place of each window that ``choose`` picks, and that passes any ``sieve``."""
+    for batch in slices(batches):
+        words = Words(batch["text"])
+        hashes, rows = words.hashes(), batch.drop_columns(["key", "text"]).to_pylist()
+        prints = np.split(hashes.astype("<u2"), words.first[1:-1])
+        chosen = [choose(own, row, sizes) for own, row in zip(prints, rows, strict=True)]
+        owner, start = np.repeat(np.arange(len(rows)), [*map(len, chosen)]), np.concatenate(chosen)
+        digest = window_hashes(hashes, words.first[owner] + start, sizes.min_words).view(np.int64)
+        kept = sieve.passes(digest) if sieve else slice(None)
+        keys = (key.take(owner[kept]) for key in batch["key"].flatten())
+        columns = [digest[kept], *keys, start[kept].astype(np.int32)]
+        yield from pa.table(columns, ["digest", "id", "version", "start"]).to_batches(1 << 16)
+
+
+def _shared_starts(prints: np.ndarray, row: dict, sizes: _Sizes) -> np.ndarray:
+    return _starts_around(row["runs"], len(prints), sizes)
+
+
+def _uncut_starts(prints: np.ndarray, row: dict, sizes: _Sizes) -> np.ndarray:
+    """The windows around a text's cores that hold a word which widening does not cut."""
+    is_cut = np.zeros(len(prints), bool)
+    for low, high in _passages(prints, row["ends"], sizes):
+        is_cut[low : high - sizes.min_words + 1] = True
+    starts = _starts_around(row["ends"], len(prints), sizes)
+    return starts[~is_cut[starts]]
+
+
+def _starts_around(runs: list[dict], n_words: int, sizes: _Sizes) -> np.ndarray:
+    """The starts of the windows that overhang one of the runs by no more than a ragged end."""
+    is_start = np.zeros(max(n_words - sizes.min_words + 1, 0), bool)
+    for run in runs:
+        first, stop = run["start"] - sizes.ragged_end, run["stop"] + sizes.window - sizes.min_words
+        is_start[max(first, 0) : max(stop, 0)] = True
+    return np.flatnonzero(is_start)
+
+
 def _cut_passages(sizes: _Sizes, batch: pa.RecordBatch) -> list:
     texts = batch["text"].to_pylist()
     n_words, spans = [0] * len(texts), [[] for _ in texts]
@@ -214,7 +286,9 @@ def _cut_passages(sizes: _Sizes, batch: pa.RecordBatch) -> list:
     starts, ends = words.spans()
     for row, first, stop in zip(rows, words.first, words.first[1:]):
         text, kept, done = texts[row], [], 0
-        for low, high in _passages(prints[first:stop], batch["removed"][row].as_py(), sizes):
+        found = batch["removed"][row].as_py()
+        windows = [(at, at + sizes.min_words) for at in found["windows"] or ()]
+        for low, high in _merged(_passages(prints[first:stop], found["ends"], sizes) + windows):
             # The white space after a passage goes with it, or that before it if nothing follows.
             start, end = int(starts[first + low]), len(text)
             if first + high < stop:
@@ -236,13 +310,23 @@ def _passages(prints: np.ndarray, ends: list[dict], sizes: _Sizes) -> list[tuple
         common = min(len(own), len(other))
         return int(np.append(own[:common] == other[:common], False).argmin())
 
-    covered = np.zeros(len(prints) + 2, bool)
+    widened = []
     for end in ends:
         start, stop, beyond = end["start"], end["stop"], np.frombuffer(end["beyond"], "<u2")
         if end["side"]:
             stop += agreeing(prints[stop:], beyond)
         else:
             start -= agreeing(prints[:start][::-1], beyond[::-1])
-        covered[start + 1 : stop + 1] = True
-    edges = np.flatnonzero(covered[1:] != covered[:-1]).reshape(-1, 2).tolist()
-    return [(low, high) for low, high in edges if high - low >= sizes.min_words]
+        widened.append((start, stop))
+    return [(low, high) for low, high in _merged(widened) if high - low >= sizes.min_words]
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that overlap or touch made one."""
+    merged = []
+    for low, high in sorted(spans):
+        if merged and low <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], high)
+        else:
+            merged.append((low, high))
+    return merged
