@@ -33,6 +33,9 @@ ENTITY_PATTERNS = {
     "phone": regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 
+# A rare pair may be chance, so its term counts as also seen in this many texts without the entity.
+_SMOOTHING = 0.5
+
 _CANDIDATES = "spans array<struct<kind: string, start: long, end: long, term: long>>"
 _EVIDENCE = pa.schema(dict.fromkeys(["term", "entity", "version", "n"], pa.int64()))
 
@@ -41,9 +44,10 @@ _EVIDENCE = pa.schema(dict.fromkeys(["term", "entity", "version", "n"], pa.int64
 class Policy:
     """When a term counts as giving an entity away, and what is done about it.
 
-    They occur together if at most ``window`` terms apart, and must do so in ``min_support``
-    different texts. From a disclosure of ``generalise_at`` the term is replaced by what ``broader``
-    has for its lower case, or else by its shape. From ``remove_at`` nothing of it is left.
+    They occur together if at most ``window`` terms apart. Every such pair is scored, by a smoothed
+    estimate if it is in fewer than ``min_support`` different texts. From a disclosure of
+    ``generalise_at`` the term is replaced by what ``broader`` has for its lower case, or else by
+    its shape. From ``remove_at`` nothing of it is left.
     """
 
     window: int = 12
@@ -107,13 +111,18 @@ def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFra
     entities = counts.filter("term IS NULL").select(
         "entity", F.log(total / F.nullif("texts", F.lit(0))).alias("information")
     )
-    still_unknown = -F.log(F.expr("texts / (term_rows - (rows - texts))"))
+    texts, term_texts = F.col("texts"), F.expr("term_rows - (rows - texts)")
+    is_rare = texts < policy.min_support
+    still_unknown = -F.log(texts / (term_texts + F.when(is_rare, _SMOOTHING).otherwise(0)))
+    # In a large corpus any rare word scores high with an entity that it meets by chance. So a rare
+    # pair is weighted by the share of the term's texts that bear it out.
+    weight = F.when(is_rare, texts / term_texts).otherwise(1)
+    disclosure = weight * (1 - F.try_divide(still_unknown, "information"))
     return (
-        counts.filter(F.col("texts") >= max(policy.min_support, 1))
-        .join(terms, "term")
+        counts.join(terms, "term")
         .join(entities, "entity")
         .groupBy("term")
-        .agg(F.max(1 - F.try_divide(still_unknown, "information")).alias("disclosure"))
+        .agg(F.max(disclosure).alias("disclosure"))
         .filter(F.col("disclosure") >= policy.generalise_at)
     )
 
