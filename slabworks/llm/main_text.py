@@ -48,6 +48,7 @@ _DESCRIBING_WORDS = _names("has with without no is tag category")
 _TITLE_WEIGHT = 3
 
 _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD_IN_HEADING = re.compile(r"[^\W\d]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -56,8 +57,8 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
     References are decoded and white space is collapsed. Ratios are smoothed by a Gaussian of
     ``sigma`` lines, and the region is the container with the most dense text of its own, or the
-    ``article`` around that. Text in links, and in elements that call themselves menus, adverts,
-    comments and the like, does not count as text.
+    ``article`` around that, with the dense containers that adjoin it. Text in links, and in
+    elements that call themselves menus, adverts, comments and the like, does not count as text.
 
     A null or empty page, or one with no such text, gives ``''``. Markup may be malformed and of
     any length or depth. Rows are independent, so repeated rows and null ids need no care.
@@ -242,9 +243,8 @@ def _region(page: _Page, dense_chars: np.ndarray, is_prose: np.ndarray) -> range
     headed = {homes[at] for at in dense[np.searchsorted(dense[:-1], titles, "right")]}
     best = max(mass, key=lambda home: mass[home] * (_TITLE_WEIGHT if home in headed else 1))
     if best.article:
-        return range(best.article.first, best.article.stop)
-
-    if best.tag in _WHOLE_PAGE:
+        first, stop = best.article.first, best.article.stop
+    elif best.tag in _WHOLE_PAGE:
         # No element sets the content apart, but links and furniture cut the page into runs.
         own = np.array([at for at in dense if homes[at] is best])
         runs = np.cumsum(~is_prose)[own]
@@ -260,6 +260,11 @@ def _region(page: _Page, dense_chars: np.ndarray, is_prose: np.ndarray) -> range
         ]
         first, stop = min(part.first for part in parts), max(part.stop for part in parts)
 
+    story = _with_adjoining(page, range(first, stop), homes, dense_chars > 0, is_prose)
+    if best.article and story == range(first, stop):
+        return story
+    first, stop = story.start, story.stop
+
     def continues(at: int) -> bool:
         is_around = homes[at].first <= best.first and best.stop <= homes[at].stop
         return not is_prose[at] or is_around and page.lines[at].block.tag in _PARAGRAPHS
@@ -272,3 +277,37 @@ def _region(page: _Page, dense_chars: np.ndarray, is_prose: np.ndarray) -> range
         if is_prose[end - 1] and page.lines[end - 1].block.tag not in _HEADINGS:
             stop = end
     return range(first, stop)
+
+
+def _with_adjoining(
+    page: _Page, region: range, homes: list[_Element], is_dense: np.ndarray, is_prose: np.ndarray
+) -> range:
+    """The region with the dense containers that carry its story on, whatever their tag or class.
+
+    The story runs from its title to the next title, or to a heading such as "Comments". A container
+    whose one paragraph stands among links or under a byline is a note or a remark, and no part.
+    """
+    is_title = is_prose & [line.block.tag == "h1" for line in page.lines]
+    is_text = is_dense | is_prose & [line.block.tag in _PARAGRAPHS for line in page.lines]
+    titles, texts = offsets_of(is_title), offsets_of(is_text)
+    ends = offsets_of(is_prose & [*map(_announces_furniture, page.lines)])
+    parts = {
+        (part.first, part.stop)
+        for part in {homes[at].article or homes[at] for at in np.flatnonzero(is_dense)}
+        if texts[part.stop] - texts[part.first] >= min(2, part.stop - part.first)
+    }
+    first, stop = region.start, region.stop
+    for low, high in sorted(parts):
+        is_other_story = 0 < titles[stop] < titles[high]
+        if low >= region.stop and not is_other_story and ends[low + 1] <= ends[stop]:
+            stop = max(stop, high)
+    for low, high in sorted(parts, reverse=True):
+        is_above_title = titles[high] < titles[region.stop]
+        if high <= region.start and not is_above_title and ends[low + 1] == ends[low]:
+            first = low
+    return range(first, stop)
+
+
+def _announces_furniture(line: _Line) -> bool:
+    words = _WORD_IN_HEADING.findall(line.text.lower()) if line.block.tag in _HEADINGS else []
+    return bool(words) and _FURNITURE_WORDS.issuperset(words)
