@@ -8,7 +8,8 @@ transpose. Bounds that follow from the sets' sizes leave out most of that produc
    hash is enough to show this for most rows.
 3. Two linked rows share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). Rows
    are put into blocks by those, and a row meets only the blocks with which it shares one.
-4. Where only components are wanted, rows that are known to be connected need not meet.
+4. Rows close enough to the centre of a large group all link with each other, and need not meet.
+5. Where only components are wanted, rows that are known to be connected need not meet.
 
 Each pair of blocks that meet is a tile, and a task multiplies it in full.
 """
@@ -37,6 +38,8 @@ _ROW_WEIGHT = 256
 _DENSE_PAIRS = 2048
 _PAIRS_PER_STEP = 1 << 21
 _COLUMNS_PER_STEP = 1024
+# The blocks of a large group hold up to this many times the usual entries.
+_MOST_GROWTH = 8
 _NO_CROWD = -1
 
 
@@ -60,6 +63,14 @@ class _Bounds:
         smallest_partner = size - self.spare(size)
         return probe_size - n_private >= self.spare(smallest_partner) + 1
 
+    def is_central(self, size, distance):
+        """Whether it links with all such sets, if it differs from a centre in ``distance`` places.
+
+        Two sets link if this holds for their summed sizes and the distance between them, which is
+        at most the sum of their distances from the centre.
+        """
+        return (100 - self.percent) * size >= (100 + self.percent) * distance
+
 
 def jaccard_classes(
     documents: DataFrame,
@@ -79,9 +90,10 @@ def jaccard_classes(
     rows that share an id are told apart by their texts. A null id names no component, unless all
     ids in reach are null.
 
-    Exact copies cost nothing. Counting the links in a group of different near copies costs the
-    square of its size, spread over tiles of about twice ``block_entries`` shingles. Without
-    ``count_links`` there is no ``n_links``, and a closely linked group costs about its size.
+    Exact copies cost nothing, and a group of lightly edited copies about its size. Counting the
+    links of heavily edited ones takes a comparison with their whole group, spread over tiles of 2
+    to 16 times ``block_entries`` shingles. Without ``count_links`` there is no ``n_links``, and
+    any closely linked group costs about its size.
     """
     if not 50 < percent <= 100 or n < 1:
         raise ValueError("the threshold must be over 50 and at most 100, and n positive")
@@ -208,9 +220,14 @@ class _Product:
     block_entries: int
 
     def all_links(self, prefixes: DataFrame) -> DataFrame:
-        """Tile links that count every link once."""
-        unknown = prefixes.withColumn("crowd", F.lit(_NO_CROWD))
-        return self._multiply(self._meetings(self._in_blocks(unknown)))
+        """Tile links that count every link once. Those within a clique follow from its size."""
+        prefixes = settle(prefixes)
+        cliques = self._cliques(prefixes)
+        totals = F.sum("copies").alias("n"), F.min("node").alias("root")
+        within = cliques.join(settle(cliques.groupBy("crowd").agg(*totals)), "crowd")
+        regrouped = _by_crowd(prefixes.join(cliques.drop("copies"), "node", "left"))
+        others = self._multiply(self._meetings(self._in_blocks(regrouped)))
+        return others.union(within.selectExpr("node", "n - copies AS n_links", "root"))
 
     def spanning_links(self, prefixes: DataFrame) -> DataFrame:
         """Tile links with the same components as :meth:`all_links`, but without true counts.
@@ -222,8 +239,8 @@ class _Product:
         prefixes = settle(prefixes)
         packed = prefixes.join(self._overflowing(prefixes, "label"), "label")
         dealt_twice = packed.selectExpr("node", "size", "explode(array(label, prefix[0])) AS label")
-        diagonal = self._in_blocks(dealt_twice).selectExpr(
-            "node", "block", "block AS low", "block AS high"
+        diagonal = self._in_blocks(dealt_twice, most_growth=1).selectExpr(
+            "node", "block", f"{_NO_CROWD} AS crowd", "block AS low", "block AS high"
         )
         early = self._multiply(diagonal.distinct())
 
@@ -231,25 +248,44 @@ class _Product:
         rooted = prefixes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         rooted = settle(rooted)
         crowds = self._overflowing(rooted, "root").withColumn("crowd", F.col("root"))
-        # A crowd gets a label of its own, so that the rows around it gather in few blocks.
-        regrouped = rooted.join(crowds, "root", "left").withColumns(
-            {
-                "label": F.coalesce(F.bitwise_not("crowd"), "label"),
-                "crowd": F.coalesce("crowd", F.lit(_NO_CROWD)),
-            }
-        )
+        regrouped = _by_crowd(rooted.join(crowds, "root", "left"))
         return early.union(self._multiply(self._meetings(self._in_blocks(regrouped))))
 
+    def _cliques(self, prefixes: DataFrame) -> DataFrame:
+        """The central rows of each label that overflows a block, with that label as ``crowd``.
+
+        A label's centre is the set of shingles that most of its rows have.
+        """
+        large = prefixes.join(self._overflowing(prefixes, "label"), "label")
+        rows = settle(large.selectExpr("node", "label AS crowd").join(self.rows, "node"))
+        centres = settle(
+            rows.select("crowd", F.explode("shingles").alias("shingle"))
+            .groupBy("crowd", "shingle")
+            .agg(F.count("*").alias("n"))
+            .join(rows.groupBy("crowd").count(), "crowd")
+            .filter("2 * n > count")
+            .groupBy("crowd")
+            .agg(F.collect_list("shingle").alias("centre"))
+        )
+        distance = F.expr("size + size(centre) - 2 * size(array_intersect(shingles, centre))")
+        is_central = _Bounds(self.percent).is_central(F.col("size"), distance)
+        central = rows.join(centres, "crowd").filter(is_central)
+        return settle(central.select("node", "copies", "crowd"))
+
     def _overflowing(self, prefixes: DataFrame, by: str) -> DataFrame:
         """The values of ``by`` whose rows fill more than a block."""
         weights = prefixes.groupBy(by).agg(_weight().alias("weight"))
         return settle(weights.filter(F.col("weight") > self.block_entries).select(by))
 
-    def _in_blocks(self, prefixes: DataFrame) -> DataFrame:
-        """Replace each ``label`` by a ``block``, one of as few as the label's rows fit into."""
+    def _in_blocks(self, prefixes: DataFrame, most_growth: int = _MOST_GROWTH) -> DataFrame:
+        """Replace each ``label`` by a ``block``, one of as few as the label's rows fit into.
+
+        A row may be sent to every block of its label, so a larger label gets larger blocks.
+        """
         prefixes, totals = measured(settle, prefixes, weight=_weight())
         n_blocks = (totals["weight"] or 0) // self.block_entries + 1
-        n_parts = F.ceil(_weight() / self.block_entries).alias("n_parts")
+        filled = _weight() / self.block_entries
+        n_parts = F.ceil(F.greatest(F.sqrt(filled), filled / most_growth)).alias("n_parts")
         parts = settle(prefixes.groupBy("label").agg(n_parts))
         part = F.pmod(F.xxhash64("node", "label"), "n_parts")
         block = F.pmod(F.pmod(F.xxhash64("label"), n_blocks) + part, n_blocks)
@@ -279,7 +315,7 @@ class _Product:
             loose.unionByName(crowded)
             .filter("other != block OR other_crowd != crowd OR n > 1")
             .filter(f"100 * most >= {self.percent} * size AND 100 * size >= {self.percent} * least")
-            .selectExpr("node", "block", *tile)
+            .selectExpr("node", "block", "crowd", *tile)
             .distinct()
         )
 
@@ -288,22 +324,34 @@ class _Product:
         return per_tile(tiles, partial(_link_tile, self.percent))
 
 
+def _by_crowd(prefixes: DataFrame) -> DataFrame:
+    """Give each ``crowd`` a label of its own, so that the rows around it gather in few blocks."""
+    return prefixes.withColumns(
+        {
+            "label": F.coalesce(F.bitwise_not("crowd"), "label"),
+            "crowd": F.coalesce("crowd", F.lit(_NO_CROWD)),
+        }
+    )
+
+
 def _weight() -> Column:
     return F.sum(F.col("size") + _ROW_WEIGHT)
 
 
 def _link_tile(percent: int, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("block")
-    sizes, blocks = tile["size"].to_numpy(), tile["block"].to_numpy()
+    sizes, blocks, crowds = (tile[name].to_numpy() for name in ("size", "block", "crowd"))
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     shingles = tile["shingles"].combine_chunks()
     links = TileLinks(tile["node"].to_numpy(), tile["copies"].to_numpy())
+    right = _by_column(shingles.take(high))
     for some in np.array_split(low, len(low) * len(high) // _PAIRS_PER_STEP + 1):
-        overlaps = overlap_counts(shingles.take(some), shingles.take(high))
-        left, right = np.nonzero(overlaps >= ((percent * sizes[some] + 99) // 100)[:, None])
-        common, left, right = overlaps[left, right].astype(np.int64), some[left], high[right]
-        linked = (left < right) & (100 * common >= percent * (sizes[left] + sizes[right] - common))
-        links.add(left[linked], right[linked])
+        overlaps = _overlaps(_by_column(shingles.take(some)), right, len(some), len(high))
+        margins = overlaps * np.int64(100 + percent)
+        margins -= percent * sizes[high]
+        linked = (margins >= percent * sizes[some, None]) & (some[:, None] < high)
+        linked &= (crowds[some, None] != crowds[high]) | (crowds[high] == _NO_CROWD)
+        links.add_matrix(some, high, linked)
     return links.table().filter(pc.field("n_links") > 0)
 
 
@@ -312,22 +360,26 @@ def overlap_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
 
     It is summed column by column: as pairs of entries for sparse columns, as matrices for the rest.
     """
-    (a_rows, *a_index), (b_rows, *b_index) = _by_column(left), _by_column(right)
+    return _overlaps(_by_column(left), _by_column(right), len(left), len(right))
+
+
+def _overlaps(left: tuple, right: tuple, n_left: int, n_right: int) -> np.ndarray:
+    (a_rows, *a_index), (b_rows, *b_index) = left, right
     _, *both = np.intersect1d(a_index[0], b_index[0], assume_unique=True, return_indices=True)
     a_start, a_count, b_start, b_count = (
         values[at] for index, at in zip((a_index, b_index), both) for values in index[1:]
     )
-    counts = np.zeros((len(left), len(right)), np.int32)
+    counts = np.zeros((n_left, n_right), np.int32)
     pairs = a_count * b_count
     for some in _in_steps(np.flatnonzero(pairs <= _DENSE_PAIRS), pairs, _PAIRS_PER_STEP):
         partners = np.repeat(b_count[some], a_count[some])
-        cells = np.repeat(a_rows[ranges(a_start[some], a_count[some])] * len(right), partners)
+        cells = np.repeat(a_rows[ranges(a_start[some], a_count[some])] * n_right, partners)
         cells += b_rows[ranges(np.repeat(b_start[some], a_count[some]), partners)]
         np.add.at(counts.reshape(-1), cells, np.int32(1))
     dense = np.flatnonzero(pairs > _DENSE_PAIRS)
     for some in _in_steps(dense, np.ones_like(pairs), _COLUMNS_PER_STEP):
-        a = _dense(len(left), a_rows, a_start[some], a_count[some])
-        b = _dense(len(right), b_rows, b_start[some], b_count[some])
+        a = _dense(n_left, a_rows, a_start[some], a_count[some])
+        b = _dense(n_right, b_rows, b_start[some], b_count[some])
         counts += (a @ b.T).astype(np.int32)
     return counts
 

@@ -30,6 +30,21 @@ class TileLinks:
         """Link the rows ``left[i]`` and ``right[i]``. No pair may be given twice."""
         np.add.at(self._n_links, left, self._copies[right])
         np.add.at(self._n_links, right, self._copies[left])
+        self._unite(left, right)
+
+    def add_matrix(self, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
+        """Link ``left[i]`` and ``right[j]`` wherever ``linked[i, j]``, listing few of the pairs."""
+        if not linked.any():
+            return
+        self._n_links[left] += (across := np.einsum("ij,j->i", linked, self._copies[right]))
+        self._n_links[right] += (down := np.einsum("ij,i->j", linked, self._copies[left]))
+        # One link of each row connects nearly all that the rest could.
+        self._unite(left[across > 0], right[linked.argmax(axis=1)[across > 0]])
+        self._unite(left[linked.argmax(axis=0)[down > 0]], right[down > 0])
+        i, j = np.nonzero(linked & (self._roots[left][:, None] != self._roots[right]))
+        self._unite(left[i], right[j])
+
+    def _unite(self, left: np.ndarray, right: np.ndarray) -> None:
         while (apart := (left := self._roots[left]) != (right := self._roots[right])).any():
             left, right = left[apart], right[apart]
             np.minimum.at(self._roots, np.maximum(left, right), np.minimum(left, right))

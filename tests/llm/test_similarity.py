@@ -116,6 +116,39 @@ def test_components_send_the_rows_of_a_large_group_to_few_tiles(spark, monkeypat
     assert sum(sent) < 5 * len(texts)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each product sends to its tiles."""
+    sent = []
+
+    def counting(tiles, kernel):
+        sent.append(tiles.count().groupBy().sum("count").first()[0] or 0)
+        return per_tile(tiles, kernel)
+
+    monkeypatch.setattr("slabworks.llm.jaccard.per_tile", counting)
+    return sent
+
+
+def test_lightly_edited_copies_are_counted_without_being_compared(spark, tile_rows):
+    texts = edited_copies(prose(200, "group").split(), 1_000)
+    found = jaccard_classes(documents(spark, texts + texts[:9]), block_entries=10_000)
+    assert tuples_of(found.groupBy("component_id", "n_links").count()) == [(0, 1_008, 1_009)]
+    assert sum(tile_rows) < 5 * len(texts)
+
+
+def test_heavily_edited_copies_are_counted_exactly_in_few_tiles(spark, tile_rows):
+    rng, rows = random.Random(0), []
+    for n in range(800):
+        words = prose(150, "group").split()
+        for at in rng.sample(range(150), rng.randint(0, 3)):
+            words[at] = rng.choice("xyz")
+        rows.append((n, " ".join(words)))
+    # The group fills some 50 blocks of the usual size.
+    found = jaccard_classes(documents(spark, rows), block_entries=5_000)
+    assert_same_rows(found.drop("key"), all_text_pairs(rows))
+    assert sum(tile_rows) < 15 * len(rows)
+
+
 def test_the_sparse_product_equals_the_dense_one():
     rng = np.random.default_rng(0)
     a, b = (rng.random((rows, 3_000)) < rng.random(3_000) ** 0.5 for rows in (90, 70))
