@@ -6,7 +6,6 @@ parallel, and pass only a row or two per block through the window over the whole
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,22 +43,23 @@ def with_neighbours(
 
     They are null at the ends. The order must have no ties. If one block may be too large,
     ``within`` names smaller blocks inside it.
+
+    The rows are read once and sorted once per level. Those that have both neighbours stay in their
+    smallest block, so only the ends of blocks meet at the next level.
     """
     value = F.struct(*columns)
+    levels = [*([] if within is None else [[within]]), [block], []]
     is_inside = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    edges, settled = rows.withColumns({"previous": F.lit(None), "next": F.lit(None)}), []
-    for level in [*([] if within is None else [[within]]), [block], []]:
-        window = Window.partitionBy(*keys, *level).orderBy(*order_by)
-        edges = edges.withColumns(
+    rows = rows.withColumns(dict.fromkeys(["previous", "next", "_home"], F.lit(None)))
+    for level in levels:
+        window = Window.partitionBy(*keys, *level, "_home").orderBy(*order_by)
+        rows = rows.withColumns(
             {
                 "previous": F.coalesce("previous", F.lag(value).over(window)),
                 "next": F.coalesce("next", F.lead(value).over(window)),
             }
-        )
-        if level:
-            settled.append(edges.filter(is_inside))
-            edges = edges.filter(~is_inside)
-    return reduce(DataFrame.union, settled, edges)
+        ).withColumn("_home", F.when(is_inside, F.xxhash64(*levels[0])))
+    return rows.drop("_home")
 
 
 def with_running(

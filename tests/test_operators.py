@@ -110,6 +110,18 @@ def test_neighbours_cross_blocks(spark, series, within):
     }
 
 
+def test_neighbours_take_one_scan_and_one_sort_per_level_and_a_hot_key_stays_spread(
+    spark, shuffled_joins
+):
+    rows = spark.range(20_000).selectExpr("id DIV 20000 AS key", "id AS t")
+    block, within = F.expr("t DIV 500"), F.expr("t DIV 50")
+    result = sequences.with_neighbours(rows, ["key"], ["t"], block, ["t"], within)
+    plan = result._jdf.queryExecution().simpleString()
+    assert plan.count("Range (") == 1 and plan.count("Sort [") == 3
+    placed = result.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row["task"] for row in placed).values()) < 8_000
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_totals_cross_blocks(spark, series, inclusive):
     rows = frame(spark, "key string, t int", [(k, t) for k, ts in series.items() for t in ts])
