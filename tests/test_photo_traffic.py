@@ -7,7 +7,9 @@ import pytest
 
 from slabworks.cli import named_queries
 from slabworks.operators.sieve import sift
-from tests.support.data import Data
+from slabworks.publishing.uploads import Publisher
+from slabworks.sources.object_store import ObjectStore
+from tests.support.data import Data, frame
 from tests.support.pictures import fetches_of
 from tests.support.work import work_done
 
@@ -59,6 +61,24 @@ def test_needed_photos_are_shuffled_at_most_once_per_job(
     assert n_shuffles < work.shuffled / (N_NEEDED * PHOTO_BYTES) < n_shuffles + 0.3
 
 
+def test_a_photo_in_many_rows_is_taken_from_one_and_stored_for_all(spark, tmp_path, monkeypatch):
+    supplied, upload_by_id = [], Publisher.upload_by_id
+
+    def counting(publisher, rows, contents):
+        supplied.append(contents.dropna().count())
+        return upload_by_id(publisher, rows, contents)
+
+    monkeypatch.setattr(Publisher, "upload_by_id", counting)
+    # The photos' bytes are made up for the test.
+    photos = [b"first", b"second", None] * 100
+    columns = "crawl_id string, ordinal long, image_bytes binary"
+    rows = frame(spark, columns, [("c", n, photo) for n, photo in enumerate(photos)])
+    store = ObjectStore.at(str(tmp_path))
+    assert len(Publisher(store).upload(rows).collect()) == len(photos)
+    assert [store.get(f"images/c/{n + 1}.jpg") for n in range(len(photos))] == photos
+    assert supplied == [2]
+
+
 def test_the_sieve_keeps_every_wanted_row_and_hardly_any_other(spark):
     rows = spark.range(400_000)
     passed = sift(rows, rows.filter("id % 4 = 0"), "id")
