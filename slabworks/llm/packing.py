@@ -31,6 +31,8 @@ _SEQUENCES = """
 """
 _SEQUENCES_PER_BATCH = 256
 _WORDS_PER_CALL = 256
+# The tokenizer and the remembered words fill most of the room that other kernels work in.
+_SLICE_SCALE = 1 / 4
 
 
 class Piece(NamedTuple):
@@ -72,7 +74,7 @@ def pack_documents(
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         memory, end = word_memory(), end_id.to_bytes(4, "little")
-        for batch in slices(batches, scale=2):
+        for batch in slices(batches, scale=_SLICE_SCALE):
             words = Words(batch["text"])
             encoded = memory.encode(*words.distinct, words.first)
             flat, bounds = encoded.values.to_numpy().astype("<u4"), encoded.offsets.to_pylist()

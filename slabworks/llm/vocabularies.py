@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from slabworks.llm.arrays import hashes_of, offsets_of, utf8
+
 MAX_FILE_BYTES = 64 << 20
 MAX_REMEMBERED_BYTES = 36 << 20
 
@@ -42,27 +44,73 @@ def per_worker(spark: SparkSession, path: str, build: Callable[[bytes], Any]) ->
 class WordMemory:
     """The token ids of the words met so far. It saves work, and never changes a result.
 
-    When it is full it forgets the eighth that it met last, as common words are met early.
+    It is filled in place and looked up by hash, so a call needs time and room only for its own
+    words. When it is full it forgets the eighth that it met last, as common words are met early.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._n_words, self._max_words = 0, MAX_REMEMBERED_BYTES // 32
+        # Only the pages that get written take up memory.
+        self._letters = np.empty(MAX_REMEMBERED_BYTES, np.uint8)
+        self._ids = np.empty(MAX_REMEMBERED_BYTES // 4, np.int32)
+        self._letter_bounds, self._id_bounds = np.zeros((2, self._max_words + 1), np.int32)
+        # A word's place is in the first slot, from that of its hash on, that was free.
+        self._slots = np.full(2 * self._max_words + 1, -1, np.int32)
 
     def encode(self, distinct: pa.Array, codes: np.ndarray, first: np.ndarray) -> pa.ListArray:
         """The ids of each text, where text ``j`` is ``distinct[codes[first[j]:first[j + 1]]]``."""
-        while self._words.nbytes + self._ids.flatten().nbytes > MAX_REMEMBERED_BYTES:
-            n_kept = len(self._words) * 7 // 8
-            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
-        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[wanted_as[known]] = known
-        if len(new := np.flatnonzero(places < 0)):
-            places[new] = len(self._words) + np.arange(len(new))
+        slots = (hashes_of(distinct) % len(self._slots)).astype(np.int64)
+        places = self._find(distinct.cast(pa.binary()), slots)
+        known, new = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        stored = pa.ListArray.from_arrays(self._id_bounds[: self._n_words + 1], self._ids)
+        ids = stored.take(places[known])
+        if len(new):
             words = distinct.take(new)
-            ids = self._encode_words(words).cast(self._ids.type)
-            self._words, self._ids = map(pa.concat_arrays, ([self._words, words], [self._ids, ids]))
-        by_word = self._ids.take(places[codes])
+            new_ids = self._encode_words(words).cast(ids.type)
+            ids = pa.concat_arrays([ids, new_ids])
+            self._remember(words, new_ids, slots[new])
+        places[np.concatenate([known, new])] = np.arange(len(distinct))
+        by_word = ids.take(places[codes])
         return pa.ListArray.from_arrays(by_word.offsets.take(first), by_word.values)
+
+    def _find(self, words: pa.Array, slots: np.ndarray) -> np.ndarray:
+        """Each word's place, or -1. The words themselves are compared, not their hashes."""
+        buffers = map(pa.py_buffer, (self._letter_bounds, self._letters))
+        stored = pa.Array.from_buffers(pa.binary(), self._n_words, [None, *buffers])
+        places, sought = np.full(len(words), -1), np.arange(len(words))
+        while (taken := (held := self._slots[slots]) >= 0).any():
+            sought, slots, held = sought[taken], slots[taken], held[taken]
+            same = pc.equal(stored.take(held), words.take(sought)).to_numpy(zero_copy_only=False)
+            places[sought[same]] = held[same]
+            sought, slots = sought[~same], (slots[~same] + 1) % len(self._slots)
+        return places
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray, slots: np.ndarray) -> None:
+        """Keep as many of these new words as there is room for."""
+        letters, letter_bounds = utf8(words)
+        id_bounds = offsets_of(ids.value_lengths().to_numpy())
+        sizes = letter_bounds + 4 * id_bounds + 8 * np.arange(len(words) + 1)
+        if self._n_fitting(sizes) < len(words):
+            self._n_words = self._n_words * 7 // 8
+            self._slots[self._slots >= self._n_words] = -1
+        start, count = self._n_words, self._n_fitting(sizes)
+        for kept, kept_bounds, values, bounds in (
+            (self._letters, self._letter_bounds[start:], letters, letter_bounds),
+            (self._ids, self._id_bounds[start:], ids.flatten().to_numpy(), id_bounds),
+        ):
+            kept_bounds[: count + 1] = kept_bounds[0] + bounds[: count + 1]
+            kept[kept_bounds[0] : kept_bounds[count]] = values[: bounds[count]]
+        self._n_words += count
+        places, slots = np.arange(start, start + count), slots[:count]
+        while len(places):
+            free = self._slots[slots] < 0
+            self._slots[slots[free]] = places[free]
+            waiting = self._slots[slots] != places
+            places, slots = places[waiting], (slots[waiting] + 1) % len(self._slots)
+
+    def _n_fitting(self, sizes: np.ndarray) -> int:
+        """How many more words fit, if the first ``k`` of them take ``sizes[k]`` bytes."""
+        n = self._n_words
+        room = MAX_REMEMBERED_BYTES - (self._letter_bounds[n] + 4 * self._id_bounds[n] + 8 * n)
+        return min(int(np.searchsorted(sizes, room, "right")) - 1, self._max_words - n)

@@ -37,3 +37,12 @@ def small_batches(request, spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", getattr(request, "param", 7))
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.fixture(autouse=True)
+def usual_reads_afterwards(request):
+    """A stage that is called alone turns vectored reads off in the session that all tests share."""
+    spark = request.getfixturevalue("spark") if "spark" in request.fixturenames else None
+    yield
+    if spark:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
