crawl_diff: shuffle the cards twice instead of four times

Symptom: crawl_diff wrote and read 221 MB of shuffle for 0.03 GB of cards and crawls.
Evidence: Cards moved to pick each link's first card (71 MB), again to count hot crawls, to meet their crawl (43 MB), and once per side of the comparison (67 MB).
Fix: Parse the numbers at the scan, pick first cards inside the join's shuffle, and compare neighbouring sightings after one shuffle by listing. Large crawls and listings are still cut into slices, blocks and buckets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 366 -> 460 s, shuffle 1.78 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.20 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 512 -> 235 MB; at 6 GB of input CPU 1725 -> 1257 s, shuffle 15.84 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.25 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 605 -> 503 MB; with hot keys, at 1 GB of input CPU 407 -> 393 s, shuffle 1.77 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 512 -> 235 MB.

@@ -1,5 +1,7 @@
 """The steps that turn raw cards into typed catalog rows. Each only adds or keeps columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,13 @@ def each_card_once(cards: DataFrame, *columns: str) -> DataFrame:
     return cards.select(*CARD_KEY, *columns).distinct()
 
 
-def first_cards(cards: DataFrame, **aggregates: Column) -> DataFrame:
+def first_cards(cards: DataFrame, within: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """For each link in each crawl, the card that the crawl met first.
 
-    A missing link is a link like any other, so a crawl keeps one card without.
+    A missing link is a link like any other, so a crawl keeps one card without. If the columns
+    ``within`` cut a crawl into parts, each part keeps its own first card.
     """
-    return first_per_key(cards, by_hash("crawl_id", "href"), ["ordinal"], **aggregates)
+    return first_per_key(cards, [*within, *by_hash("crawl_id", "href")], ["ordinal"], **aggregates)
 
 
 def with_crawl(cards: DataFrame, crawls: DataFrame, *columns: str) -> DataFrame:

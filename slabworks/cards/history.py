@@ -1,10 +1,10 @@
 """How the products of a listing change from one crawl of it to the next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabworks.cards.cleaning import first_cards, with_price_and_stock
-from slabworks.operators.joins import balanced_join
+from slabworks.operators.joins import ROWS_PER_SLICE, balanced_join
 from slabworks.operators.sequences import (
     count_block,
     hour_block,
@@ -17,55 +17,95 @@ from slabworks.schemas import CARD_KEY
 
 _CRAWL_ORDER = ["started_at", "crawl_id"]
 
+# Sightings meet by listing and not by product: a crawl's rows then travel side by side, and what
+# they have in common compresses away. A large listing is cut into blocks of crawls and buckets of
+# products.
+_BUCKET = ["base_url", "block", "bucket"]
+
 
 def _crawl_sequence(crawls: DataFrame, cards: DataFrame) -> DataFrame:
-    """The crawls that brought cards, each with the ``previous`` and ``next`` of its listing."""
-    fruitful = crawls.select("base_url", *_CRAWL_ORDER).join(
-        cards.select("crawl_id").distinct(), "crawl_id"
+    """The crawls that brought cards, with ``position``, ``previous`` and ``next`` in the listing.
+
+    Each also has the size of its listing, as ``listing_crawls`` and ``listing_cards``.
+    """
+    counts = cards.groupBy("crawl_id").count()
+    fruitful = materialize_as_table(
+        crawls.select("base_url", *_CRAWL_ORDER).join(counts, "crawl_id")
+    )
+    sizes = fruitful.groupBy("base_url").agg(
+        F.count("*").alias("listing_crawls"), F.sum("count").alias("listing_cards")
+    )
+    numbered = with_position(fruitful, ["base_url"], _CRAWL_ORDER, hour_block("started_at"))
+    in_order = with_neighbours(
+        numbered, ["base_url"], ["position"], count_block("position"), _CRAWL_ORDER
     )
-    block = hour_block("started_at")
-    return with_neighbours(fruitful, ["base_url"], _CRAWL_ORDER, block, _CRAWL_ORDER)
+    return balanced_join(in_order, sizes, "base_url", "left", spread_by=["crawl_id"])
 
 
-def changes_between_crawls(cards: DataFrame, crawls: DataFrame) -> DataFrame:
-    """Products ``added``, ``removed`` or ``changed`` since the listing's previous crawl.
+def _over_sightings(function: Column) -> Column:
+    """A window function over one product's sightings in one block, in the order of the crawls."""
+    return function.over(Window.partitionBy("href", *_BUCKET).orderBy("position", "ordinal"))
+
 
-    Each product is the new side of its own crawl's comparison and the old side of the next
-    crawl's. One aggregation brings the sides together, where a self-join would read all twice.
+def _sightings(cards: DataFrame, crawls: DataFrame, *values: str, **of_crawl: Column) -> DataFrame:
+    """The ``values`` of each product's first card in each crawl, and the columns ``of_crawl``.
+
+    ``was_listed`` and ``stays_listed`` tell whether the same ``block`` has the product in the
+    previous and in the next crawl, and each ``old_{value}`` is the previous crawl's. A block also
+    gets a copy of the crawl just before it, so consecutive crawls meet in the later one's block.
     """
-    linked = cards.filter(F.col("href").isNotNull())
-    firsts = first_cards(linked.select(*CARD_KEY, "href", "price_raw", "stock_raw"))
-    products = with_price_and_stock(firsts).select("crawl_id", "href", "price", "availability")
+    place = ["crawl_id", "base_url", "position", *of_crawl]
     sequence = materialize_as_table(
-        _crawl_sequence(crawls, cards).selectExpr(
-            "crawl_id", "array(previous.crawl_id, crawl_id, next.crawl_id) AS around"
-        )
+        _crawl_sequence(crawls, cards).withColumns(of_crawl).select(*place, "listing_cards")
     )
-    sides = (
-        balanced_join(products, sequence, "crawl_id", spread_by=["href"])
-        .withColumn("is_old", F.explode(F.lit([0, 1])))
+    linked = cards.filter(F.col("href").isNotNull()).select(*CARD_KEY, *values, "href")
+    position = F.col("position")
+    blocks = F.sequence(count_block(position), count_block(position + 1))
+    bucket = F.pmod(F.xxhash64("href"), F.ceil(F.col("listing_cards") / ROWS_PER_SLICE))
+    gathered = (
+        balanced_join(linked, sequence, "crawl_id", spread_by=["ordinal", "href"], thin=first_cards)
+        .withColumns({"block": F.explode(blocks), "bucket": bucket})
+        .select(*place, "block", "bucket", "ordinal", *values, "href")
+        .repartition(*_BUCKET)
+    )
+    # A large crawl brings a first card from each of its slices.
+    is_repeat = _over_sightings(F.lag(position)).eqNullSafe(position)
+    firsts = gathered.withColumn("is_repeat", is_repeat).filter("NOT is_repeat")
+    was_listed = _over_sightings(F.lag(position)).eqNullSafe(position - 1)
+    stays_listed = _over_sightings(F.lead(position)).eqNullSafe(position + 1)
+    old = {f"old_{name}": F.when(was_listed, _over_sightings(F.lag(name))) for name in values}
+    return firsts.withColumns({"was_listed": was_listed, "stays_listed": stays_listed, **old})
+
+
+def changes_between_crawls(cards: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Products ``added``, ``removed`` or ``changed`` since the listing's previous crawl.
+
+    Each sighting is compared with the one before it. If the product does not stay listed, the
+    sighting also stands for its removal from the next crawl.
+    """
+    values = ["price", "availability"]
+    around = {"prev_id": F.col("previous.crawl_id"), "next_id": F.col("next.crawl_id")}
+    compared = (
+        _sightings(with_price_and_stock(cards), crawls, *values, **around)
         .selectExpr(
-            "around[is_old + 1] AS crawl_id",
             "href",
-            "around[is_old] AS prev_crawl_id",
-            "is_old",
-            "price",
-            "availability",
+            "block",
+            """stack(
+                2,
+                position, crawl_id, prev_id, if(was_listed, 'changed', 'added'),
+                    old_price, price, old_availability, availability,
+                position + 1, next_id, crawl_id, if(stays_listed, NULL, 'removed'),
+                    price, NULL, availability, NULL
+            ) AS (
+                position, crawl_id, prev_crawl_id, change,
+                    old_price, new_price, old_availability, new_availability
+            )""",
         )
-        .dropna(subset=["crawl_id", "prev_crawl_id"])
-    )
-    compared = sides.groupBy("crawl_id", "href", "prev_crawl_id").agg(
-        F.expr(
-            "CASE WHEN max(is_old) = 0 THEN 'added' WHEN min(is_old) = 1 THEN 'removed' "
-            "ELSE 'changed' END AS change"
-        ),
-        *[
-            F.max(F.when(F.col("is_old") == is_old, F.col(name))).alias(f"{side}_{name}")
-            for name in ("price", "availability")
-            for side, is_old in (("old", 1), ("new", 0))
-        ],
+        .filter(count_block("position") == F.col("block"))
+        .dropna(subset=["crawl_id", "prev_crawl_id", "change"])
     )
-    return compared.filter(
+    sides = [f"{side}_{name}" for name in values for side in ("old", "new")]
+    return compared.select("crawl_id", "href", "prev_crawl_id", "change", *sides).filter(
         "change != 'changed' OR old_price IS DISTINCT FROM new_price "
         "OR old_availability IS DISTINCT FROM new_availability"
     )
@@ -78,8 +118,9 @@ def spells(cards: DataFrame, crawls: DataFrame) -> DataFrame:
     cancel out in an aggregation, so only the ends of spells are left to be put in order.
     """
     in_order = _crawl_sequence(crawls, cards).withColumn("next_at", F.col("next.started_at"))
-    in_order = with_position(in_order, ["base_url"], _CRAWL_ORDER, hour_block("started_at"))
-    sequence = materialize_as_table(in_order.drop("previous", "next"))
+    sequence = materialize_as_table(
+        in_order.select("base_url", *_CRAWL_ORDER, "position", "next_at")
+    )
     seen = cards.select("crawl_id", "href").dropna().distinct()
     product = ["base_url", "href"]
     ends = materialize_as_table(

@@ -1,6 +1,6 @@
 """An equi-join that stays balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ def balanced_join(
     spread_by: Sequence[str],
     rows_per_slice: int = ROWS_PER_SLICE,
     drop_copies: bool = False,
+    thin: Callable[[DataFrame, list[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """``rows.join(other, on, how)`` for ``rows`` that may be skewed on the join key.
 
@@ -34,13 +35,16 @@ def balanced_join(
     Exact copies in ``rows`` would share a slice, so drop or count them first. With
     ``drop_copies``, the rows of one key in ``other`` count once, which takes no further shuffle.
 
+    ``thin`` is an aggregation to run on each slice of ``rows``, which are then always sliced. It is
+    given the columns that name a slice, and shares the join's shuffle if its keys include them.
+
     Adaptive execution cannot do this when ``other`` has just been aggregated on the join key,
     which is how most lookup tables here are made.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated rows")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(other):
+    if not thin and fits_broadcast(other):
         return rows.join(other.dropDuplicates(keys) if drop_copies else other, keys, how)
 
     key_hash = F.xxhash64(*keys)
@@ -60,6 +64,8 @@ def balanced_join(
 
     left = sliced(rows, F.pmod(F.xxhash64(*spread_by), slices))
     right = sliced(other, F.explode(F.sequence(F.lit(0), slices - 1)))
+    if thin:
+        left = thin(left.repartition(*keys, "_slice"), [*keys, "_slice"])
     if drop_copies:
         right = right.dropDuplicates([*keys, "_slice"])
     return left.join(right, [*keys, "_slice"], how).drop("_slice")

@@ -92,6 +92,21 @@ def test_balanced_join_spreads_a_hot_key_over_all_tasks(spark, shuffled_joins):
     assert loads.total() == 20_000 and max(loads.values()) < 1.5 * min(loads.values())
 
 
+def test_balanced_join_thins_each_slice_without_another_shuffle(spark, shuffled_joins):
+    rows = spark.range(1_000).selectExpr("id", "if(id < 3, id, -1) AS key")
+
+    def joined(thin):
+        other = spark.range(-1, 2).toDF("key")
+        return balanced_join(rows, other, "key", spread_by=["id"], rows_per_slice=100, thin=thin)
+
+    plain, thinned = joined(None), joined(lambda part, keys: part.groupBy(*keys).count())
+    plans = [result._jdf.queryExecution().simpleString() for result in (plain, thinned)]
+    assert plans[0].count("Exchange") == plans[1].count("Exchange")
+    counts = tuples_of(thinned)
+    assert Counter(key for key, _ in counts) == {-1: 10, 0: 1, 1: 1}
+    assert sum(count for _, count in counts) == 999
+
+
 @pytest.fixture(scope="module")
 def series():
     steps = sorted(random.Random(0).sample(range(300), 120))
