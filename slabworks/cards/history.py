listing_spells: find and number spells where the sightings already lie

Symptom: listing_spells wrote 185 MB and read 187 MB of shuffle for 0.03 GB of cards and crawls.
Evidence: Cards moved to drop repeats (22 MB) and to meet their crawl (24 MB), then as an opening and a closing row each (54 MB); the spells' ends moved again to be numbered (22 MB) and paired (11 MB).
Fix: Drop repeats inside the join's shuffle, gather the sightings once by listing, and find and number the runs with windows there. Only listings that span several blocks of crawls shuffle their runs again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 418 -> 325 s, shuffle 2.21 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 478 -> 210 MB; at 6 GB of input CPU 1602 -> 874 s, shuffle 16.56 -> 3.22 GB, spill 0.12 -> 0.00 GB, read 2.76 -> 1.20 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1075 -> 503 MB; with hot keys, at 1 GB of input CPU 391 -> 293 s, shuffle 2.21 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 478 -> 210 MB.

@@ -111,34 +111,54 @@ def changes_between_crawls(cards: DataFrame, crawls: DataFrame) -> DataFrame:
     )
 
 
+def _runs(cards: DataFrame, crawls: DataFrame) -> DataFrame:
+    """A product's unbroken runs in each block, from position ``first`` to ``last``, numbered."""
+
+    def at_end(name: str) -> Column:
+        return F.when(F.col("stays_listed"), _over_sightings(F.lead(name))).otherwise(F.col(name))
+
+    ends = _sightings(
+        cards,
+        crawls,
+        started_at=F.col("started_at"),
+        next_at=F.col("next.started_at"),
+        is_only_block=count_block(F.col("listing_crawls") + 1).eqNullSafe(0),
+    ).filter("NOT was_listed OR NOT stays_listed")
+    run = {
+        "spell_no": _over_sightings(F.count_if(~F.col("was_listed"))),
+        "first": F.col("position"),
+        "last": at_end("position"),
+        "first_seen": F.coalesce("started_at", at_end("started_at")),
+        "last_seen": at_end("started_at"),
+        "gone_at": at_end("next_at"),
+    }
+    starts = ends.withColumns(run).filter("NOT was_listed")
+    return starts.select("base_url", "href", "block", "is_only_block", *run)
+
+
 def spells(cards: DataFrame, crawls: DataFrame) -> DataFrame:
     """Each unbroken run of a listing's crawls in which a product appears.
 
-    A sighting opens a spell at its own crawl and closes one at the next. Inside a spell the two
-    cancel out in an aggregation, so only the ends of spells are left to be put in order.
+    Runs are found and numbered inside each block of crawls, where their sightings already lie. They
+    move again only if the listing has several blocks, to be joined and numbered across those.
     """
-    in_order = _crawl_sequence(crawls, cards).withColumn("next_at", F.col("next.started_at"))
-    sequence = materialize_as_table(
-        in_order.select("base_url", *_CRAWL_ORDER, "position", "next_at")
-    )
-    seen = cards.select("crawl_id", "href").dropna().distinct()
     product = ["base_url", "href"]
-    ends = materialize_as_table(
-        balanced_join(seen, sequence, "crawl_id", spread_by=["href"])
-        .withColumn("closes", F.explode(F.lit([0, 1])))
-        .groupBy(*product, (F.col("position") + F.col("closes")).alias("at"))
-        .agg(
-            (F.min("closes") == F.max("closes")).alias("is_end"),
-            *[F.max(name).alias(name) for name in ("closes", "started_at", "next_at")],
-        )
-        .filter("is_end")
-    )
-    numbered = with_running(
-        ends, product, ["at"], count_block("at"), spell_no=(F.sum, 1 - F.col("closes"))
+    runs = materialize_as_table(_runs(cards, crawls))
+    # A run that begins before its block goes on with a spell of the previous block.
+    opens = (count_block("first") == F.col("block")).cast("int")
+    pieces = runs.filter("NOT is_only_block")
+    renumbered = with_running(pieces, product, ["first"], F.col("block"), spell_no=(F.sum, opens))
+    joined = renumbered.groupBy(*product, "spell_no").agg(
+        *[F.min(name).alias(name) for name in ("first", "first_seen")],
+        *[F.max(name).alias(name) for name in ("last", "last_seen")],
+        F.max_by("gone_at", "last").alias("gone_at"),
     )
-    return numbered.groupBy(*product, F.col("spell_no").cast("int").alias("spell_no")).agg(
-        F.min("started_at").alias("first_seen"),
-        F.max("started_at").alias("last_seen"),
-        (F.max("at") - F.min("at")).alias("n_crawls"),
-        F.max_by("next_at", "at").alias("gone_at"),
+    whole = runs.filter("is_only_block").select(*joined.columns).unionByName(joined)
+    return whole.select(
+        *product,
+        F.col("spell_no").cast("int").alias("spell_no"),
+        "first_seen",
+        "last_seen",
+        (F.col("last") - F.col("first") + 1).alias("n_crawls"),
+        "gone_at",
     )

@@ -17,3 +17,19 @@ def work_done(spark):
     work, before = SimpleNamespace(), _totals(spark)
     yield work
     work.shuffled, work.read = (now - then for now, then in zip(_totals(spark), before))
+
+
+def _rows_by_stage(spark) -> dict[int, int]:
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    listed = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    stages = map(listed.apply, range(listed.size()))
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
+
+
+def rows_shuffled(spark, job) -> int:
+    """The rows written to shuffles in building and computing the DataFrame that ``job`` returns."""
+    before = _rows_by_stage(spark)
+    job().write.format("noop").mode("append").save()
+    return sum(n for stage, n in _rows_by_stage(spark).items() if stage not in before)

@@ -7,7 +7,7 @@ import pytest
 
 from slabworks.cards import history
 from tests.support.data import input_frame, tuples_of
-from tests.support.work import work_done
+from tests.support.work import rows_shuffled, work_done
 
 # The first position of the second block of a listing's crawls.
 BORDER = 16_384
@@ -120,3 +120,41 @@ def test_changes_at_the_border_of_two_blocks_are_listed_once(long_listing):
         ("before", BORDER - 2, BORDER - 1, "added", None, 1),
         ("before", BORDER - 1, BORDER, "removed", 1, None),
     ]
+
+
+def test_spells_shuffle_each_card_twice(spark, shuffled_joins, usual):
+    assert round(rows_shuffled(spark, lambda: history.spells(*usual)) / usual[0].count()) == 2
+
+
+def test_spells_among_odd_rows(odd):
+    assert tuples_of(history.spells(*odd)) == [
+        (None, "p", 1, time(1), time(2), 2, None),
+        ("shop", "", 1, time(1), time(1), 3, time(2)),
+        ("shop", "p", 1, time(2), time(2), 4, time(4)),
+        ("shop", "p", 2, time(4), time(4), 1, None),
+    ]
+
+
+def test_a_link_that_fills_a_crawl_is_one_sighting(spark, shuffled_joins):
+    cards = [card(c, n, "#") for c in "ab" for n in range(5_000)]
+    found = history.spells(*tables(spark, cards, [crawl("a", 1), crawl("b", 2)]))
+    assert tuples_of(found) == [("shop", "#", 1, time(1), time(2), 2, None)]
+
+
+def test_spells_are_joined_and_numbered_across_blocks(long_listing):
+    assert tuples_of(history.spells(*long_listing).drop("base_url")) == [
+        ("across", 1, time(1), time(1), 1, time(2)),
+        ("across", 2, time(BORDER - 1), time(BORDER), 2, time(BORDER + 1)),
+        ("across", 3, time(BORDER + 2), time(BORDER + 2), 1, None),
+        ("after", 1, time(1), time(1), 1, time(2)),
+        ("after", 2, time(BORDER), time(BORDER), 1, time(BORDER + 1)),
+        ("always", 1, time(1), time(BORDER + 2), BORDER + 2, None),
+        ("before", 1, time(BORDER - 1), time(BORDER - 1), 1, time(BORDER)),
+    ]
+
+
+def test_a_listing_that_just_fills_one_block_gets_no_spell_from_the_next(spark):
+    numbers = range(1, BORDER)
+    cards, crawls = [card(str(n), 0, "p") for n in numbers], [crawl(str(n), n) for n in numbers]
+    found = history.spells(*tables(spark, cards, crawls))
+    assert tuples_of(found) == [("shop", "p", 1, time(1), time(BORDER - 1), BORDER - 1, None)]
