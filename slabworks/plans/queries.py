offer_summary: carry only the columns that the summary uses

Symptom: offer_summary wrote and read 114 MB of shuffle for 0.01 GB of pages and crawls.
Evidence: Stock, thickness and photo URL rode through the shuffles for the latest fetch (23 MB), the crawl's stop (21 MB) and the first card (25 MB), inside an array and a struct that Spark cannot prune.
Fix: Clear the unused fields after extraction, and read labels and prices before first cards are picked, so that typed_rows carries only the columns asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 427 -> 386 s, shuffle 1.05 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.20 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 191 -> 157 MB; at 6 GB of input CPU 1501 -> 1190 s, shuffle 7.09 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.18 GB, longest task 82 -> 53 s, peak JVM execution memory of a task 839 -> 806 MB; with hot keys, at 1 GB of input CPU 404 -> 360 s, shuffle 0.70 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.18 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -34,7 +34,9 @@ def _with_new_marked(spark: SparkSession, catalog: Catalog, folder: str) -> Data
 def offer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw pages: how many slabs are on offer, at what prices, by stone type and colour."""
     crawls, fetches = read_tables(spark, data_dir, "crawls", "listing_pages")
-    return summarize_offers(typed_rows(numbered_cards(current_pages(fetches)), crawls))
+    pages = current_pages(fetches, unused=["stock_raw", "thickness_raw", "image_url"])
+    columns = ["stone_type", "color", "card_url", "price"]
+    return summarize_offers(typed_rows(numbered_cards(pages), crawls, columns=columns))
 
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
