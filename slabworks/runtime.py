offer_summary: parse pages in place when there is a file for each core

Symptom: offer_summary wrote and read 85 MB of shuffle for 0.01 GB of pages and crawls.
Evidence: 22 MB of it was raw HTML, dealt out to six cores because the table is small, although its eight files can be read side by side.
Fix: Skip that repartition for pages that have at least as many files as there are cores. Large tables skipped it already.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 427 -> 386 s, shuffle 1.05 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.20 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 191 -> 157 MB; at 6 GB of input CPU 1501 -> 1190 s, shuffle 7.09 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.18 GB, longest task 82 -> 53 s, peak JVM execution memory of a task 839 -> 806 MB; with hot keys, at 1 GB of input CPU 404 -> 360 s, shuffle 0.70 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.18 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -111,10 +111,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return not sizes or sum(filter(None, rows.agg(*sizes).first())) <= limit
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, is_scan: bool = False) -> DataFrame:
     """Deal a small input out to all cores, ahead of costly work on each row.
 
-    An input that fills the cores by itself is left as it is, so bulk data is never shuffled.
+    An input that fills the cores by itself is left as it is, so bulk data is never shuffled. If it
+    ``is_scan``, straight from its files, a file for each core is enough for that.
     """
     if rows.isStreaming:
         return rows
@@ -122,6 +123,8 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
         return rows
+    if is_scan and len(rows.inputFiles()) >= cores:
+        return rows
     return rows.repartition(cores)
 
 
